@@ -73,13 +73,12 @@ def key_check(df: DataFrame, spec: TableSpec) -> DataFrame:
     """
     keys = [F.col(k) for k in spec.key]
     any_null = reduce(lambda a, b: a | b, [k.isNull() for k in keys])
-    nulls = df.agg(F.count_if(any_null).alias("null_key_rows"))
     per_key = df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     repeats = per_key.agg(
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_in_repeats"),
-    )
-    return nulls.crossJoin(repeats).select(
+    ).withColumn("null_key_rows", df.agg(F.count_if(any_null)).scalar())
+    return repeats.select(
         F.lit(spec.name).alias("table_name"),
         F.lit(",".join(spec.key)).alias("key_columns"),
         "null_key_rows",

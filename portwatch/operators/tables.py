@@ -32,11 +32,12 @@ def build_dimension(spec: TableSpec, codes: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
-def fact_projection(arrivals: DataFrame) -> DataFrame:
+def fact_projection(arrivals: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Arrival rows under fact column names, with both day counts decoded to text.
 
     A numeric day count of 0 means "no date"; in a text column ``'0'`` is a
-    real day count, so the zero rule follows the column's type.
+    real day count, so the zero rule follows the column's type.  Columns
+    named in ``extra`` are carried along after the fact columns.
     """
     out = []
     for name, src in FACT_COLUMNS:
@@ -45,7 +46,7 @@ def fact_projection(arrivals: DataFrame) -> DataFrame:
             out.append(sas_date(src, zero_is_null=numeric).alias(name))
         else:
             out.append(F.col(src).alias(name))
-    return arrivals.select(*out)
+    return arrivals.select(*out, *extra)
 
 
 def build_fact(arrivals: DataFrame) -> DataFrame:
