@@ -7,6 +7,8 @@ every check.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -88,10 +90,15 @@ def write_warehouse(
     """Build and write the six tables; return each as read back, with its built schema."""
     inputs = read_inputs(spark, root, INPUT_TABLES)
     require_columns(inputs, REQUIRED_INPUT_COLUMNS)
-    written = {}
-    for name, df in warehouse_tables(spark, root).items():
-        written[name] = (write_warehouse_table(spark, df, name, out_root), df.schema)
-    return written
+    tables = warehouse_tables(spark, root)
+    # The six writes are independent Spark jobs; submitting them together
+    # lets the small dimension writes run alongside the large fact write.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {
+            name: pool.submit(write_warehouse_table, spark, df, name, out_root)
+            for name, df in tables.items()
+        }
+        return {name: (futures[name].result(), tables[name].schema) for name in tables}
 
 
 def build_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
