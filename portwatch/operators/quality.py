@@ -214,3 +214,25 @@ def input_column_report(spark, tables: Mapping[str, DataFrame], required: Mappin
         T.StructField("missing", T.StringType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def clean_code_list(
+    codes: DataFrame, list_name: str, code: str, label: str, state: str | None,
+    placeholder_prefixes: Sequence[str],
+) -> DataFrame:
+    """A code list with every field trimmed, blanks as NULL and repeated rows collapsed.
+
+    Case and spelling are kept.  ``is_placeholder`` marks labels starting
+    (ignoring case) with one of ``placeholder_prefixes``, and missing labels.
+    """
+    from portwatch.functions import blank_to_null, starts_with_any
+
+    label_c = blank_to_null(label)
+    cleaned = codes.select(
+        F.lit(list_name).alias("list_name"),
+        blank_to_null(code).alias("code"),
+        label_c.alias("label"),
+        (blank_to_null(state) if state else F.lit(None).cast("string")).alias("state_cd"),
+    ).dropDuplicates()
+    flag = F.col("label").isNull() | starts_with_any(F.col("label"), placeholder_prefixes)
+    return cleaned.withColumn("is_placeholder", flag)

@@ -58,3 +58,24 @@ def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
 def validate_input_columns(spark: SparkSession, root: str) -> DataFrame:
     """Required column names each input carries or lacks (schemas only, no data read)."""
     return Q.input_column_report(spark, read_inputs(spark, root, INPUT_TABLES), REQUIRED_INPUT_COLUMNS)
+
+
+def clean_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The four code lists cleaned: trimmed fields, blanks as NULL, no repeats, placeholders flagged."""
+    from portwatch.sources.inputs import read_input
+    from portwatch.specs import PLACEHOLDER_PREFIXES
+
+    lists = (
+        ("country", "country_codes", "country_cd", "country_name", None),
+        ("port", "port_codes", "city_cd", "city_name", "state_cd"),
+        ("state", "state_codes", "state_cd", "state_name", None),
+        ("visa", "visa_codes", "visa_cd", "visa_desc", None),
+    )
+    frames = [
+        Q.clean_code_list(read_input(spark, root, table), name, code, label, state, PLACEHOLDER_PREFIXES)
+        for name, table, code, label, state in lists
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

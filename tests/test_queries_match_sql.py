@@ -21,6 +21,8 @@ CASES = {
     "warehouse": (warehouse.build_warehouse, "warehouse_table_counts"),
     "quality_checks": (warehouse.warehouse_quality_checks, "warehouse_table_counts"),
     "refresh_month": (records.refresh_arrival_month, "monthly_fact_rows"),
+    "clean_code_lists": (reports.clean_code_lists, "cleaned_code_lists"),
+    "views": (warehouse.register_warehouse_views, "registered_views"),
     "city_profile": (profile.arrivals_with_city_profile, "arrivals_with_city_profile"),
     "by_month": (arrivals.arrivals_by_month, "arrivals_by_month"),
     "temperature_vs_arrivals": (cities.temperature_vs_arrivals, "temperature_vs_arrivals"),
