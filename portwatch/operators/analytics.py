@@ -23,12 +23,13 @@ def arrivals_count() -> Column:
 
 
 def with_share(counts: DataFrame, of: str = "arrivals", name: str = "share") -> DataFrame:
-    """Add ``name`` = ``of`` divided by its total over all rows.
+    """Add ``name`` = ``of`` divided by its total over all rows of ``counts``.
 
-    The total is a scalar subquery over the (small) grouped counts, so no
-    window funnels the groups through a single task.
+    ``counts`` holds one row per group (a country, a visa category), so the
+    total is a window over those few rows; the rows behind the counts are
+    aggregated once.
     """
-    total = counts.agg(F.sum(of)).scalar()
+    total = F.sum(of).over(Window.partitionBy())
     return counts.withColumn(name, F.try_divide(F.col(of), total).cast("double"))
 
 
@@ -424,8 +425,8 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.01) -> Data
     """
     rows = df.where(F.col(column).isNotNull())
     counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= total * min_share)
+    with_total = counts.withColumn("__total", F.sum("n").over(Window.partitionBy()))
+    return with_total.where(F.col("n") >= F.col("__total") * min_share).drop("__total")
 
 
 def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -73,11 +73,13 @@ def key_check(df: DataFrame, spec: TableSpec) -> DataFrame:
     """
     keys = [F.col(k) for k in spec.key]
     any_null = reduce(lambda a, b: a | b, [k.isNull() for k in keys])
-    per_key = df.where(~any_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("__null", any_null)
+    repeated = ~F.col("__null") & (F.col("n") > 1)
     repeats = per_key.agg(
-        F.count_if(F.col("n") > 1).alias("repeated_keys"),
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_in_repeats"),
-    ).withColumn("null_key_rows", df.agg(F.count_if(any_null)).scalar())
+        F.coalesce(F.sum(F.when(F.col("__null"), F.col("n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.count_if(repeated).alias("repeated_keys"),
+        F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_in_repeats"),
+    )
     return repeats.select(
         F.lit(spec.name).alias("table_name"),
         F.lit(",".join(spec.key)).alias("key_columns"),

@@ -32,13 +32,17 @@ def small_input(spark: SparkSession, root: str, name: str) -> bool:
     return is_small(read_input(spark, root, name))
 
 
+def warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One warehouse table as a lazy plan."""
+    if name == "dim_city_demographics":
+        return city_demographics(spark, root)
+    if name == "fact_immigration_i94":
+        return fact_rows(spark, root)
+    return dimension(spark, root, name)
+
+
 def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six warehouse tables as lazy plans, in build order."""
-    return {
-        DIM_COUNTRY.name: dimension(spark, root, DIM_COUNTRY.name),
-        DIM_CITY.name: dimension(spark, root, DIM_CITY.name),
-        DIM_STATE.name: dimension(spark, root, DIM_STATE.name),
-        DIM_VISA.name: dimension(spark, root, DIM_VISA.name),
-        "dim_city_demographics": city_demographics(spark, root),
-        "fact_immigration_i94": fact_rows(spark, root),
-    }
+    names = (DIM_COUNTRY.name, DIM_CITY.name, DIM_STATE.name, DIM_VISA.name,
+             "dim_city_demographics", "fact_immigration_i94")
+    return {name: warehouse_table(spark, root, name) for name in names}

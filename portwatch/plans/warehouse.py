@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from portwatch.operators.quality import quality_report, raise_on_failure
-from portwatch.plans.common import warehouse_tables
+from portwatch.plans.common import warehouse_table, warehouse_tables
 from portwatch.sources.catalog import read_warehouse_table, register_views, warehouse_path
 from portwatch.sources.inputs import read_inputs, require_columns
 from portwatch.sources.sinks import write_table
@@ -37,7 +37,7 @@ def write_warehouse_table(
 def _build_one(spark: SparkSession, root: str, name: str, out_root: str | None) -> DataFrame:
     required = {WAREHOUSE[name].source: REQUIRED_INPUT_COLUMNS[WAREHOUSE[name].source]}
     require_columns(read_inputs(spark, root, required), required)
-    table = warehouse_tables(spark, root)[name]
+    table = warehouse_table(spark, root, name)
     return write_warehouse_table(spark, table, name, _out(spark, out_root, name))
 
 
