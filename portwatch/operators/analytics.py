@@ -263,34 +263,28 @@ def day_spine(bounds: DataFrame, lo: str, hi: str, chunk: int = 4096) -> DataFra
 
 
 def port_month_over_month_change(fact: DataFrame) -> DataFrame:
-    """Each port's arrivals per month against the same port's previous month of that year."""
+    """Each port's arrivals per month against the same port's previous month of that year.
+
+    The previous month is read with ``lag`` over the port's (at most twelve)
+    monthly counts of the year; a gap counts as 0 and January has none.
+    """
     counts = (
         fact.where(F.col("i94_city_cd").isNotNull() & F.col("i94_month").isNotNull())
         .groupBy("i94_city_cd", "i94_year", "i94_month").agg(arrivals_count())
     )
-    prev = counts.select(
-        F.col("i94_city_cd").alias("p_port"),
-        F.col("i94_year").alias("p_year"),
-        (F.col("i94_month") + 1).alias("p_next"),
-        F.col("arrivals").alias("p_arrivals"),
-    )
-    joined = counts.join(
-        prev,
-        (counts["i94_city_cd"] == prev["p_port"])
-        & counts["i94_year"].eqNullSafe(prev["p_year"])
-        & (counts["i94_month"] == prev["p_next"]),
-        "left",
+    w = Window.partitionBy("i94_city_cd", "i94_year").orderBy("i94_month")
+    prev_month, prev_count = F.lag("i94_month").over(w), F.lag("arrivals").over(w)
+    prev_arrivals = (
+        F.when(F.col("i94_month") == 1, F.lit(None).cast("bigint"))
+        .when(prev_month == F.col("i94_month") - 1, prev_count)
+        .otherwise(F.lit(0).cast("bigint"))
     )
-    prev_arrivals = F.when(F.col("i94_month") == 1, F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(F.col("p_arrivals"), F.lit(0))
-    )
-    return joined.select(
-        "i94_city_cd", "i94_year", "i94_month", "arrivals", prev_arrivals.alias("prev_arrivals")
-    ).select(
-        "*",
-        (F.col("arrivals") - F.col("prev_arrivals")).alias("change"),
-        F.when(F.col("prev_arrivals") != 0, (F.col("arrivals") - F.col("prev_arrivals")) / F.col("prev_arrivals"))
-        .alias("pct_change"),
+    with_prev = counts.withColumn("prev_arrivals", prev_arrivals)
+    change = F.col("arrivals") - F.col("prev_arrivals")
+    return with_prev.select(
+        "i94_city_cd", "i94_year", "i94_month", "arrivals", "prev_arrivals",
+        change.alias("change"),
+        F.when(F.col("prev_arrivals") != 0, change / F.col("prev_arrivals")).alias("pct_change"),
     )
 
 
@@ -311,10 +305,8 @@ def port_share_within_state(fact: DataFrame) -> DataFrame:
         fact.where(F.col("i94_state_cd").isNotNull() & F.col("i94_city_cd").isNotNull())
         .groupBy("i94_state_cd", "i94_city_cd").agg(arrivals_count())
     )
-    totals = counts.groupBy(F.col("i94_state_cd").alias("s")).agg(F.sum("arrivals").alias("t"))
-    return counts.join(totals, counts["i94_state_cd"] == totals["s"]).select(
-        "i94_state_cd", "i94_city_cd", "arrivals", (F.col("arrivals") / F.col("t")).alias("share")
-    )
+    state_total = F.sum("arrivals").over(Window.partitionBy("i94_state_cd"))
+    return counts.select("i94_state_cd", "i94_city_cd", "arrivals", (F.col("arrivals") / state_total).alias("share"))
 
 
 def busiest_flights(fact: DataFrame, k: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portwatch.functions import as_number, as_whole_number
+from portwatch.sources.storage import shared_dir
 
 
 def visa_features(fact: DataFrame) -> DataFrame:
@@ -57,7 +58,10 @@ def visa_category_classifier(fact: DataFrame, num_features: int = 1 << 14, seed:
     metric: held-out accuracy, the accuracy of always predicting the most
     common category, and the row counts.
     """
-    rows = visa_features(fact)
+    shared_dir(fact.sparkSession)
+    # Training makes many passes over the rows: compute them once, into the
+    # session's checkpoint folder, rather than once per pass.
+    rows = visa_features(fact).checkpoint()
     train, test = holdout_split(rows, seed=seed)
     hasher = FeatureHasher(
         inputCols=["age", "log_stay", "stay_band", "age_band", "gender", "citizenship", "port", "month"],
@@ -164,7 +168,10 @@ def city_profile_clusters(features: DataFrame, k: int = 4, seed: int = 7) -> Dat
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    rows = features.select("city", "state_cd", "total_pop", *[F.col(c).cast("double") for c in CLUSTER_FEATURES])
+    shared_dir(features.sparkSession)
+    rows = features.select(
+        "city", "state_cd", "total_pop", *[F.col(c).cast("double") for c in CLUSTER_FEATURES]
+    ).checkpoint()
     model = pipeline.fit(rows)
     return model.transform(rows).select(
         "city", "state_cd", "total_pop", F.col("cluster").cast("int"), *CLUSTER_FEATURES
