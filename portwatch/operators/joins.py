@@ -35,8 +35,8 @@ def arrivals_with_city_profile(
     fact: DataFrame,
     dim_city: DataFrame,
     dim_city_demographics: DataFrame,
-    small_city: bool = True,
-    small_demographics: bool = True,
+    small_city: bool = False,
+    small_demographics: bool = False,
 ) -> DataFrame:
     """Each fact row at a known port with its city's demographics and temperature.
 
@@ -44,7 +44,8 @@ def arrivals_with_city_profile(
     dropped; a code with several names gives a row per name), then left join
     to the demographics on the port's city name and the record's own state,
     both exact.  Fifteen columns, no filter, distinct or order.
-    ``small_*`` say whether a side may be broadcast.
+    ``small_*`` say whether a side was checked to be small enough to
+    broadcast; without that, Spark's own size estimate decides.
     """
     city = F.broadcast(dim_city) if small_city else dim_city
     demo = F.broadcast(dim_city_demographics) if small_demographics else dim_city_demographics
@@ -79,7 +80,7 @@ def decode_labels(
     dim_city: DataFrame,
     dim_state: DataFrame,
     dim_visa: DataFrame,
-    small: bool = True,
+    small: bool = False,
 ) -> DataFrame:
     """Every fact row with the labels of its five codes.
 

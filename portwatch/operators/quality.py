@@ -98,7 +98,7 @@ def foreign_key_check(
     parent_table: str,
     parent_column: str,
     compare: str = "text",
-    small_parent: bool = True,
+    small_parent: bool = False,
 ) -> DataFrame:
     """Rows whose non-NULL code has no parent row.
 

@@ -22,22 +22,32 @@ def arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per port and month, with the port's name."""
-    return A.arrivals_by_port_month(fact_rows(spark, root), dimension(spark, root, "dim_city"))
+    return A.arrivals_by_port_month(
+        fact_rows(spark, root), dimension(spark, root, "dim_city"), small_input(spark, root, "port_codes")
+    )
 
 
 def arrivals_by_citizenship_country(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per country of citizenship, with its name and share."""
-    return A.arrivals_by_country(fact_rows(spark, root), read_input(spark, root, "country_codes"), "i94_cit")
+    return A.arrivals_by_country(
+        fact_rows(spark, root), read_input(spark, root, "country_codes"), "i94_cit",
+        small_input(spark, root, "country_codes"),
+    )
 
 
 def arrivals_by_residence_country(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per country of residence, with its name and share."""
-    return A.arrivals_by_country(fact_rows(spark, root), read_input(spark, root, "country_codes"), "i94_res")
+    return A.arrivals_by_country(
+        fact_rows(spark, root), read_input(spark, root, "country_codes"), "i94_res",
+        small_input(spark, root, "country_codes"),
+    )
 
 
 def arrivals_by_visa_category(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per visa category, with its description and share."""
-    return A.arrivals_by_visa_category(fact_rows(spark, root), read_input(spark, root, "visa_codes"))
+    return A.arrivals_by_visa_category(
+        fact_rows(spark, root), read_input(spark, root, "visa_codes"), small_input(spark, root, "visa_codes")
+    )
 
 
 def arrivals_by_visa_class(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +57,9 @@ def arrivals_by_visa_class(spark: SparkSession, root: str) -> DataFrame:
 
 def arrivals_by_destination_state(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per state of address, with the state's name."""
-    return A.arrivals_by_destination_state(fact_rows(spark, root), read_input(spark, root, "state_codes"))
+    return A.arrivals_by_destination_state(
+        fact_rows(spark, root), read_input(spark, root, "state_codes"), small_input(spark, root, "state_codes")
+    )
 
 
 def arrivals_by_travel_mode(spark: SparkSession, root: str) -> DataFrame:
