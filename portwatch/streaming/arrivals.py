@@ -68,7 +68,8 @@ def distinct_records_by_month(stream: DataFrame) -> DataFrame:
 
 
 def streaming_arrivals_by_month(
-    spark: SparkSession, root: str, out_root: str | None = None, available_now: bool = True
+    spark: SparkSession, root: str, out_root: str | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Running counts of arrival rows and distinct record ids per file month, from a stream.
 
@@ -77,7 +78,7 @@ def streaming_arrivals_by_month(
     Returns the two snapshots joined.
     """
     out = out_root or new_work_dir(spark, "stream_by_month")
-    stream = arrival_stream(spark, root)
+    stream = arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
     queries = []
     for name, agg in (("rows", arrival_rows_by_month), ("distinct", distinct_records_by_month)):
         writer = (
@@ -111,11 +112,14 @@ def port_day_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def streaming_port_day_counts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def streaming_port_day_counts(
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Arrivals per port and arrival day from a stream, late rows included; returns the final counts."""
     out = out_root or new_work_dir(spark, "stream_port_day")
+    stream = arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
     q = (
-        port_day_counts(arrival_stream(spark, root)).writeStream.outputMode("complete")
+        port_day_counts(stream).writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out}/checkpoint")
         .foreachBatch(_snapshot_writer(f"{out}/counts.parquet"))
         .trigger(availableNow=True).start()
@@ -124,7 +128,9 @@ def streaming_port_day_counts(spark: SparkSession, root: str, out_root: str | No
     return spark.read.parquet(f"{out}/counts.parquet")
 
 
-def streaming_fact_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def streaming_fact_load(
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Append fact rows to a table as arrival files land, each distinct row once.
 
     Rows equal to rows already written are dropped by streaming
@@ -133,7 +139,9 @@ def streaming_fact_load(spark: SparkSession, root: str, out_root: str | None = N
     loses nor repeats rows.  Returns the written table.
     """
     out = out_root or new_work_dir(spark, "stream_fact")
-    facts = fact_projection(arrival_stream(spark, root)).dropDuplicates()
+    facts = fact_projection(
+        arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
+    ).dropDuplicates()
     q = (
         facts.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{out}/checkpoint")
@@ -148,8 +156,9 @@ def watermarked_port_counts(stream: DataFrame, window: str = "7 days", lateness:
     """Arrivals per port and event-time window of arrival day.
 
     A window is closed, and emitted once, when the watermark (latest arrival
-    day seen minus ``lateness``) passes its end; rows arriving later for a
-    closed window are dropped, which bounds the state kept.
+    day seen minus ``lateness``) passes its end, and its state is freed.
+    Rows for a window closed in an earlier micro-batch are dropped; a row
+    within the lateness bound always counts.
     """
     ts = sas_day("arrdate").cast("timestamp")
     return (
@@ -167,11 +176,14 @@ def watermarked_port_counts(stream: DataFrame, window: str = "7 days", lateness:
 
 
 def streaming_watermarked_port_counts(
-    spark: SparkSession, root: str, out_root: str | None = None
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None,
+    window: str = "7 days", lateness: str = "14 days",
 ) -> DataFrame:
     """Closed weekly windows of arrivals per port, written as they close; returns those written."""
     out = out_root or new_work_dir(spark, "stream_port_windows")
-    counts = watermarked_port_counts(arrival_stream(spark, root))
+    counts = watermarked_port_counts(
+        arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger), window, lateness
+    )
     q = (
         counts.writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", f"{out}/checkpoint")
