@@ -434,3 +434,19 @@ def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     buckets = 1_000_000
     h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets))
     return df.where(h < int(round(fraction * buckets)))
+
+
+def arrivals_by_visa_post(fact: DataFrame) -> DataFrame:
+    """Fact rows per visa-issuing post (NULL its own group), with the share of all rows."""
+    return with_share(fact.groupBy("visa_post").agg(arrivals_count()))
+
+
+def port_weekday_profile(fact: DataFrame) -> DataFrame:
+    """Per port, arrivals on each day of the week (1 Monday to 7 Sunday) and their share of the port's week."""
+    dow = (F.weekday(F.to_date("arr_date")) + 1).alias("day_of_week")
+    counts = (
+        fact.where(F.col("i94_city_cd").isNotNull() & F.col("arr_date").isNotNull())
+        .groupBy("i94_city_cd", dow).agg(arrivals_count())
+    )
+    port_total = F.sum("arrivals").over(Window.partitionBy("i94_city_cd"))
+    return counts.withColumn("share", (F.col("arrivals") / port_total).cast("double"))

@@ -197,3 +197,13 @@ def approx_top_airlines(spark: SparkSession, root: str) -> DataFrame:
 def stratified_arrival_sample(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
     """A reproducible sample of about one percent of the fact rows of every month."""
     return A.stratified_sample(fact_rows(spark, root), fraction)
+
+
+def arrivals_by_visa_post(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows and share per visa-issuing post: where arriving travellers got their visas."""
+    return A.arrivals_by_visa_post(fact_rows(spark, root))
+
+
+def port_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port and day of week with their share of the port's week, for staffing ports."""
+    return A.port_weekday_profile(fact_rows(spark, root))

@@ -78,6 +78,9 @@ CASES = {
     "duplicates": (reports.duplicate_rows_report, "duplicate_rows_report"),
     "column_profile": (reports.column_value_profile, "column_value_profile"),
     "gender_ratio": (arrivals.gender_ratio_by_citizenship, "gender_ratio_by_citizenship"),
+    "visa_post": (arrivals.arrivals_by_visa_post, "arrivals_by_visa_post"),
+    "port_weekday": (arrivals.port_weekday_profile, "port_weekday_profile"),
+    "compacted_upsert": (records.compact_merged_fact, "merged_fact_rows"),
     "stream_by_month": (streams.streaming_arrivals_by_month, "arrival_rows_by_file_month"),
     "stream_port_day": (streams.streaming_port_day_counts, "arrival_rows_by_port_day"),
     "stream_fact": (streams.streaming_fact_load, "fact_rows"),
