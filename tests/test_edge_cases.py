@@ -111,3 +111,19 @@ def test_fact_from_text_columns(inputs):
     # In text columns "0.0" is a real day count, 1960-01-01.
     assert dates["3.0"] == ("2016-02-29", "1960-01-01")
     assert dates["7.0"] == ("2016-04-01", "1959-12-31")
+
+
+def test_temperature_anomaly_found_against_its_month_normal(spark):
+    from portwatch.operators.climate import city_temperature_anomalies
+
+    # Made-up January readings: a steady 1951-1980 normal, then one very cold January.
+    rows = [(f"{y}-01-01", str(10.0 + (y % 3) * 0.5), "Townsville", "United States") for y in range(1951, 1981)]
+    rows += [("1990-01-01", "2.0", "Townsville", "United States"), ("1991-01-01", "10.4", "Townsville", "United States")]
+    rows += [("1990-01-01", "2.0", "Townsville", "Elsewhere")]
+    temps = spark.createDataFrame(rows, "dt string, AverageTemperature string, City string, Country string")
+    out = city_temperature_anomalies(temps).collect()
+    assert [(str(r["dt"]), r["reading"]) for r in out] == [("1990-01-01", 2.0)]
+    base = [10.0 + (y % 3) * 0.5 for y in range(1951, 1981)]
+    mean = sum(base) / len(base)
+    sd = (sum((b - mean) ** 2 for b in base) / (len(base) - 1)) ** 0.5
+    assert out[0]["z"] == pytest.approx((2.0 - mean) / sd)
