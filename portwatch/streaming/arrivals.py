@@ -67,17 +67,21 @@ def distinct_records_by_month(stream: DataFrame) -> DataFrame:
     )
 
 
-def streaming_arrivals_by_month(
-    spark: SparkSession, root: str, out_root: str | None = None, available_now: bool = True,
+def _with_trigger(writer, trigger: dict | None):
+    """Apply ``trigger`` (keyword arguments of ``DataStreamWriter.trigger``); default: catch up and stop."""
+    return writer.trigger(**(trigger or {"availableNow": True}))
+
+
+def start_arrivals_by_month(
+    spark: SparkSession, root: str, out: str, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Running counts of arrival rows and distinct record ids per file month, from a stream.
+) -> list[StreamingQuery]:
+    """Start the two running-count queries behind :func:`streaming_arrivals_by_month`.
 
-    Two stateful queries keep their counts; after each micro-batch they
-    replace their snapshot tables, so the counts are updated as rows arrive.
-    Returns the two snapshots joined.
+    After every micro-batch each query replaces its snapshot table under
+    ``out``; :func:`read_arrivals_by_month` joins the latest snapshots.  Pass
+    ``trigger={"processingTime": "1 minute"}`` to keep them running.
     """
-    out = out_root or new_work_dir(spark, "stream_by_month")
     stream = arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
     queries = []
     for name, agg in (("rows", arrival_rows_by_month), ("distinct", distinct_records_by_month)):
@@ -86,12 +90,12 @@ def streaming_arrivals_by_month(
             .option("checkpointLocation", f"{out}/checkpoint_{name}")
             .foreachBatch(_snapshot_writer(f"{out}/{name}.parquet"))
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    if not available_now:
-        return spark.createDataFrame([], "i94yr double, i94mon double, rows bigint, distinct_records bigint")
-    for q in queries:
-        run_until_caught_up(q)
+        queries.append(_with_trigger(writer, trigger).start())
+    return queries
+
+
+def read_arrivals_by_month(spark: SparkSession, out: str) -> DataFrame:
+    """The latest running counts per file month: rows and distinct record ids."""
     rows = spark.read.parquet(f"{out}/rows.parquet")
     distinct = spark.read.parquet(f"{out}/distinct.parquet").select(
         F.col("i94yr").alias("y"), F.col("i94mon").alias("m"), "distinct_records"
@@ -104,6 +108,19 @@ def streaming_arrivals_by_month(
     )
 
 
+def streaming_arrivals_by_month(
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Running counts of arrival rows and distinct record ids per file month, read as a stream.
+
+    Processes every file present, then returns the final counts.
+    """
+    out = out_root or new_work_dir(spark, "stream_by_month")
+    for q in start_arrivals_by_month(spark, root, out, max_files_per_trigger=max_files_per_trigger):
+        run_until_caught_up(q)
+    return read_arrivals_by_month(spark, out)
+
+
 def port_day_counts(stream: DataFrame) -> DataFrame:
     """Running count of arrival rows per port and decoded arrival day; late rows update old days."""
     day = sas_day("arrdate")
