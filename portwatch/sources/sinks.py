@@ -20,7 +20,7 @@ def write_table(
     several tasks.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
-    writer_df = df.hint("rebalance", *cols) if cols else df
+    writer_df = laid_out(df, cols)
     writer = (
         writer_df.write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
@@ -29,3 +29,13 @@ def write_table(
     if cols:
         writer = writer.partitionBy(*cols)
     writer.save(path)
+
+
+def laid_out(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` arranged for a write partitioned by ``partition_by`` (unchanged when not partitioned).
+
+    Rows are rebalanced on the partition columns: each value gathers in few
+    tasks, hence few files, while adaptive execution splits a value that is
+    too large for one task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df

@@ -37,3 +37,22 @@ def test_code_lists_are_broadcast(spark, sf_small):
     df = profile.arrivals_with_city_profile(spark, sf_small)
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_fact_dedup_folds_repeats_before_the_shuffle(spark, sf_small):
+    from portwatch.plans.common import fact_rows
+
+    plan = physical(fact_rows(spark, sf_small))
+    lines = [ln.strip() for ln in plan.split("\n")]
+    exchange = next(i for i, ln in enumerate(lines) if "Exchange hashpartitioning" in ln)
+    assert any(ln.startswith("+- HashAggregate") or ln.startswith("HashAggregate") for ln in lines[exchange + 1:])
+
+
+def test_partitioned_write_is_rebalanced(spark, sf_small):
+    from portwatch.plans.common import fact_rows
+    from portwatch.sources.sinks import laid_out
+
+    df = laid_out(fact_rows(spark, sf_small), ["i94_state_cd"])
+    assert "RebalancePartitions [i94_state_cd" in df._jdf.queryExecution().optimizedPlan().toString()
+    plain = fact_rows(spark, sf_small)
+    assert laid_out(plain, []) is plain
