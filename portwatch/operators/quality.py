@@ -9,6 +9,7 @@ turns a failed check into an error.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 
 from portwatch.specs import TableSpec
 
+log = logging.getLogger(__name__)
+
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -51,7 +54,13 @@ def quality_report(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def raise_on_failure(report: Sequence[Row], order: Sequence[str] | None = None) -> None:
-    """Raise ``ValueError`` naming the first table, in ``order``, that is empty or has repeats."""
+    """Log the report, then raise ``ValueError`` naming the first table, in ``order``,
+    that is empty or has repeats."""
+    for r in report:
+        log.info(
+            "table %s: %s rows, %s distinct, not empty %s, rows unique %s",
+            r["table_name"], r["row_count"], r["distinct_row_count"], r["not_empty"], r["rows_unique"],
+        )
     by_name = {r["table_name"]: r for r in report}
     for name in order or [r["table_name"] for r in report]:
         r = by_name[name]
