@@ -144,7 +144,7 @@ def unmatched_port_cities(
         return F.broadcast(df) if small_ports else df
 
     ports = dim_city.where(~starts_with_any("city_name", PORT_PLACEHOLDERS))
-    names = side(ports.select(F.col("city_name").alias("name")).distinct())
+    names = side(ports.select(F.col("city_name").alias("name")))
     demo_hits = demographics.join(names, demographics["City"] == names["name"], "left_semi").select(
         F.col("City").alias("d_name")
     ).distinct()

@@ -122,7 +122,8 @@ def build_city_demographics(
     broadcast into the join.  Otherwise both joins shuffle.
     """
     if is_small(demographics):
-        names = demographics.select(F.col("City").alias("name")).distinct()
+        # A semi-join only tests membership, so repeated names need no distinct.
+        names = demographics.select(F.col("City").alias("name"))
         temps = temperatures.join(
             F.broadcast(names), temperatures["City"] == names["name"], "left_semi"
         )
