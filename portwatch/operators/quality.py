@@ -99,6 +99,59 @@ def key_check(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def foreign_key_checks(
+    child: DataFrame,
+    child_table: str,
+    links: Sequence[tuple[str, DataFrame, str, str, str, bool]],
+) -> DataFrame:
+    """Rows of ``child`` whose non-NULL code has no parent row, for each link.
+
+    ``links`` holds ``(child_column, parent, parent_table, parent_column,
+    compare, small_parent)``; ``compare="number"`` reads both sides as numbers
+    (``'101'`` matches ``101.0``), ``"text"`` compares exact text.  One row per
+    link: ``child_table, child_column, parent_table, checked_rows,
+    orphan_rows, orphan_codes``.
+
+    The child is read once for all links: each row yields one (link, code)
+    pair per non-NULL code, and pairs are counted per distinct code (partial
+    counts before the shuffle), so the parent lookups handle one row per
+    distinct code, not one per child row.
+    """
+    def key(c: Column, compare: str) -> Column:
+        return c.try_cast("double").cast("string") if compare == "number" else c.cast("string")
+
+    pairs = F.array(*[
+        F.struct(F.lit(i).alias("link"), key(F.col(col), compare).alias("code"))
+        for i, (col, _, _, _, compare, _) in enumerate(links)
+    ])
+    codes = (
+        child.select(F.explode(pairs).alias("p")).select("p.link", "p.code")
+        .where(F.col("code").isNotNull())
+        .groupBy("link", "code").agg(F.count(F.lit(1)).alias("n"))
+    )
+    frames = []
+    for i, (col, parent, parent_table, parent_col, compare, small) in enumerate(links):
+        parents = parent.select(key(F.col(parent_col), compare).alias("pcode")).where(F.col("pcode").isNotNull()).distinct()
+        if small:
+            parents = F.broadcast(parents)
+        mine = codes.where(F.col("link") == i)
+        marked = mine.join(parents, mine["code"] == parents["pcode"], "left")
+        orphan = F.col("pcode").isNull()
+        frames.append(marked.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_codes"),
+        ).select(
+            F.lit(child_table).alias("child_table"),
+            F.lit(col).alias("child_column"),
+            F.lit(parent_table).alias("parent_table"),
+            "checked_rows",
+            "orphan_rows",
+            "orphan_codes",
+        ))
+    return _union(frames)
+
+
 def foreign_key_check(
     child: DataFrame,
     child_table: str,
@@ -109,38 +162,9 @@ def foreign_key_check(
     compare: str = "text",
     small_parent: bool = False,
 ) -> DataFrame:
-    """Rows whose non-NULL code has no parent row.
-
-    One row: ``child_table, child_column, parent_table, checked_rows,
-    orphan_rows, orphan_codes``.  ``compare="number"`` reads both sides as
-    numbers (``'101'`` matches ``101.0``), ``"text"`` compares exact text.
-    Codes are counted per value before the parent lookup, so the lookup
-    handles one row per distinct code, not one per child row.
-    """
-    def key(c: Column) -> Column:
-        return c.try_cast("double") if compare == "number" else c.cast("string")
-
-    codes = (
-        child.where(F.col(child_column).isNotNull())
-        .groupBy(key(F.col(child_column)).alias("code"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    parents = parent.select(key(F.col(parent_column)).alias("pcode")).where(F.col("pcode").isNotNull()).distinct()
-    if small_parent:
-        parents = F.broadcast(parents)
-    marked = codes.join(parents, codes["code"] == parents["pcode"], "left")
-    orphan = F.col("pcode").isNull()
-    return marked.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count_if(orphan).alias("orphan_codes"),
-    ).select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(child_column).alias("child_column"),
-        F.lit(parent_table).alias("parent_table"),
-        "checked_rows",
-        "orphan_rows",
-        "orphan_codes",
+    """:func:`foreign_key_checks` for a single link."""
+    return foreign_key_checks(
+        child, child_table, [(child_column, parent, parent_table, parent_column, compare, small_parent)]
     )
 
 

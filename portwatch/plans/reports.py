@@ -29,11 +29,13 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     }
     frames = []
     for spec in WAREHOUSE_TABLES:
-        for child_col, parent, parent_col, compare in spec.links:
-            frames.append(Q.foreign_key_check(
-                tables[spec.name], spec.name, child_col, tables[parent], parent, parent_col,
-                compare, small_parent=small[parent],
-            ))
+        if not spec.links:
+            continue
+        links = [
+            (child_col, tables[parent], parent, parent_col, compare, small[parent])
+            for child_col, parent, parent_col, compare in spec.links
+        ]
+        frames.append(Q.foreign_key_checks(tables[spec.name], spec.name, links))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
