@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portwatch.functions import mmddyyyy_date, sas_day
+from portwatch.sources.storage import shared_dir
 
 def arrivals_count() -> Column:
     """The row count of a group, named ``arrivals``."""
@@ -224,27 +225,32 @@ def daily_arrivals_rolling_week(fact: DataFrame) -> DataFrame:
     Every day from the first to the last arrival date is present (0 when
     none).  The trailing total is a shifted aggregation: each day's count is
     copied to itself and the six following days and summed per target day,
-    so no window has to hold the whole calendar in one partition.  The day
-    spine is a distributed range between the two bounds.
+    which also carries the day's own count, so no window has to hold the
+    whole calendar in one partition.  That per-day table (one row per day)
+    is checkpointed, so the fact is read and deduplicated once, and the day
+    spine between its bounds is generated in chunks spread over tasks.
     """
+    shared_dir(fact.sparkSession)
     day = F.to_date("arr_date")
     per_day = fact.where(F.col("arr_date").isNotNull()).groupBy(day.alias("d")).agg(arrivals_count())
-    bounds = per_day.agg(
-        F.unix_date(F.min("d")).alias("lo"), F.unix_date(F.max("d")).alias("hi")
-    )
-    spine = day_spine(bounds, "lo", "hi").withColumnRenamed("day", "arr_date")
     shifted = per_day.select(
         F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"), "d", "arrivals"
-    ).groupBy(F.date_add("d", F.col("k")).alias("td")).agg(F.sum("arrivals").alias("rolling_7d"))
-    out = (
-        spine.join(per_day, spine["arr_date"] == per_day["d"], "left")
-        .join(shifted, spine["arr_date"] == shifted["td"], "left")
+    ).groupBy(F.date_add("d", F.col("k")).alias("td")).agg(
+        F.sum(F.when(F.col("k") == 0, F.col("arrivals"))).alias("today"),
+        F.sum("arrivals").alias("rolling_7d"),
+        F.max(F.when(F.col("k") == 0, F.lit(1)).otherwise(F.lit(0))).alias("is_day"),
+    ).checkpoint()
+    bounds = shifted.where(F.col("is_day") == 1).agg(
+        F.unix_date(F.min("td")).alias("lo"), F.unix_date(F.max("td")).alias("hi")
     )
+    spine = day_spine(bounds, "lo", "hi").withColumnRenamed("day", "arr_date")
+    out = spine.join(shifted, spine["arr_date"] == shifted["td"], "left")
+    rolling = F.coalesce(F.col("rolling_7d"), F.lit(0)).cast("bigint")
     return out.select(
         "arr_date",
-        F.coalesce(F.col("arrivals"), F.lit(0)).alias("arrivals"),
-        F.coalesce(F.col("rolling_7d"), F.lit(0)).cast("bigint").alias("rolling_7d"),
-        (F.coalesce(F.col("rolling_7d"), F.lit(0)) / 7.0).alias("rolling_7d_avg"),
+        F.coalesce(F.col("today"), F.lit(0)).cast("bigint").alias("arrivals"),
+        rolling.alias("rolling_7d"),
+        (rolling / 7.0).alias("rolling_7d_avg"),
     )
 
 
