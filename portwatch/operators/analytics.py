@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portwatch.functions import mmddyyyy_date, sas_day
+from portwatch.functions import mmddyyyy_date
 from portwatch.sources.storage import shared_dir
 
 def arrivals_count() -> Column:
