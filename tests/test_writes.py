@@ -100,3 +100,24 @@ def test_watermarked_windows_are_closed_windows(spark, odd):
     rows = streams.streaming_watermarked_port_counts(spark, odd, fresh()).collect()
     assert rows and all(r["window_end"] > r["window_start"] for r in rows)
     assert all(r["arrivals"] > 0 for r in rows)
+
+
+def test_numeric_looking_partitions_stay_text_and_empty_tables_read(spark):
+    from portwatch.plans.warehouse import write_warehouse_table
+    from portwatch.specs import DIM_CITY_DEMOGRAPHICS
+
+    out = fresh()
+    # Made-up demographic rows whose state codes look like numbers.
+    cols = [name for name, _ in DIM_CITY_DEMOGRAPHICS.columns]
+    rows = [("Alpha", "07", "30", "1", "1", "2", "1", "2.1", 50.0), ("Beta", "10", "31", "1", "1", "2", None, "2.2", None)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {'double' if c == 'avg_temperature' else 'string'}" for c in cols))
+    back = write_warehouse_table(spark, df, "dim_city_demographics", out)
+    assert back.columns == cols
+    assert sorted(r["state_cd"] for r in back.collect()) == ["07", "10"]
+    views = register_views(spark, out, [DIM_CITY_DEMOGRAPHICS])
+    assert dict(views["dim_city_demographics"].dtypes)["state_cd"] == "string"
+    assert sorted(r["state_cd"] for r in spark.table("dim_city_demographics").collect()) == ["07", "10"]
+
+    empty_out = fresh()
+    empty = write_warehouse_table(spark, df.limit(0), "dim_city_demographics", empty_out)
+    assert empty.count() == 0 and empty.columns == cols
