@@ -456,3 +456,17 @@ def port_weekday_profile(fact: DataFrame) -> DataFrame:
     )
     port_total = F.sum("arrivals").over(Window.partitionBy("i94_city_cd"))
     return counts.withColumn("share", (F.col("arrivals") / port_total).cast("double"))
+
+
+def port_stay_by_visa_category(fact: DataFrame) -> DataFrame:
+    """Per port and visa category: stays (both dates, at least 0 days), mean and exact median stay."""
+    stays = (
+        fact.where(F.col("i94_city_cd").isNotNull() & F.col("arr_date").isNotNull() & F.col("dep_date").isNotNull())
+        .select("i94_city_cd", "i94_visa_cd", stay_days(fact).alias("d"))
+        .where(F.col("d") >= 0)
+    )
+    return stays.groupBy("i94_city_cd", "i94_visa_cd").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.avg("d").alias("mean_stay"),
+        F.percentile(F.col("d"), F.lit(0.5)).cast("double").alias("median_stay"),
+    )

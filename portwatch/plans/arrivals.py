@@ -207,3 +207,8 @@ def arrivals_by_visa_post(spark: SparkSession, root: str) -> DataFrame:
 def port_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals per port and day of week with their share of the port's week, for staffing ports."""
     return A.port_weekday_profile(fact_rows(spark, root))
+
+
+def port_stay_by_visa_category(spark: SparkSession, root: str) -> DataFrame:
+    """How long travellers entering through each port stay, per visa category."""
+    return A.port_stay_by_visa_category(fact_rows(spark, root))

@@ -81,6 +81,7 @@ CASES = {
     "visa_post": (arrivals.arrivals_by_visa_post, "arrivals_by_visa_post"),
     "port_weekday": (arrivals.port_weekday_profile, "port_weekday_profile"),
     "compacted_upsert": (records.compact_merged_fact, "merged_fact_rows"),
+    "port_stay": (arrivals.port_stay_by_visa_category, "port_stay_by_visa_category"),
     "stream_by_month": (streams.streaming_arrivals_by_month, "arrival_rows_by_file_month"),
     "stream_port_day": (streams.streaming_port_day_counts, "arrival_rows_by_port_day"),
     "stream_fact": (streams.streaming_fact_load, "fact_rows"),
