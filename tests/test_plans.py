@@ -56,3 +56,25 @@ def test_partitioned_write_is_rebalanced(spark, sf_small):
     assert "RebalancePartitions [i94_state_cd" in df._jdf.queryExecution().optimizedPlan().toString()
     plain = fact_rows(spark, sf_small)
     assert laid_out(plain, []) is plain
+
+
+@pytest.mark.parametrize("job", [
+    profile.arrivals_with_city_profile, arrivals.arrivals_by_citizenship_country,
+    arrivals.port_month_over_month_change, cities.arrivals_per_capita_by_city,
+])
+def test_fact_jobs_read_arrivals_once(spark, sf_small, job):
+    df = job(spark, sf_small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [ln for ln in final.split("\n") if "FileScan parquet" in ln and "arrivals.parquet" in ln]
+    assert len(scans) == 1
+
+
+def test_foreign_key_report_reads_arrivals_once(spark, sf_small):
+    from portwatch.plans import reports
+
+    df = reports.check_foreign_keys(spark, sf_small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [ln for ln in final.split("\n") if "FileScan parquet" in ln and "arrivals.parquet" in ln]
+    assert len(scans) == 1
