@@ -470,3 +470,17 @@ def port_stay_by_visa_category(fact: DataFrame) -> DataFrame:
         F.avg("d").alias("mean_stay"),
         F.percentile(F.col("d"), F.lit(0.5)).cast("double").alias("median_stay"),
     )
+
+
+def carrier_route_share(fact: DataFrame) -> DataFrame:
+    """Each carrier's share of the arrivals of a route (port and citizenship country).
+
+    Rows with a NULL port, citizenship or carrier are skipped; the share is
+    taken over a route's rows with a known carrier.
+    """
+    counts = (
+        fact.where(F.col("i94_city_cd").isNotNull() & F.col("i94_cit").isNotNull() & F.col("airline").isNotNull())
+        .groupBy("i94_city_cd", "i94_cit", "airline").agg(arrivals_count())
+    )
+    route_total = F.sum("arrivals").over(Window.partitionBy("i94_city_cd", "i94_cit"))
+    return counts.withColumn("share", (F.col("arrivals") / route_total).cast("double"))

@@ -212,3 +212,8 @@ def port_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
 def port_stay_by_visa_category(spark: SparkSession, root: str) -> DataFrame:
     """How long travellers entering through each port stay, per visa category."""
     return A.port_stay_by_visa_category(fact_rows(spark, root))
+
+
+def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
+    """Which carriers bring travellers of each citizenship to each port, as shares of the route."""
+    return A.carrier_route_share(fact_rows(spark, root))

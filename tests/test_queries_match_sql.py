@@ -82,6 +82,7 @@ CASES = {
     "port_weekday": (arrivals.port_weekday_profile, "port_weekday_profile"),
     "compacted_upsert": (records.compact_merged_fact, "merged_fact_rows"),
     "port_stay": (arrivals.port_stay_by_visa_category, "port_stay_by_visa_category"),
+    "carrier_routes": (arrivals.carrier_route_share, "carrier_route_share"),
     "stream_by_month": (streams.streaming_arrivals_by_month, "arrival_rows_by_file_month"),
     "stream_port_day": (streams.streaming_port_day_counts, "arrival_rows_by_port_day"),
     "stream_fact": (streams.streaming_fact_load, "fact_rows"),
