@@ -1,8 +1,8 @@
 """Arrival analytics jobs: counts, shares, rankings, windows and cubes over the fact.
 
-Each job builds the fact from the arrivals under ``root``; with a written
-warehouse, call the operators in :mod:`portwatch.operators.analytics` on the
-fact table read back instead, which skips the deduplication shuffle.
+Each job builds the fact from the arrivals under ``root``, unless it is given
+``fact=``: pass the written fact table (:func:`portwatch.sources.register_views`)
+to skip the deduplication shuffle on a built warehouse.
 """
 
 from __future__ import annotations
@@ -15,38 +15,38 @@ from portwatch.plans.common import dimension, fact_rows, small_input
 from portwatch.sources.inputs import read_input
 
 
-def arrivals_by_month(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_month(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per file month, busiest first: which month is most popular."""
-    return A.arrivals_by_month(fact_rows(spark, root))
+    return A.arrivals_by_month(fact_rows(spark, root, fact))
 
 
-def arrivals_by_port_month(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_port_month(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per port and month, with the port's name."""
     return A.arrivals_by_port_month(
-        fact_rows(spark, root), dimension(spark, root, "dim_city"), small_input(spark, root, "port_codes")
+        fact_rows(spark, root, fact), dimension(spark, root, "dim_city"), small_input(spark, root, "port_codes")
     )
 
 
-def arrivals_by_citizenship_country(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_citizenship_country(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per country of citizenship, with its name and share."""
     return A.arrivals_by_country(
-        fact_rows(spark, root), read_input(spark, root, "country_codes"), "i94_cit",
+        fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), "i94_cit",
         small_input(spark, root, "country_codes"),
     )
 
 
-def arrivals_by_residence_country(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_residence_country(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per country of residence, with its name and share."""
     return A.arrivals_by_country(
-        fact_rows(spark, root), read_input(spark, root, "country_codes"), "i94_res",
+        fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), "i94_res",
         small_input(spark, root, "country_codes"),
     )
 
 
-def arrivals_by_visa_category(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_visa_category(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per visa category, with its description and share."""
     return A.arrivals_by_visa_category(
-        fact_rows(spark, root), read_input(spark, root, "visa_codes"), small_input(spark, root, "visa_codes")
+        fact_rows(spark, root, fact), read_input(spark, root, "visa_codes"), small_input(spark, root, "visa_codes")
     )
 
 
@@ -55,10 +55,10 @@ def arrivals_by_visa_class(spark: SparkSession, root: str) -> DataFrame:
     return A.arrivals_by_visa_class(read_input(spark, root, "arrivals"))
 
 
-def arrivals_by_destination_state(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_destination_state(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per state of address, with the state's name."""
     return A.arrivals_by_destination_state(
-        fact_rows(spark, root), read_input(spark, root, "state_codes"), small_input(spark, root, "state_codes")
+        fact_rows(spark, root, fact), read_input(spark, root, "state_codes"), small_input(spark, root, "state_codes")
     )
 
 
@@ -67,106 +67,106 @@ def arrivals_by_travel_mode(spark: SparkSession, root: str) -> DataFrame:
     return A.arrivals_by_travel_mode(read_input(spark, root, "arrivals"))
 
 
-def arrivals_by_gender_age_band(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_gender_age_band(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per gender and ten-year age band."""
-    return A.arrivals_by_gender_age_band(fact_rows(spark, root))
+    return A.arrivals_by_gender_age_band(fact_rows(spark, root, fact))
 
 
-def stay_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+def stay_length_distribution(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per visa category and length-of-stay bucket."""
-    return A.stay_length_distribution(fact_rows(spark, root))
+    return A.stay_length_distribution(fact_rows(spark, root, fact))
 
 
-def stay_length_by_citizenship(spark: SparkSession, root: str) -> DataFrame:
+def stay_length_by_citizenship(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Mean, median and longest stay per country of citizenship."""
-    return A.stay_length_by_citizenship(fact_rows(spark, root))
+    return A.stay_length_by_citizenship(fact_rows(spark, root, fact))
 
 
-def overstay_candidates(spark: SparkSession, root: str, as_of: str = "2017-01-01") -> DataFrame:
+def overstay_candidates(spark: SparkSession, root: str, as_of: str = "2017-01-01", *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals who left after their admitted-until date or had not left by ``as_of``."""
-    return A.overstay_candidates(fact_rows(spark, root), as_of)
+    return A.overstay_candidates(fact_rows(spark, root, fact), as_of)
 
 
-def airline_monthly_ranking(spark: SparkSession, root: str) -> DataFrame:
+def airline_monthly_ranking(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Carriers ranked by arrivals within each month."""
-    return A.airline_monthly_ranking(fact_rows(spark, root))
+    return A.airline_monthly_ranking(fact_rows(spark, root, fact))
 
 
-def top_ports_per_month(spark: SparkSession, root: str) -> DataFrame:
+def top_ports_per_month(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """The three busiest ports of each month, ties included."""
-    return A.top_ports_per_month(fact_rows(spark, root), 3)
+    return A.top_ports_per_month(fact_rows(spark, root, fact), 3)
 
 
-def top_origin_countries_per_port(spark: SparkSession, root: str) -> DataFrame:
+def top_origin_countries_per_port(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """The five leading citizenship countries at each port, ties included."""
-    return A.top_origin_countries_per_port(fact_rows(spark, root), 5)
+    return A.top_origin_countries_per_port(fact_rows(spark, root, fact), 5)
 
 
-def daily_arrivals_rolling_week(spark: SparkSession, root: str) -> DataFrame:
+def daily_arrivals_rolling_week(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals per calendar day with a trailing seven-day total and mean."""
-    return A.daily_arrivals_rolling_week(fact_rows(spark, root))
+    return A.daily_arrivals_rolling_week(fact_rows(spark, root, fact))
 
 
-def port_month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+def port_month_over_month_change(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Change of each port's arrivals from the previous month."""
-    return A.port_month_over_month_change(fact_rows(spark, root))
+    return A.port_month_over_month_change(fact_rows(spark, root, fact))
 
 
-def cumulative_arrivals_by_state(spark: SparkSession, root: str) -> DataFrame:
+def cumulative_arrivals_by_state(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Running total of arrivals through the year per state of address."""
-    return A.cumulative_arrivals_by_state(fact_rows(spark, root))
+    return A.cumulative_arrivals_by_state(fact_rows(spark, root, fact))
 
 
-def port_share_within_state(spark: SparkSession, root: str) -> DataFrame:
+def port_share_within_state(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Each port's share of the arrivals bound for a state."""
-    return A.port_share_within_state(fact_rows(spark, root))
+    return A.port_share_within_state(fact_rows(spark, root, fact))
 
 
-def busiest_flights(spark: SparkSession, root: str) -> DataFrame:
+def busiest_flights(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """The twenty flights with the most recorded arrivals on one day."""
-    return A.busiest_flights(fact_rows(spark, root), 20)
+    return A.busiest_flights(fact_rows(spark, root, fact), 20)
 
 
-def arrivals_day_of_week(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_day_of_week(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals per day of the week."""
-    return A.arrivals_day_of_week(fact_rows(spark, root))
+    return A.arrivals_day_of_week(fact_rows(spark, root, fact))
 
 
-def arrivals_rollup_state_port(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_rollup_state_port(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals per port within state, per state and in total."""
-    return A.arrivals_rollup_state_port(fact_rows(spark, root))
+    return A.arrivals_rollup_state_port(fact_rows(spark, root, fact))
 
 
-def arrivals_cube_visa_gender(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_cube_visa_gender(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals for every combination of visa category and gender, with subtotals."""
-    return A.arrivals_cube_visa_gender(fact_rows(spark, root))
+    return A.arrivals_cube_visa_gender(fact_rows(spark, root, fact))
 
 
-def visa_mix_by_state_pivot(spark: SparkSession, root: str) -> DataFrame:
+def visa_mix_by_state_pivot(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Visa category mix per state, one column per category."""
-    return A.visa_mix_by_state_pivot(fact_rows(spark, root))
+    return A.visa_mix_by_state_pivot(fact_rows(spark, root, fact))
 
 
-def gender_ratio_by_citizenship(spark: SparkSession, root: str) -> DataFrame:
+def gender_ratio_by_citizenship(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Female and male arrivals and the female share per citizenship."""
-    return A.gender_ratio_by_citizenship(fact_rows(spark, root))
+    return A.gender_ratio_by_citizenship(fact_rows(spark, root, fact))
 
 
-def conflicting_record_report(spark: SparkSession, root: str) -> DataFrame:
+def conflicting_record_report(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Record ids carrying more than one distinct version in the fact."""
-    return A.conflicting_record_report(fact_rows(spark, root))
+    return A.conflicting_record_report(fact_rows(spark, root, fact))
 
 
-def preview_fact_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+def preview_fact_rows(spark: SparkSession, root: str, n: int = 5, *, fact: DataFrame | None = None) -> DataFrame:
     """The first ``n`` fact rows ordered by all columns, NULLs first."""
-    return A.preview_rows(fact_rows(spark, root), n)
+    return A.preview_rows(fact_rows(spark, root, fact), n)
 
 
-def decode_arrival_labels(spark: SparkSession, root: str) -> DataFrame:
+def decode_arrival_labels(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Every fact row with its country, port, state and visa labels."""
     small = all(small_input(spark, root, t) for t in ("country_codes", "port_codes", "state_codes", "visa_codes"))
     return joins.decode_labels(
-        fact_rows(spark, root),
+        fact_rows(spark, root, fact),
         dimension(spark, root, "dim_country"),
         dimension(spark, root, "dim_city"),
         dimension(spark, root, "dim_state"),
@@ -182,9 +182,9 @@ def approx_distinct_admissions_by_port(spark: SparkSession, root: str) -> DataFr
     )
 
 
-def approx_age_quantiles_by_visa(spark: SparkSession, root: str) -> DataFrame:
+def approx_age_quantiles_by_visa(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Approximate median and 90th-percentile age per visa category."""
-    return A.approx_age_quantiles_by_visa(fact_rows(spark, root))
+    return A.approx_age_quantiles_by_visa(fact_rows(spark, root, fact))
 
 
 def approx_top_airlines(spark: SparkSession, root: str) -> DataFrame:
@@ -194,26 +194,26 @@ def approx_top_airlines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stratified_arrival_sample(spark: SparkSession, root: str, fraction: float = 0.01) -> DataFrame:
+def stratified_arrival_sample(spark: SparkSession, root: str, fraction: float = 0.01, *, fact: DataFrame | None = None) -> DataFrame:
     """A reproducible sample of about one percent of the fact rows of every month."""
-    return A.stratified_sample(fact_rows(spark, root), fraction)
+    return A.stratified_sample(fact_rows(spark, root, fact), fraction)
 
 
-def arrivals_by_visa_post(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_visa_post(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows and share per visa-issuing post: where arriving travellers got their visas."""
-    return A.arrivals_by_visa_post(fact_rows(spark, root))
+    return A.arrivals_by_visa_post(fact_rows(spark, root, fact))
 
 
-def port_weekday_profile(spark: SparkSession, root: str) -> DataFrame:
+def port_weekday_profile(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals per port and day of week with their share of the port's week, for staffing ports."""
-    return A.port_weekday_profile(fact_rows(spark, root))
+    return A.port_weekday_profile(fact_rows(spark, root, fact))
 
 
-def port_stay_by_visa_category(spark: SparkSession, root: str) -> DataFrame:
+def port_stay_by_visa_category(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """How long travellers entering through each port stay, per visa category."""
-    return A.port_stay_by_visa_category(fact_rows(spark, root))
+    return A.port_stay_by_visa_category(fact_rows(spark, root, fact))
 
 
-def carrier_route_share(spark: SparkSession, root: str) -> DataFrame:
+def carrier_route_share(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Which carriers bring travellers of each citizenship to each port, as shares of the route."""
-    return A.carrier_route_share(fact_rows(spark, root))
+    return A.carrier_route_share(fact_rows(spark, root, fact))

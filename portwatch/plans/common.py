@@ -10,9 +10,10 @@ from portwatch.sources.inputs import read_input
 from portwatch.specs import DIM_CITY, DIM_COUNTRY, DIM_STATE, DIM_VISA, WAREHOUSE
 
 
-def fact_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table built from ``root``'s arrivals: distinct rows, decoded dates."""
-    return build_fact(read_input(spark, root, "arrivals"))
+def fact_rows(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
+    """The fact table: ``fact`` when given (such as the written warehouse table),
+    else built from ``root``'s arrivals (distinct rows, decoded dates)."""
+    return fact if fact is not None else build_fact(read_input(spark, root, "arrivals"))
 
 
 def dimension(spark: SparkSession, root: str, name: str) -> DataFrame:

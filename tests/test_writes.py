@@ -121,3 +121,15 @@ def test_numeric_looking_partitions_stay_text_and_empty_tables_read(spark):
     empty_out = fresh()
     empty = write_warehouse_table(spark, df.limit(0), "dim_city_demographics", empty_out)
     assert empty.count() == 0 and empty.columns == cols
+
+
+def test_jobs_run_on_the_written_fact(spark, sf_small):
+    from portwatch.plans import arrivals
+
+    written = warehouse.build_fact_immigration(spark, sf_small, fresh())
+    a = arrivals.arrivals_by_month(spark, sf_small, fact=written).collect()
+    b = arrivals.arrivals_by_month(spark, sf_small).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    plan = arrivals.arrivals_by_gender_age_band(spark, sf_small, fact=written)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "arrivals.parquet" not in plan
