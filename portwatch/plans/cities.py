@@ -11,34 +11,34 @@ from portwatch.plans.profile import city_profile_rows
 from portwatch.sources.inputs import read_input
 
 
-def _per_capita(spark: SparkSession, root: str) -> DataFrame:
-    return C.arrivals_per_capita_by_city(city_profile_rows(spark, root), city_demographics(spark, root))
+def _per_capita(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
+    return C.arrivals_per_capita_by_city(city_profile_rows(spark, root, fact), city_demographics(spark, root))
 
 
-def arrivals_per_capita_by_city(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_per_capita_by_city(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Flagship arrivals per thousand residents of each demographic city."""
-    return _per_capita(spark, root)
+    return _per_capita(spark, root, fact=fact)
 
 
-def temperature_vs_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def temperature_vs_arrivals(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Whether temperature goes with arrivals: correlation over city and state groups."""
-    return C.temperature_vs_arrivals(city_profile_rows(spark, root))
+    return C.temperature_vs_arrivals(city_profile_rows(spark, root, fact))
 
 
-def foreign_born_share_vs_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def foreign_born_share_vs_arrivals(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Correlation of each city's foreign-born share with its arrivals."""
-    return C.foreign_born_share_vs_arrivals(_per_capita(spark, root), city_demographics(spark, root))
+    return C.foreign_born_share_vs_arrivals(_per_capita(spark, root, fact=fact), city_demographics(spark, root))
 
 
-def arrival_temperature_regression(spark: SparkSession, root: str) -> DataFrame:
+def arrival_temperature_regression(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Least-squares fit of arrivals per city on temperature and log population."""
     city_temp = tables.city_temperature(read_input(spark, root, "temperatures"))
-    return C.arrival_temperature_regression(_per_capita(spark, root), city_temp)
+    return C.arrival_temperature_regression(_per_capita(spark, root, fact=fact), city_temp)
 
 
-def arrivals_by_temperature_band(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_by_temperature_band(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Flagship arrivals per 10-degree Fahrenheit band of the destination city."""
-    return C.arrivals_by_temperature_band(city_profile_rows(spark, root))
+    return C.arrivals_by_temperature_band(city_profile_rows(spark, root, fact))
 
 
 def state_population_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -61,8 +61,8 @@ def unmatched_port_cities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def port_state_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+def port_state_mismatch_report(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Per port, arrivals whose address state differs from the port's state."""
     return C.port_state_mismatch_report(
-        fact_rows(spark, root), read_input(spark, root, "port_codes"), small_input(spark, root, "port_codes")
+        fact_rows(spark, root, fact), read_input(spark, root, "port_codes"), small_input(spark, root, "port_codes")
     )

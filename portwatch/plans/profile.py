@@ -30,10 +30,10 @@ def city_profile_rows(spark: SparkSession, root: str, fact: DataFrame | None = N
     )
 
 
-def arrivals_with_city_profile(spark: SparkSession, root: str) -> DataFrame:
+def arrivals_with_city_profile(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Each arrival at a known port, with its city's demographics and 2013 temperature.
 
     The demographics match on the port's city name and the record's own
     state of address, both exact.
     """
-    return city_profile_rows(spark, root)
+    return city_profile_rows(spark, root, fact)
