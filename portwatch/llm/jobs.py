@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portwatch.llm import benchmarks
+from portwatch.llm import benchmarks, byte_pairs, languages, url_rules
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,3 +29,52 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         (F.size("matches") > 0).alias("contaminated"),
         F.array_max(F.col("matches.n_words")).alias("longest_match"),
     )
+
+
+def token_round_trip(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of the bytes they decode to."""
+    tokens = byte_pairs.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode(_table(spark, root, "documents").select("doc_id", "text"), tokens).drop("text")
+    return byte_pairs.decode(encoded, tokens).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+# Rules of the crawl: host and path, and whether what fits them is wanted.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+# Words in host names of advertising, gambling, adult and spam sites; their pages make up the block list.
+UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+
+
+def judged_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's host and path with the rule that decides on it, or the block list's verdict."""
+    pages = _table(spark, root, "pages").select("page_id", "url")
+    host = url_rules.url_host("url")
+    unwanted = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, UNWANTED_HOST_WORDS)))
+    listed = pages.where(unwanted).select(url_rules.canonical_url(host, url_rules.url_path("url")).alias("canonical")).distinct()
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules, listed)
+
+
+def _share(column: str, parts: int) -> Column:
+    """Which of ``parts`` equal shares of the rows a row belongs to, by its id."""
+    return F.crc32(F.col(column).cast("string")) % parts
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learnt from four fifths of the documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    prototypes = languages.learn_prototypes(docs.where(_share("doc_id", 5) != 0))
+    return languages.identify(docs, prototypes, keep=["doc_id"]).select(
+        "doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+    )
