@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portwatch.llm import benchmarks, byte_pairs, languages, url_rules
+from portwatch.llm.near_copies import near_copy_groups
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +79,9 @@ def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
     return languages.identify(docs, prototypes, keep=["doc_id"]).select(
         "doc_id", (_share("doc_id", 5) == 0).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to, by three-word shingles."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return near_copy_groups(docs, size=3, percent=85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
