@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portwatch.llm import benchmarks, byte_pairs, languages, url_rules
 from portwatch.llm.near_copies import near_copy_groups
+from portwatch.llm.vectors import vector_groups
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +86,9 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to, by three-word shingles."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return near_copy_groups(docs, size=3, percent=85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_copy_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with the number of its near copies and the group that they make."""
+    groups = vector_groups(_table(spark, root, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
