@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portwatch.llm import benchmarks, byte_pairs, languages, url_rules
+from portwatch.llm import benchmarks, byte_pairs, language_model, languages, url_rules
 from portwatch.llm.near_copies import near_copy_groups
 from portwatch.llm.vectors import vector_groups
 
@@ -92,3 +92,13 @@ def near_copy_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding with the number of its near copies and the group that they make."""
     groups = vector_groups(_table(spark, root, "embeddings"))
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of the documents."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model, counts = language_model.learn(docs.where(_share("doc_id", 10) != 0))
+    return language_model.score_texts(docs, model, counts).select(
+        "doc_id", (_share("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), F.col("word_score").alias("base_score"), "score",
+    )
