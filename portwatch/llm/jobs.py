@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portwatch.llm import benchmarks, byte_pairs, language_model, languages, url_rules
+from portwatch.llm import benchmarks, byte_pairs, language_model, languages, licenses, url_rules
 from portwatch.llm.near_copies import near_copy_groups
 from portwatch.llm.vectors import vector_groups
 
@@ -102,3 +102,29 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (_share("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), F.col("word_score").alias("base_score"), "score",
     )
+
+
+# Phrases that show a license or a reservation wherever their words stand together.
+LICENSE_PHRASES = [
+    licenses.Template("cc-by", "cc by", exact=True),
+    licenses.Template("gpl", "general public license", exact=True),
+    licenses.Template("reserved", "all rights reserved", exact=True),
+]
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its license phrases and the notices of well-known licenses."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = licenses.license_spans(docs, LICENSE_PHRASES + licenses.NOTICES)
+    phrases = F.filter("licenses", lambda x: x["exact"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda x: x["word"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda x: x["word"])).alias("last_word"),
+        listed(phrases).alias("base_labels"), listed(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
