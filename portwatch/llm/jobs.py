@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portwatch.llm import benchmarks, byte_pairs, language_model, languages, licenses, url_rules
+from portwatch.llm import benchmarks, byte_pairs, language_model, languages, licenses, lines, url_rules
 from portwatch.llm.near_copies import near_copy_groups
 from portwatch.llm.vectors import vector_groups
 
@@ -128,3 +128,8 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         listed(phrases).alias("base_labels"), listed(F.col("licenses")).alias("labels"),
         F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines whose template recurs in other documents."""
+    return lines.drop_recurring_lines(_table(spark, root, "documents").select("doc_id", "text"))
