@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portwatch.llm import benchmarks, byte_pairs, language_model, languages, licenses, lines, url_rules
 from portwatch.llm.near_copies import near_copy_groups
+from portwatch.llm.repeats import remove_repeats
 from portwatch.llm.vectors import vector_groups
 
 
@@ -133,3 +134,13 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines whose template recurs in other documents."""
     return lines.drop_recurring_lines(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document's text repeats elsewhere, and a digest of the rest."""
+    found = remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"])
+    return found.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

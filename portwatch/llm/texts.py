@@ -73,6 +73,14 @@ def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join([*parts, b""]), np.uint8), starts
 
 
+def byte_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes from each start to each end; equal bytes have equal hashes wherever they stand."""
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
+    return lambda starts, ends: (total[ends] - total[starts]) * down[starts]
+
+
 @dataclass
 class Words:
     """Words of a chunk: text ``d`` has those from ``first[d]`` to ``first[d + 1]``."""
@@ -98,11 +106,7 @@ def words(texts: pa.Array, kind: np.ndarray) -> Words:
     inside[1:] = kind[data]
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[::2], edges[1::2]
-    up, down = powers(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, text_starts))
+    return Words(mix(byte_sums(data)(starts, ends)), np.searchsorted(starts, text_starts))
 
 
 def grams(w: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
