@@ -10,9 +10,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal text, with an optional sign, exponent and padding; not words such as NaN, nor type suffixes.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def as_number(c: Column | str) -> Column:
-    """Read text (or any number) as DOUBLE; text that is not a number gives NULL."""
-    return _col(c).try_cast("double")
+    """Read decimal text (or any number) as DOUBLE; other text and values that are not finite give NULL."""
+    value = _col(c).try_cast("double")
+    return F.when(_col(c).cast("string").rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def as_whole_number(c: Column | str) -> Column:

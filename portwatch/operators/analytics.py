@@ -48,50 +48,46 @@ def arrivals_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def _first_label(labels: DataFrame, code: Column, label: str, name: str, small: bool) -> DataFrame:
-    """One label per code: the smallest of the labels listed for it.
-
-    ``small`` says the code list was checked to be small enough to broadcast.
-    """
-    out = labels.groupBy(code.alias("__code")).agg(F.min(label).alias(name))
-    return F.broadcast(out) if small else out
+def _first_label(labels: DataFrame, code: Column, label: str, name: str) -> DataFrame:
+    """One label per code: the smallest of the labels listed for it."""
+    return labels.groupBy(code.alias("__code")).agg(F.min(label).alias(name))
 
 
-def arrivals_by_port_month(fact: DataFrame, dim_city: DataFrame, small: bool = False) -> DataFrame:
+def arrivals_by_port_month(fact: DataFrame, dim_city: DataFrame) -> DataFrame:
     """Fact rows per port and month, with the port's (smallest) name."""
     counts = fact.groupBy("i94_city_cd", "i94_month").agg(arrivals_count())
-    names = _first_label(dim_city, F.col("city_cd"), "city_name", "city_name", small)
+    names = _first_label(dim_city, F.col("city_cd"), "city_name", "city_name")
     return counts.join(names, counts["i94_city_cd"] == names["__code"], "left").select(
         "i94_city_cd", "city_name", "i94_month", "arrivals"
     )
 
 
 def arrivals_by_country(
-    fact: DataFrame, country_codes: DataFrame, column: str = "i94_cit", small: bool = False
+    fact: DataFrame, country_codes: DataFrame, column: str = "i94_cit"
 ) -> DataFrame:
     """Fact rows per country code of ``column``, with the country's name and share."""
     counts = with_share(fact.groupBy(column).agg(arrivals_count()))
     names = _first_label(
-        country_codes, F.col("country_cd").try_cast("double"), "country_name", "country_name", small
+        country_codes, F.col("country_cd").try_cast("double"), "country_name", "country_name"
     )
     return counts.join(names, counts[column].try_cast("double") == names["__code"], "left").select(
         column, "country_name", "arrivals", "share"
     )
 
 
-def arrivals_by_visa_category(fact: DataFrame, visa_codes: DataFrame, small: bool = False) -> DataFrame:
+def arrivals_by_visa_category(fact: DataFrame, visa_codes: DataFrame) -> DataFrame:
     """Fact rows per visa category, with its description and share."""
     counts = with_share(fact.groupBy("i94_visa_cd").agg(arrivals_count()))
-    names = _first_label(visa_codes, F.col("visa_cd").try_cast("double"), "visa_desc", "visa_desc", small)
+    names = _first_label(visa_codes, F.col("visa_cd").try_cast("double"), "visa_desc", "visa_desc")
     return counts.join(names, counts["i94_visa_cd"].try_cast("double") == names["__code"], "left").select(
         "i94_visa_cd", "visa_desc", "arrivals", "share"
     )
 
 
-def arrivals_by_destination_state(fact: DataFrame, state_codes: DataFrame, small: bool = False) -> DataFrame:
+def arrivals_by_destination_state(fact: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Fact rows per state of address (exact text), with the state's name."""
     counts = fact.groupBy("i94_state_cd").agg(arrivals_count())
-    names = _first_label(state_codes, F.col("state_cd"), "state_name", "state_name", small)
+    names = _first_label(state_codes, F.col("state_cd"), "state_name", "state_name")
     return counts.join(names, counts["i94_state_cd"] == names["__code"], "left").select(
         "i94_state_cd", "state_name", "arrivals"
     )

@@ -131,20 +131,15 @@ PORT_PLACEHOLDERS = ("No PORT Code", "Collapsed")
 
 
 def unmatched_port_cities(
-    dim_city: DataFrame, demographics: DataFrame, temperatures: DataFrame, country: str = HOME_COUNTRY,
-    small_ports: bool = False,
+    dim_city: DataFrame, demographics: DataFrame, temperatures: DataFrame, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """Whether each real port city has demographics or home temperatures under its exact name.
 
-    With a port list checked to be small, both sides are first reduced to
-    the port names by a broadcast semi-join, so only matching names are
-    aggregated, and the matches (no more than the ports) are broadcast back.
+    Both sides are first reduced to the port names by a semi-join, so only
+    matching names are aggregated.
     """
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small_ports else df
-
     ports = dim_city.where(~starts_with_any("city_name", PORT_PLACEHOLDERS))
-    names = side(ports.select(F.col("city_name").alias("name")))
+    names = ports.select(F.col("city_name").alias("name"))
     demo_hits = demographics.join(names, demographics["City"] == names["name"], "left_semi").select(
         F.col("City").alias("d_name")
     ).distinct()
@@ -152,8 +147,8 @@ def unmatched_port_cities(
     temp_hits = home.join(names, home["City"] == names["name"], "left_semi").select(
         F.col("City").alias("t_name")
     ).distinct()
-    out = ports.join(side(demo_hits), ports["city_name"] == demo_hits["d_name"], "left").join(
-        side(temp_hits), ports["city_name"] == temp_hits["t_name"], "left"
+    out = ports.join(demo_hits, ports["city_name"] == demo_hits["d_name"], "left").join(
+        temp_hits, ports["city_name"] == temp_hits["t_name"], "left"
     )
     return out.select(
         "city_cd",
@@ -163,7 +158,7 @@ def unmatched_port_cities(
     )
 
 
-def port_state_mismatch_report(fact: DataFrame, port_codes: DataFrame, small_ports: bool = False) -> DataFrame:
+def port_state_mismatch_report(fact: DataFrame, port_codes: DataFrame) -> DataFrame:
     """Per port with one known state: arrivals whose address state differs, or is missing."""
     trimmed = F.trim(F.col("state_cd"))
     port_state = (
@@ -173,7 +168,6 @@ def port_state_mismatch_report(fact: DataFrame, port_codes: DataFrame, small_por
         .select(F.col("city_cd").alias("p_cd"), "port_state")
     )
     counts = fact.groupBy("i94_city_cd", "i94_state_cd").agg(F.count(F.lit(1)).alias("n"))
-    port_state = F.broadcast(port_state) if small_ports else port_state
     joined = counts.join(port_state, counts["i94_city_cd"] == port_state["p_cd"])
     state = F.col("i94_state_cd")
     return joined.groupBy("i94_city_cd", "port_state").agg(

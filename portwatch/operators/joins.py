@@ -1,9 +1,7 @@
 """Joins of the warehouse: the flagship city profile and label decoding.
 
-Code lists and the demographics dimension have a size that does not grow
-with the arrivals, but a size is only trusted once it is checked: a side is
-broadcast when a bounded count (at most ``max_rows + 1`` rows are read)
-shows it small, and is shuffle-joined otherwise.
+No side is marked for broadcast: Spark broadcasts what its own size estimates
+and the sizes measured while the job runs show to be small.
 """
 
 from __future__ import annotations
@@ -11,32 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(
-    df: DataFrame, bound: DataFrame | None = None, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """``df`` marked for broadcast when ``bound`` (default ``df``) has at most ``max_rows`` rows.
-
-    ``bound`` is a cheap input whose row count is at least that of ``df``,
-    such as the code list a dimension is built from.
-    """
-    return F.broadcast(df) if is_small(df if bound is None else bound, max_rows) else df
-
 
 def arrivals_with_city_profile(
-    fact: DataFrame,
-    dim_city: DataFrame,
-    dim_city_demographics: DataFrame,
-    small_city: bool = False,
-    small_demographics: bool = False,
+    fact: DataFrame, dim_city: DataFrame, dim_city_demographics: DataFrame
 ) -> DataFrame:
     """Each fact row at a known port with its city's demographics and temperature.
 
@@ -44,15 +19,12 @@ def arrivals_with_city_profile(
     dropped; a code with several names gives a row per name), then left join
     to the demographics on the port's city name and the record's own state,
     both exact.  Fifteen columns, no filter, distinct or order.
-    ``small_*`` say whether a side was checked to be small enough to
-    broadcast; without that, Spark's own size estimate decides.
     """
-    city = F.broadcast(dim_city) if small_city else dim_city
-    demo = F.broadcast(dim_city_demographics) if small_demographics else dim_city_demographics
-    at_port = fact.join(city, fact["i94_city_cd"] == city["city_cd"], "inner")
+    at_port = fact.join(dim_city, fact["i94_city_cd"] == dim_city["city_cd"], "inner")
     profiled = at_port.join(
-        demo,
-        (at_port["city_name"] == demo["city"]) & (at_port["i94_state_cd"] == demo["state_cd"]),
+        dim_city_demographics,
+        (at_port["city_name"] == dim_city_demographics["city"])
+        & (at_port["i94_state_cd"] == dim_city_demographics["state_cd"]),
         "left",
     )
     return profiled.select(
@@ -60,17 +32,17 @@ def arrivals_with_city_profile(
         fact["i94_year"],
         fact["i94_month"],
         fact["i94_city_cd"],
-        city["city_name"],
+        dim_city["city_name"],
         fact["i94_state_cd"],
         fact["arr_date"],
         fact["dep_date"],
         fact["ins_num"],
-        demo["male_pop"],
-        demo["female_pop"],
-        demo["total_pop"],
-        demo["avg_temperature"],
-        demo["median_age"],
-        demo["avg_hh_size"],
+        dim_city_demographics["male_pop"],
+        dim_city_demographics["female_pop"],
+        dim_city_demographics["total_pop"],
+        dim_city_demographics["avg_temperature"],
+        dim_city_demographics["median_age"],
+        dim_city_demographics["avg_hh_size"],
     )
 
 
@@ -80,7 +52,6 @@ def decode_labels(
     dim_city: DataFrame,
     dim_state: DataFrame,
     dim_visa: DataFrame,
-    small: bool = False,
 ) -> DataFrame:
     """Every fact row with the labels of its five codes.
 
@@ -88,20 +59,17 @@ def decode_labels(
     as ``'101'`` and the fact ``101.0``); port and state codes compare as
     exact text.  No match gives NULL; several matches give a row each.
     """
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    cit = side(dim_country.select(
+    cit = dim_country.select(
         F.col("country_cd").try_cast("double").alias("cit_cd"),
         F.col("country_name").alias("citizenship_country"),
-    ))
-    res = side(dim_country.select(
+    )
+    res = dim_country.select(
         F.col("country_cd").try_cast("double").alias("res_cd"),
         F.col("country_name").alias("residence_country"),
-    ))
-    port = side(dim_city.select(F.col("city_cd").alias("port_cd"), F.col("city_name").alias("port_name")))
-    state = side(dim_state.select(F.col("state_cd").alias("st_cd"), F.col("state_name")))
-    visa = side(dim_visa.select(F.col("visa_cd").try_cast("double").alias("v_cd"), F.col("visa_desc")))
+    )
+    port = dim_city.select(F.col("city_cd").alias("port_cd"), F.col("city_name").alias("port_name"))
+    state = dim_state.select(F.col("state_cd").alias("st_cd"), F.col("state_name"))
+    visa = dim_visa.select(F.col("visa_cd").try_cast("double").alias("v_cd"), F.col("visa_desc"))
     out = (
         fact.join(cit, fact["i94_cit"].try_cast("double") == cit["cit_cd"], "left")
         .join(res, fact["i94_res"].try_cast("double") == res["res_cd"], "left")

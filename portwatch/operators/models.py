@@ -44,8 +44,8 @@ def visa_features(fact: DataFrame) -> DataFrame:
 
 
 def holdout_split(df: DataFrame, test_share: float = 0.2, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """Split rows into train and test by a seeded hash of the record, independent of partitioning."""
-    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]), F.lit(1000))
+    """Split rows into train and test by a seeded hash of the record id, so all versions of a record fall on one side."""
+    h = F.pmod(F.xxhash64(F.lit(seed), F.col("cic_id")), F.lit(1000))
     cut = int(round(test_share * 1000))
     return df.where(h >= cut), df.where(h < cut)
 
@@ -97,26 +97,26 @@ def monthly_port_history(fact: DataFrame) -> DataFrame:
 
 
 def monthly_arrivals_forecast(fact: DataFrame) -> DataFrame:
-    """Next month's arrivals per port from a least-squares trend over the port's months.
+    """The coming month's arrivals per port, from a least-squares trend over the port's months.
 
-    Months without arrivals count as zero between a port's first and last
-    month.  Ports with one month of history get that month's count.  The
-    forecast is not negative.
+    The month is the one after the latest file month of all ports.  A port's
+    history runs from its first month to that latest one, months without
+    arrivals counting as zero; with one month of history the forecast is that
+    month's count.  The forecast is not negative.
     """
     hist = monthly_port_history(fact)
-    span = hist.groupBy("i94_city_cd").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
+    latest = hist.agg(F.max("t").alias("t1"))
+    span = hist.groupBy("i94_city_cd").agg(F.min("t").alias("t0")).crossJoin(F.broadcast(latest))
     filled = (
         span.select("i94_city_cd", "t1", F.explode(F.sequence(F.col("t0").cast("int"), F.col("t1").cast("int"))).alias("ti"))
         .join(hist.select("i94_city_cd", F.col("t").cast("int").alias("ti"), "arrivals"), ["i94_city_cd", "ti"], "left")
         .select("i94_city_cd", "t1", F.col("ti").cast("double").alias("t"),
                 F.coalesce(F.col("arrivals"), F.lit(0)).cast("double").alias("y"))
     )
-    fit = filled.groupBy("i94_city_cd").agg(
+    fit = filled.groupBy("i94_city_cd", "t1").agg(
         F.count(F.lit(1)).alias("months"),
-        F.max("t1").alias("t1"),
         F.regr_slope("y", "t").alias("slope"),
         F.regr_intercept("y", "t").alias("intercept"),
-        F.avg("y").alias("mean"),
         F.max_by("y", "t").alias("last"),
     )
     nxt = F.col("t1") + 1

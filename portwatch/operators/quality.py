@@ -65,11 +65,11 @@ def raise_on_failure(report: Sequence[Row], order: Sequence[str] | None = None)
     for name in order or [r["table_name"] for r in report]:
         r = by_name[name]
         if not r["not_empty"]:
-            raise ValueError(f"Empty check failed. Table: {name} is empty.")
+            raise ValueError(f"{name} was written without any rows; look for a missing or empty input")
         if not r["rows_unique"]:
             raise ValueError(
-                f"Unique check failed. Table: {name} has {r['row_count']} rows, "
-                f"but there are only {r['distinct_row_count']} unique rows."
+                f"{name} holds {r['row_count'] - r['distinct_row_count']} repeated rows "
+                f"among {r['row_count']}; every row should be there once"
             )
 
 
@@ -102,12 +102,12 @@ def key_check(df: DataFrame, spec: TableSpec) -> DataFrame:
 def foreign_key_checks(
     child: DataFrame,
     child_table: str,
-    links: Sequence[tuple[str, DataFrame, str, str, str, bool]],
+    links: Sequence[tuple[str, DataFrame, str, str, str]],
 ) -> DataFrame:
     """Rows of ``child`` whose non-NULL code has no parent row, for each link.
 
     ``links`` holds ``(child_column, parent, parent_table, parent_column,
-    compare, small_parent)``; ``compare="number"`` reads both sides as numbers
+    compare)``; ``compare="number"`` reads both sides as numbers
     (``'101'`` matches ``101.0``), ``"text"`` compares exact text.  One row per
     link: ``child_table, child_column, parent_table, checked_rows,
     orphan_rows, orphan_codes``.
@@ -122,7 +122,7 @@ def foreign_key_checks(
 
     pairs = F.array(*[
         F.struct(F.lit(i).alias("link"), key(F.col(col), compare).alias("code"))
-        for i, (col, _, _, _, compare, _) in enumerate(links)
+        for i, (col, _, _, _, compare) in enumerate(links)
     ])
     codes = (
         child.select(F.explode(pairs).alias("p")).select("p.link", "p.code")
@@ -130,10 +130,8 @@ def foreign_key_checks(
         .groupBy("link", "code").agg(F.count(F.lit(1)).alias("n"))
     )
     frames = []
-    for i, (col, parent, parent_table, parent_col, compare, small) in enumerate(links):
+    for i, (col, parent, parent_table, parent_col, compare) in enumerate(links):
         parents = parent.select(key(F.col(parent_col), compare).alias("pcode")).where(F.col("pcode").isNotNull()).distinct()
-        if small:
-            parents = F.broadcast(parents)
         mine = codes.where(F.col("link") == i)
         marked = mine.join(parents, mine["code"] == parents["pcode"], "left")
         orphan = F.col("pcode").isNull()
@@ -160,11 +158,10 @@ def foreign_key_check(
     parent_table: str,
     parent_column: str,
     compare: str = "text",
-    small_parent: bool = False,
 ) -> DataFrame:
     """:func:`foreign_key_checks` for a single link."""
     return foreign_key_checks(
-        child, child_table, [(child_column, parent, parent_table, parent_column, compare, small_parent)]
+        child, child_table, [(child_column, parent, parent_table, parent_column, compare)]
     )
 
 
@@ -199,24 +196,26 @@ def missing_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_value_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-NULL and distinct non-NULL values of every column of every table."""
+    """Non-NULL and distinct non-NULL values of every column of every table.
+
+    Rows become narrow (column, value) pairs, counted per value on each input
+    split before the shuffle and then per column.
+    """
     frames = []
     for name, df in tables.items():
-        cols = df.columns
-        aggs = []
-        for i, c in enumerate(cols):
-            aggs.append(F.count(F.col(f"`{c}`")).alias(f"nn{i}"))
-            aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"nd{i}"))
-        counted = df.agg(*aggs)
-        frames.append(counted.select(F.explode(F.array(*[
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col(f"nn{i}").alias("non_null"),
-                F.col(f"nd{i}").alias("distinct_values"),
-            )
-            for i, c in enumerate(cols)
-        ])).alias("p")).select("p.*"))
+        pairs = F.array(*[
+            # Adding zero makes both zeros of a fractional column one value.
+            F.struct(F.lit(c).alias("column_name"), (F.col(f"`{c}`") + 0.0 if kind in ("double", "float") else F.col(f"`{c}`"))
+                     .cast("string").alias("value"))
+            for c, kind in df.dtypes
+        ])
+        values = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count("value").alias("n"))
+        # A table without rows still has its columns.
+        no_values = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], values.schema)
+        values = values.union(no_values)
+        frames.append(values.groupBy("column_name").agg(
+            F.sum("n").alias("non_null"), F.count("value").alias("distinct_values")
+        ).select(F.lit(name).alias("table_name"), "column_name", "non_null", "distinct_values"))
     return _union(frames)
 
 

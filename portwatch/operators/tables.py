@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portwatch.functions import as_number, celsius_to_fahrenheit, iso_date, sas_date
-from portwatch.operators.joins import is_small
 from portwatch.specs import (
     DEMOGRAPHIC_COLUMNS,
     FACT_COLUMNS,
@@ -116,20 +115,12 @@ def build_city_demographics(
     repeated rows collapse, so race rows of one city become one row.  The
     temperature side has one row per name, so the join never multiplies rows.
 
-    When the demographics input is proven small, only readings of its city
-    names are aggregated (a broadcast semi-join ahead of the mean), and the
-    resulting temperatures, no more rows than the demographics, are
-    broadcast into the join.  Otherwise both joins shuffle.
+    Only readings of the demographics' city names are averaged: a semi-join,
+    for which repeated names need no distinct, comes ahead of the mean.
     """
-    if is_small(demographics):
-        # A semi-join only tests membership, so repeated names need no distinct.
-        names = demographics.select(F.col("City").alias("name"))
-        temps = temperatures.join(
-            F.broadcast(names), temperatures["City"] == names["name"], "left_semi"
-        )
-        temp = F.broadcast(city_temperature(temps, country, year))
-    else:
-        temp = city_temperature(temperatures, country, year)
+    names = demographics.select(F.col("City").alias("name"))
+    temps = temperatures.join(names, temperatures["City"] == names["name"], "left_semi")
+    temp = city_temperature(temps, country, year)
     joined = demographics.join(temp, demographics["City"] == temp["t_city"], "left")
     return joined.select(
         *[F.col(src).cast("string").alias(out) for out, src in DEMOGRAPHIC_COLUMNS],

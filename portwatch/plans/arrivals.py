@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import analytics as A
 from portwatch.operators import joins
-from portwatch.plans.common import dimension, fact_rows, small_input
+from portwatch.plans.common import dimension, fact_rows
 from portwatch.sources.inputs import read_input
 
 
@@ -23,30 +23,28 @@ def arrivals_by_month(spark: SparkSession, root: str, *, fact: DataFrame | None
 def arrivals_by_port_month(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per port and month, with the port's name."""
     return A.arrivals_by_port_month(
-        fact_rows(spark, root, fact), dimension(spark, root, "dim_city"), small_input(spark, root, "port_codes")
+        fact_rows(spark, root, fact), dimension(spark, root, "dim_city")
     )
 
 
 def arrivals_by_citizenship_country(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per country of citizenship, with its name and share."""
     return A.arrivals_by_country(
-        fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), "i94_cit",
-        small_input(spark, root, "country_codes"),
+        fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), "i94_cit"
     )
 
 
 def arrivals_by_residence_country(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per country of residence, with its name and share."""
     return A.arrivals_by_country(
-        fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), "i94_res",
-        small_input(spark, root, "country_codes"),
+        fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), "i94_res"
     )
 
 
 def arrivals_by_visa_category(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per visa category, with its description and share."""
     return A.arrivals_by_visa_category(
-        fact_rows(spark, root, fact), read_input(spark, root, "visa_codes"), small_input(spark, root, "visa_codes")
+        fact_rows(spark, root, fact), read_input(spark, root, "visa_codes")
     )
 
 
@@ -58,7 +56,7 @@ def arrivals_by_visa_class(spark: SparkSession, root: str) -> DataFrame:
 def arrivals_by_destination_state(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Fact rows per state of address, with the state's name."""
     return A.arrivals_by_destination_state(
-        fact_rows(spark, root, fact), read_input(spark, root, "state_codes"), small_input(spark, root, "state_codes")
+        fact_rows(spark, root, fact), read_input(spark, root, "state_codes")
     )
 
 
@@ -164,14 +162,12 @@ def preview_fact_rows(spark: SparkSession, root: str, n: int = 5, *, fact: DataF
 
 def decode_arrival_labels(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Every fact row with its country, port, state and visa labels."""
-    small = all(small_input(spark, root, t) for t in ("country_codes", "port_codes", "state_codes", "visa_codes"))
     return joins.decode_labels(
         fact_rows(spark, root, fact),
         dimension(spark, root, "dim_country"),
         dimension(spark, root, "dim_city"),
         dimension(spark, root, "dim_state"),
         dimension(spark, root, "dim_visa"),
-        small=small,
     )
 
 

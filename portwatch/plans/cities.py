@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import cities as C
 from portwatch.operators import tables
-from portwatch.plans.common import city_demographics, dimension, fact_rows, small_input
+from portwatch.plans.common import city_demographics, dimension, fact_rows
 from portwatch.plans.profile import city_profile_rows
 from portwatch.sources.inputs import read_input
 
@@ -57,12 +57,11 @@ def unmatched_port_cities(spark: SparkSession, root: str) -> DataFrame:
         dimension(spark, root, "dim_city"),
         read_input(spark, root, "demographics"),
         read_input(spark, root, "temperatures"),
-        small_ports=small_input(spark, root, "port_codes"),
     )
 
 
 def port_state_mismatch_report(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Per port, arrivals whose address state differs from the port's state."""
     return C.port_state_mismatch_report(
-        fact_rows(spark, root, fact), read_input(spark, root, "port_codes"), small_input(spark, root, "port_codes")
+        fact_rows(spark, root, fact), read_input(spark, root, "port_codes")
     )

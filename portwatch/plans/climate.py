@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portwatch.operators import climate as K
 from portwatch.operators import tables
 from portwatch.sources.inputs import read_input
-from portwatch.sources.sinks import write_table
+from portwatch.sources.sinks import read_checked, write_checked
 from portwatch.sources.storage import new_work_dir
 
 
@@ -48,15 +48,13 @@ def city_temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_bad_temperature_readings(
     spark: SparkSession, root: str, out_root: str | None = None
 ) -> DataFrame:
-    """Write readable temperature rows to a clean table and return the rows set aside.
+    """Set aside the temperature rows with an unreadable date or temperature, and return them.
 
-    Rows with an unreadable date or temperature go, with their reason, to
-    ``temperatures_quarantine``; the rest, unchanged, to
-    ``temperatures_clean``.  Returns the quarantine table as written.
+    All rows are checked once and written to ``temperatures_checked``,
+    partitioned by ``valid``: the rest, unchanged, and these with their reason.
     """
     out = out_root or new_work_dir(spark, "temperature_quarantine")
     marked = K.temperature_reading_issues(_temps(spark, root))
-    write_table(marked.where("reason IS NULL").drop("reason"), f"{out}/temperatures_clean.parquet")
-    bad = marked.where("reason IS NOT NULL").select("dt", "City", "Country", "AverageTemperature", "reason")
-    write_table(bad, f"{out}/temperatures_quarantine.parquet")
-    return spark.read.parquet(f"{out}/temperatures_quarantine.parquet")
+    path = f"{out}/temperatures_checked.parquet"
+    write_checked(marked, path)
+    return read_checked(spark, path, marked.schema, valid=False).select("dt", "City", "Country", "AverageTemperature", "reason")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from portwatch.operators.joins import is_small
 from portwatch.operators.tables import build_city_demographics, build_dimension, build_fact
 from portwatch.sources.inputs import read_input
 from portwatch.specs import DIM_CITY, DIM_COUNTRY, DIM_STATE, DIM_VISA, WAREHOUSE
@@ -28,22 +29,17 @@ def city_demographics(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def small_input(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether an input table is small enough for anything built from it to be broadcast."""
-    return is_small(read_input(spark, root, name))
-
-
-def warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One warehouse table as a lazy plan."""
+def warehouse_table(inputs: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One warehouse table as a lazy plan over the given input tables."""
     if name == "dim_city_demographics":
-        return city_demographics(spark, root)
+        return build_city_demographics(inputs["demographics"], inputs["temperatures"])
     if name == "fact_immigration_i94":
-        return fact_rows(spark, root)
-    return dimension(spark, root, name)
+        return build_fact(inputs["arrivals"])
+    return build_dimension(WAREHOUSE[name], inputs[WAREHOUSE[name].source])
 
 
-def warehouse_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def warehouse_tables(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six warehouse tables as lazy plans, in build order."""
     names = (DIM_COUNTRY.name, DIM_CITY.name, DIM_STATE.name, DIM_VISA.name,
              "dim_city_demographics", "fact_immigration_i94")
-    return {name: warehouse_table(spark, root, name) for name in names}
+    return {name: warehouse_table(inputs, name) for name in names}

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import quality as Q
-from portwatch.plans.common import small_input, warehouse_tables
+from portwatch.plans.common import warehouse_tables
 from portwatch.sources.inputs import read_inputs
-from portwatch.specs import INPUT_TABLES, REQUIRED_INPUT_COLUMNS, WAREHOUSE, WAREHOUSE_TABLES
+from portwatch.specs import INPUT_TABLES, REQUIRED_INPUT_COLUMNS, WAREHOUSE_TABLES
 
 
 def check_declared_keys(spark: SparkSession, root: str) -> DataFrame:
     """NULL and repeated values of each warehouse table's declared key."""
-    tables = warehouse_tables(spark, root)
+    tables = warehouse_tables(read_inputs(spark, root))
     frames = [Q.key_check(tables[spec.name], spec) for spec in WAREHOUSE_TABLES]
     out = frames[0]
     for f in frames[1:]:
@@ -22,17 +22,13 @@ def check_declared_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose non-NULL code has no row in its dimension, per declared link."""
-    tables = warehouse_tables(spark, root)
-    small = {
-        name: small_input(spark, root, WAREHOUSE[name].source)
-        for name in ("dim_country", "dim_city", "dim_state", "dim_visa")
-    }
+    tables = warehouse_tables(read_inputs(spark, root))
     frames = []
     for spec in WAREHOUSE_TABLES:
         if not spec.links:
             continue
         links = [
-            (child_col, tables[parent], parent, parent_col, compare, small[parent])
+            (child_col, tables[parent], parent, parent_col, compare)
             for child_col, parent, parent_col, compare in spec.links
         ]
         frames.append(Q.foreign_key_checks(tables[spec.name], spec.name, links))

@@ -7,6 +7,7 @@ every check.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,10 @@ def write_warehouse_table(
 
 
 def _build_one(spark: SparkSession, root: str, name: str, out_root: str | None) -> DataFrame:
-    required = {WAREHOUSE[name].source: REQUIRED_INPUT_COLUMNS[WAREHOUSE[name].source]}
-    require_columns(read_inputs(spark, root, required), required)
-    table = warehouse_table(spark, root, name)
+    sources = [WAREHOUSE[name].source, *(["temperatures"] if name == "dim_city_demographics" else [])]
+    inputs = read_inputs(spark, root, sources)
+    require_columns(inputs, {source: REQUIRED_INPUT_COLUMNS[source] for source in sources})
+    table = warehouse_table(inputs, name)
     return write_warehouse_table(spark, table, name, _out(spark, out_root, name))
 
 
@@ -85,12 +87,11 @@ REPORT_SCHEMA = T.StructType([
 
 
 def write_warehouse(
-    spark: SparkSession, root: str, out_root: str
+    spark: SparkSession, inputs: Mapping[str, DataFrame], out_root: str
 ) -> dict[str, tuple[DataFrame, T.StructType]]:
     """Build and write the six tables; return each as read back, with its built schema."""
-    inputs = read_inputs(spark, root, INPUT_TABLES)
     require_columns(inputs, REQUIRED_INPUT_COLUMNS)
-    tables = warehouse_tables(spark, root)
+    tables = warehouse_tables(inputs)
     # The six writes are independent Spark jobs; submitting them together
     # lets the small dimension writes run alongside the large fact write.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
@@ -102,16 +103,22 @@ def write_warehouse(
 
 
 def build_warehouse(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Build and write all six tables, check the written files and report.
+    """:func:`build_warehouse_from` the input tables stored as Parquet under ``root``."""
+    return build_warehouse_from(spark, read_inputs(spark, root, INPUT_TABLES), out_root)
 
-    Returns one row per table (``table_name, row_count, distinct_row_count,
+
+def build_warehouse_from(spark: SparkSession, inputs: Mapping[str, DataFrame], out_root: str | None = None) -> DataFrame:
+    """Build and write all six tables from the given input tables, check the written files and report.
+
+    The inputs may come from any reader, such as the CSV readers in
+    :mod:`portwatch.sources`.  Returns one row per table (``table_name, row_count, distinct_row_count,
     not_empty, rows_unique``), after raising ``ValueError`` naming the first
     table, in build order, that is empty or has repeated rows.  Every write
     replaces earlier output, so a rerun or a restart after a stop leaves the
     same six tables.
     """
     out_root = _out(spark, out_root, "warehouse")
-    written = write_warehouse(spark, root, out_root)
+    written = write_warehouse(spark, inputs, out_root)
     report = quality_report([(name, df) for name, (df, _) in written.items()]).collect()
     raise_on_failure(report, [spec.name for spec in WAREHOUSE_TABLES])
     return spark.createDataFrame(report, REPORT_SCHEMA)
@@ -123,7 +130,7 @@ def warehouse_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     Reports row and distinct-row counts per table, then raises naming the
     first table that is empty or has repeated rows.
     """
-    report = quality_report(list(warehouse_tables(spark, root).items())).collect()
+    report = quality_report(list(warehouse_tables(read_inputs(spark, root, INPUT_TABLES)).items())).collect()
     raise_on_failure(report, [spec.name for spec in WAREHOUSE_TABLES])
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -144,7 +151,7 @@ def register_warehouse_views(
     row count.  Partition columns read back as text.
     """
     out_root = _out(spark, out_root, "warehouse")
-    written = write_warehouse(spark, root, out_root)
+    written = write_warehouse(spark, read_inputs(spark, root, INPUT_TABLES), out_root)
     views = register_views(spark, out_root, WAREHOUSE_TABLES, {n: s for n, (_, s) in written.items()})
     counts = [
         spark.table(name).groupBy().count().withColumnRenamed("count", "row_count")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_table(
@@ -39,3 +41,15 @@ def laid_out(df: DataFrame, partition_by: list[str]) -> DataFrame:
     too large for one task.
     """
     return df.hint("rebalance", *partition_by) if partition_by else df
+
+
+def write_checked(marked: DataFrame, path: str) -> None:
+    """Write validated rows in one pass, partitioned by ``valid`` (whether ``reason`` is NULL)."""
+    write_table(marked.withColumn("valid", F.col("reason").isNull()), path, partition_by="valid")
+
+
+def read_checked(spark: SparkSession, path: str, schema: T.StructType, valid: bool) -> DataFrame:
+    """The clean rows as they came, or the others with their ``reason``."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("valid", T.BooleanType())])).parquet(path)
+    rows = rows.where(F.col("valid") == valid).drop("valid")
+    return rows.drop("reason") if valid else rows

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from portwatch.functions import sas_day
 from portwatch.operators.tables import fact_projection
 from portwatch.sources.inputs import read_input, table_path
+from portwatch.sources.sinks import write_table
 from portwatch.sources.storage import new_work_dir
 
 
@@ -48,23 +51,27 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def arrival_rows_by_month(stream: DataFrame) -> DataFrame:
-    """Running count of arrival rows per file month, repeats included."""
-    return stream.groupBy("i94yr", "i94mon").agg(F.count(F.lit(1)).alias("rows"))
+def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What earlier micro-batches wrote to ``path``; nothing before the first."""
+    try:
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col("batch") < batch_id).select(*schema.names)
 
 
-def distinct_records_by_month(stream: DataFrame) -> DataFrame:
-    """Running count of distinct non-NULL record ids per file month.
+def _write_new(df: DataFrame, batch_id: int, path: str, months: tuple[str, str]) -> None:
+    """Write the batch's rows that no earlier batch wrote, once each, partitioned by file month and batch.
 
-    Record ids already seen in a month are kept in the state store and
-    dropped before counting.
+    Only the months in the batch are compared.  A batch that is run again
+    after a restart replaces its own partitions.
     """
-    return (
-        stream.where(F.col("cicid").isNotNull())
-        .dropDuplicates(["i94yr", "i94mon", "cicid"])
-        .groupBy("i94yr", "i94mon")
-        .agg(F.count(F.lit(1)).alias("distinct_records"))
-    )
+    spark = df.sparkSession
+    touched = df.select(*months).distinct()
+    earlier = _earlier(spark, path, df.schema, batch_id)
+    same_month = [earlier[m].eqNullSafe(touched[m]) for m in months]
+    new = df.subtract(earlier.join(F.broadcast(touched), same_month, "left_semi"))
+    write_table(new.withColumn("batch", F.lit(batch_id)), path, partition_by=[*months, "batch"], overwrite="dynamic")
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -72,40 +79,38 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+MONTHS = ("i94yr", "i94mon")
+
+
 def start_arrivals_by_month(
     spark: SparkSession, root: str, out: str, trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the two running-count queries behind :func:`streaming_arrivals_by_month`.
+) -> StreamingQuery:
+    """Start the running counts behind :func:`streaming_arrivals_by_month`.
 
-    After every micro-batch each query replaces its snapshot table under
-    ``out``; :func:`read_arrivals_by_month` joins the latest snapshots.  Pass
-    ``trigger={"processingTime": "1 minute"}`` to keep them running.
+    Each micro-batch writes its row counts and the record ids that are new to
+    their month; nothing is kept in streaming state.
+    :func:`read_arrivals_by_month` adds them up.  Pass
+    ``trigger={"processingTime": "1 minute"}`` to keep the query running.
     """
+    def write(df: DataFrame, batch_id: int) -> None:
+        _write_new(df.select(*MONTHS, "cicid").dropna(subset=["cicid"]), batch_id, f"{out}/records.parquet", MONTHS)
+        rows = df.groupBy(*MONTHS).agg(F.count(F.lit(1)).alias("rows")).withColumn("batch", F.lit(batch_id))
+        write_table(rows, f"{out}/rows.parquet", partition_by="batch", overwrite="dynamic")
+
     stream = arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    queries = []
-    for name, agg in (("rows", arrival_rows_by_month), ("distinct", distinct_records_by_month)):
-        writer = (
-            agg(stream).writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{out}/checkpoint_{name}")
-            .foreachBatch(_snapshot_writer(f"{out}/{name}.parquet"))
-        )
-        queries.append(_with_trigger(writer, trigger).start())
-    return queries
+    writer = stream.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write)
+    return _with_trigger(writer, trigger).start()
 
 
 def read_arrivals_by_month(spark: SparkSession, out: str) -> DataFrame:
     """The latest running counts per file month: rows and distinct record ids."""
-    rows = spark.read.parquet(f"{out}/rows.parquet")
-    distinct = spark.read.parquet(f"{out}/distinct.parquet").select(
-        F.col("i94yr").alias("y"), F.col("i94mon").alias("m"), "distinct_records"
-    )
-    joined = rows.join(
-        distinct, rows["i94yr"].eqNullSafe(distinct["y"]) & rows["i94mon"].eqNullSafe(distinct["m"]), "left"
-    )
-    return joined.select(
-        "i94yr", "i94mon", "rows", F.coalesce(F.col("distinct_records"), F.lit(0)).alias("distinct_records")
-    )
+    months = "i94yr double, i94mon double"
+    rows = spark.read.schema(f"{months}, rows long").parquet(f"{out}/rows.parquet")
+    records = spark.read.schema(f"{months}, cicid double").parquet(f"{out}/records.parquet")
+    counted = rows.select(*MONTHS, "rows", F.lit(0).alias("records")).union(
+        records.groupBy(*MONTHS).agg(F.lit(0).alias("rows"), F.count("cicid").alias("records")))
+    return counted.groupBy(*MONTHS).agg(F.sum("rows").alias("rows"), F.sum("records").alias("distinct_records"))
 
 
 def streaming_arrivals_by_month(
@@ -116,8 +121,7 @@ def streaming_arrivals_by_month(
     Processes every file present, then returns the final counts.
     """
     out = out_root or new_work_dir(spark, "stream_by_month")
-    for q in start_arrivals_by_month(spark, root, out, max_files_per_trigger=max_files_per_trigger):
-        run_until_caught_up(q)
+    run_until_caught_up(start_arrivals_by_month(spark, root, out, max_files_per_trigger=max_files_per_trigger))
     return read_arrivals_by_month(spark, out)
 
 
@@ -150,23 +154,20 @@ def streaming_fact_load(
 ) -> DataFrame:
     """Append fact rows to a table as arrival files land, each distinct row once.
 
-    Rows equal to rows already written are dropped by streaming
-    deduplication, whose keys live in the checkpointed state store; the
-    Parquet file sink commits each micro-batch once, so a restart neither
-    loses nor repeats rows.  Returns the written table.
+    Each micro-batch is compared with the rows already written for its file
+    months and adds the others, so no streaming state grows with the table,
+    and a restart neither loses nor repeats rows.  Returns the written table.
     """
     out = out_root or new_work_dir(spark, "stream_fact")
-    facts = fact_projection(
-        arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger)
-    ).dropDuplicates()
+    path = f"{out}/fact_immigration_i94.parquet"
+    facts = fact_projection(arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger))
     q = (
-        facts.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/fact_immigration_i94.parquet")
+        facts.writeStream.option("checkpointLocation", f"{out}/checkpoint")
+        .foreachBatch(lambda df, batch_id: _write_new(df, batch_id, path, ("i94_year", "i94_month")))
         .trigger(availableNow=True).start()
     )
     run_until_caught_up(q)
-    return spark.read.schema(facts.schema).parquet(f"{out}/fact_immigration_i94.parquet")
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
 
 def watermarked_port_counts(stream: DataFrame, window: str = "7 days", lateness: str = "14 days") -> DataFrame:
@@ -175,11 +176,14 @@ def watermarked_port_counts(stream: DataFrame, window: str = "7 days", lateness:
     A window is closed, and emitted once, when the watermark (latest arrival
     day seen minus ``lateness``) passes its end, and its state is freed.
     Rows for a window closed in an earlier micro-batch are dropped; a row
-    within the lateness bound always counts.
+    within the lateness bound always counts.  Rows that claim to arrive after
+    the month of their own file are left out first: one such date would move
+    the watermark past all real data.
     """
-    ts = sas_day("arrdate").cast("timestamp")
+    day = sas_day("arrdate")
+    month_end = F.last_day(F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1)))
     return (
-        stream.select("i94port", ts.alias("arrival_ts")).where(F.col("arrival_ts").isNotNull())
+        stream.where(day <= month_end).select("i94port", day.cast("timestamp").alias("arrival_ts"))
         .withWatermark("arrival_ts", lateness)
         .groupBy(F.window("arrival_ts", window).alias("w"), "i94port")
         .agg(F.count(F.lit(1)).alias("arrivals"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from portwatch.plans.common import fact_rows
@@ -41,23 +42,58 @@ def test_fact_load_over_many_batches_writes_each_row_once(spark, odd):
     assert written.exceptAll(built).count() == 0 and built.exceptAll(written).count() == 0
 
 
-def test_watermark_drops_rows_later_than_the_bound(spark):
-    # Made-up arrivals in four files, one per micro-batch: a first week, a much later
-    # week that moves the watermark on and closes the first week, more rows of that
-    # later week, then a row for the first week that comes too late to count.
+def add_file(spark, root: str, rows, schema: str) -> None:
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/arrivals.parquet")
+    time.sleep(1.1)  # files are taken in order of their modification time
+
+
+def test_watermark_drops_late_rows_but_not_those_after_a_corrupt_date(spark):
+    # Made-up arrivals, one file per micro-batch: a first week, a date centuries ahead in the
+    # same month's file, more of the first week, a much later week that moves the watermark on
+    # and closes the first, more rows of that later week, then a row that comes too late.
     root = tempfile.mkdtemp(prefix="stream-late-")
-    schema = "i94port string, arrdate double"
+    schema = "i94port string, arrdate double, i94yr double, i94mon double"
     batches = (
-        [("AAA", 20545.0)] * 3,
-        [("AAA", 20600.0)] * 2 + [("BBB", 20601.0)],
-        [("BBB", 20602.0)],
-        [("AAA", 20546.0)],
+        [("AAA", 20545.0, 2016.0, 4.0)] * 3,
+        [("AAA", 200000.0, 2016.0, 4.0)],
+        [("AAA", 20545.0, 2016.0, 4.0)],
+        [("AAA", 20600.0, 2016.0, 5.0)] * 2 + [("BBB", 20601.0, 2016.0, 5.0)],
+        [("BBB", 20602.0, 2016.0, 5.0)],
+        [("AAA", 20546.0, 2016.0, 5.0)],
     )
     for rows in batches:
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/arrivals.parquet")
-        time.sleep(1.1)  # files are taken in order of their modification time
+        add_file(spark, root, rows, schema)
     out = streams.streaming_watermarked_port_counts(
         spark, root, tempfile.mkdtemp(), max_files_per_trigger=1, window="7 days", lateness="14 days"
     )
     first_week = [r["arrivals"] for r in out.collect() if r["i94port"] == "AAA" and r["window_start"].month == 3]
-    assert first_week == [3]
+    assert first_week == [4]
+
+
+def test_streams_stopped_part_way_take_up_new_files_once(spark, odd, monkeypatch):
+    arrivals = spark.read.parquet(f"{odd}/arrivals.parquet")
+    parts = arrivals.randomSplit([1.0, 1.0, 1.0], seed=5)
+    root, fact_out, month_out = (tempfile.mkdtemp() for _ in range(3))
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/arrivals.parquet")
+    real, calls = streams.write_table, []
+
+    def failing(*args, **kwargs):
+        real(*args, **kwargs)
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+
+    for job, out in ((streams.streaming_fact_load, fact_out), (streams.streaming_arrivals_by_month, month_out)):
+        calls.clear()
+        monkeypatch.setattr(streams, "write_table", failing)
+        with pytest.raises(Exception, match="stopped for the test"):
+            job(spark, root, out, max_files_per_trigger=1)
+        monkeypatch.undo()
+    parts[2].coalesce(1).write.mode("append").parquet(f"{root}/arrivals.parquet")
+    written = streams.streaming_fact_load(spark, root, fact_out, max_files_per_trigger=1)
+    built = fact_rows(spark, odd)
+    assert written.exceptAll(built).count() == 0 and built.exceptAll(written).count() == 0
+    got = streams.streaming_arrivals_by_month(spark, root, month_out, max_files_per_trigger=1)
+    expected = arrivals.groupBy("i94yr", "i94mon").agg(F.count("*").alias("rows"), F.count_distinct("cicid").alias("n"))
+    assert sorted(got.collect()) == sorted(expected.collect())

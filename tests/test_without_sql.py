@@ -48,6 +48,15 @@ def test_linked_records_match_union_find(spark):
     assert len(got) == len(set(rows))
 
 
+def test_long_chains_and_shared_values_link_in_few_rounds(spark):
+    # Made-up links: a chain of 1,000 records, and one admission number shared by 2,000 others.
+    chain = [(float(i + k), float(i)) for i in range(1000) for k in (0, 1)]
+    hub = [(float(i), -1.0) for i in range(5000, 7000)]
+    df = spark.createDataFrame(chain + hub, "cic_id double, adm_num double")
+    got = {(r["group_id"], r["group_rows"]) for r in linked_records(df).collect()}
+    assert got == {(0.0, 2000), (5000.0, 2000)}
+
+
 def test_linked_records_on_odd_tables(spark, odd):
     fact = fact_rows(spark, odd)
     rows = [(r[0], r[1]) for r in fact.select("cic_id", "adm_num").collect()]
@@ -122,11 +131,11 @@ def test_least_squares_matches_numpy(spark):
 
 def test_regression_job_runs_on_tables(spark, odd):
     r = cities.arrival_temperature_regression(spark, odd).first()
-    assert r["cities"] >= 0
+    assert r["cities"] > 3 and 0 <= r["r_squared"] <= 1
 
 
 def test_forecast_matches_numpy_trend(spark):
-    # Made-up monthly history of two ports; port B skips a month, which counts as zero.
+    # Made-up monthly history of two ports; port B skips months, which count as zero.
     rows = [("A", 2016.0, float(m)) for m in range(1, 7) for _ in range(m * 2)]
     rows += [("B", 2016.0, 1.0)] * 3 + [("B", 2016.0, 3.0)] * 5
     fact = spark.createDataFrame(rows, "i94_city_cd string, i94_year double, i94_month double")
@@ -134,15 +143,26 @@ def test_forecast_matches_numpy_trend(spark):
     slope, icpt = np.polyfit(np.arange(6), [2, 4, 6, 8, 10, 12], 1)
     assert got["A"]["forecast_arrivals"] == pytest.approx(icpt + slope * 6)
     assert (got["A"]["forecast_year"], got["A"]["forecast_month"]) == (2016, 7)
-    slope, icpt = np.polyfit(np.arange(3), [3, 0, 5], 1)
-    assert got["B"]["forecast_arrivals"] == pytest.approx(max(icpt + slope * 3, 0))
-    assert got["B"]["history_months"] == 3
+    slope, icpt = np.polyfit(np.arange(6), [3, 0, 5, 0, 0, 0], 1)
+    assert got["B"]["forecast_arrivals"] == pytest.approx(max(icpt + slope * 6, 0))
+    assert (got["B"]["forecast_month"], got["B"]["history_months"]) == (7, 6)
+
+
+def test_forecast_of_a_held_out_month_is_near_the_last_month_guess(spark, sf_small):
+    fact = fact_rows(spark, sf_small)
+    last = fact.agg(F.max("i94_month")).first()[0]
+    forecast = models.monthly_arrivals_forecast(fact.where(F.col("i94_month") < last)).collect()
+    assert {r["forecast_month"] for r in forecast} == {int(last)}
+    actual = {r[0]: r[1] for r in fact.where(F.col("i94_month") == last).groupBy("i94_city_cd").count().collect()}
+    error = sum(abs(r["forecast_arrivals"] - actual.get(r["i94_city_cd"], 0)) for r in forecast)
+    guess = sum(abs(r["last_arrivals"] - actual.get(r["i94_city_cd"], 0)) for r in forecast)
+    assert error <= 1.25 * guess
 
 
 def test_classifier_beats_guessing_on_held_out_rows(spark, odd):
     m = {r["metric"]: r["value"] for r in model_jobs.visa_category_classifier(spark, odd).collect()}
     assert m["test_rows"] > 0 and m["train_rows"] > m["test_rows"]
-    assert m["accuracy"] >= m["majority_accuracy"]
+    assert m["accuracy"] > m["majority_accuracy"]
 
 
 def test_clusters_cover_cities_once(spark, odd):
@@ -150,7 +170,7 @@ def test_clusters_cover_cities_once(spark, odd):
     rows = out.collect()
     keys = [(r["city"], r["state_cd"], r["total_pop"]) for r in rows]
     assert len(keys) == len(set(keys))
-    assert {r["cluster"] for r in rows} <= {0, 1, 2}
+    assert {r["cluster"] for r in rows} == {0, 1, 2}
     again = {(r["city"], r["state_cd"], r["total_pop"]): r["cluster"]
              for r in model_jobs.city_profile_clusters(spark, odd, k=3).collect()}
     assert again == {k: r["cluster"] for k, r in zip(keys, rows)}

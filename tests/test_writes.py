@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from portwatch.plans import climate, records, warehouse
 from portwatch.plans.common import fact_rows
 from portwatch.sources.catalog import register_views
-from portwatch.specs import WAREHOUSE_TABLES
+from portwatch.sources.inputs import read_csv_text, read_demographics_csv, read_input
+from portwatch.sources.sinks import read_checked
+from portwatch.specs import DEMOGRAPHICS_CSV_HEADERS, INPUT_TABLES, WAREHOUSE_TABLES
 from portwatch.streaming import arrivals as streams
 
 
@@ -73,15 +75,88 @@ def test_upsert_resumes_and_repeats_change_nothing(spark, odd):
     assert final.exceptAll(fresh_run).count() == 0
 
 
+def delivered(spark, *rows):
+    """Made-up arrival rows: record id, file month, day the row was added, port."""
+    sample = "cast(null as double)"
+    text = "cast(null as string)"
+    base = spark.createDataFrame(rows, "cicid double, i94mon double, dtadfile string, i94port string")
+    numbers = ("i94cit", "i94res", "arrdate", "depdate", "i94bir", "i94visa", "admnum")
+    texts = ("i94addr", "visapost", "dtaddto", "gender", "insnum", "airline", "fltno")
+    return base.selectExpr("*", "2016.0D as i94yr", *(f"{sample} as {c}" for c in numbers), *(f"{text} as {c}" for c in texts))
+
+
+def ports(target):
+    return {r["cic_id"]: r["i94_city_cd"] for r in target.collect()}
+
+
+def test_upsert_keeps_later_rows_of_a_merged_month_and_month_order(spark):
+    store = fresh()
+    may = delivered(spark, (1.0, 5.0, "20160502", "MAY"), (2.0, 5.0, "20160502", "MAY"))
+    assert ports(records.merge_monthly_batches(spark, may, store)) == {1.0: "MAY", 2.0: "MAY"}
+    more_of_may = delivered(spark, (2.0, 5.0, "20160509", "NEW"), (3.0, 5.0, "20160509", "NEW"))
+    assert ports(records.merge_monthly_batches(spark, more_of_may, store)) == {1.0: "MAY", 2.0: "NEW", 3.0: "NEW"}
+    april = delivered(spark, (1.0, 4.0, "20160630", "APR"), (4.0, 4.0, "20160401", "APR"))
+    expected = {1.0: "MAY", 2.0: "NEW", 3.0: "NEW", 4.0: "APR"}
+    assert ports(records.merge_monthly_batches(spark, april, store)) == expected
+    assert ports(records.merge_monthly_batches(spark, may, store)) == expected
+
+
+def test_stopped_merge_resumes_and_compaction_replaces_deltas(spark, monkeypatch):
+    store = fresh()
+    rows = delivered(spark, (1.0, 5.0, "20160502", "MAY"), (1.0, 6.0, "20160602", "JUN"), (2.0, 5.0, "20160502", "MAY"))
+    monkeypatch.setattr(records, "LOG_SCHEMA", "broken")
+    with pytest.raises(Exception):
+        records.merge_monthly_batches(spark, rows, store)
+    monkeypatch.undo()
+    assert ports(records.merge_monthly_batches(spark, rows, store)) == {1.0: "JUN", 2.0: "MAY"}
+    schema = records.fact_projection(rows).schema
+    folded = records.compact_target(spark, store, schema)
+    assert ports(folded) == {1.0: "JUN", 2.0: "MAY"}
+    plan = folded._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(generation" in plan and "= 1)" in plan
+    late = delivered(spark, (1.0, 5.0, "20161230", "OLD"), (3.0, 5.0, "20160502", "MAY"))
+    assert ports(records.merge_monthly_batches(spark, late, store)) == {1.0: "JUN", 2.0: "MAY", 3.0: "MAY"}
+    assert ports(records.merge_monthly_batches(spark, rows, store)) == {1.0: "JUN", 2.0: "MAY", 3.0: "MAY"}
+
+
+def test_reloading_a_month_without_rows_empties_it(spark):
+    target = f"{fresh()}/monthly.parquet"
+    rows = delivered(spark, (1.0, 5.0, "20160502", "MAY"), (2.0, 6.0, "20160602", "JUN"))
+    schema = records.build_fact(rows).schema
+    records.load_arrival_months(spark, rows, target)
+    records.load_arrival_month(spark, rows.where("i94mon = 6"), target, 2016, 5)
+    assert ports(records.read_monthly_fact(spark, target, schema)) == {2.0: "JUN"}
+    records.load_arrival_month(spark, rows, target, 2016, 5)
+    assert ports(records.read_monthly_fact(spark, target, schema)) == {1.0: "MAY", 2.0: "JUN"}
+
+
+def test_warehouse_from_csv_equals_warehouse_from_parquet(spark, sf_small):
+    folder = fresh()
+    inputs = {"arrivals": read_input(spark, sf_small, "arrivals")}
+    headers = {name: header for header, name in DEMOGRAPHICS_CSV_HEADERS.items()}
+    for name in set(INPUT_TABLES) - {"arrivals"}:
+        table = read_input(spark, sf_small, name)
+        raw = name == "demographics"
+        renamed = table.withColumnsRenamed(headers) if raw else table
+        renamed.write.options(header=True, sep=";" if raw else ",", quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(f"{folder}/{name}.csv")
+        inputs[name] = (read_demographics_csv if raw else read_csv_text)(spark, f"{folder}/{name}.csv")
+    from_csv = warehouse.build_warehouse_from(spark, inputs, f"{folder}/out")
+    assert sorted(from_csv.collect()) == sorted(warehouse.build_warehouse(spark, sf_small, fresh()).collect())
+
+
 def test_quarantines_split_the_input(spark, odd):
     out = fresh()
     bad = records.quarantine_invalid_arrivals(spark, odd, out)
-    clean = spark.read.parquet(f"{out}/arrivals_clean.parquet")
-    total = spark.read.parquet(f"{odd}/arrivals.parquet").count()
-    assert bad.count() + clean.count() == total
+    arrivals = spark.read.parquet(f"{odd}/arrivals.parquet")
+    marked = arrivals.withColumn("reason", F.lit(None).cast("string"))
+    clean = read_checked(spark, f"{out}/arrivals_checked.parquet", marked.schema, valid=True)
+    assert clean.columns == arrivals.columns and clean.exceptAll(arrivals).count() == 0
+    assert bad.count() + clean.count() == arrivals.count()
     out = fresh()
     bad_t = climate.quarantine_bad_temperature_readings(spark, odd, out)
-    clean_t = spark.read.parquet(f"{out}/temperatures_clean.parquet")
+    marked = spark.read.parquet(f"{odd}/temperatures.parquet").withColumn("reason", F.lit(None).cast("string"))
+    clean_t = read_checked(spark, f"{out}/temperatures_checked.parquet", marked.schema, valid=True)
     assert bad_t.count() + clean_t.count() == spark.read.parquet(f"{odd}/temperatures.parquet").count()
 
 
