@@ -194,6 +194,49 @@ def overstay_candidates(fact: DataFrame, as_of: str | date = "2017-01-01") -> Da
     )
 
 
+def overstay_rate_by_citizenship(fact: DataFrame, country_codes: DataFrame, as_of: str | date = "2017-01-01") -> DataFrame:
+    """Per citizenship, the arrivals with an admitted-until date and the share of them that overstayed it.
+
+    Overstays are those of :func:`overstay_candidates`; arrivals without such
+    a date cannot overstay it and don't count in the rate.
+    """
+    until, dep = mmddyyyy_date("us_adm_date"), F.to_date("dep_date")
+    over = F.coalesce(dep > until, until < F.lit(str(as_of)).cast("date"))
+    counts = fact.groupBy("i94_cit").agg(
+        arrivals_count(), F.count(until).alias("dated_arrivals"), F.count_if(over).alias("overstays"))
+    names = _first_label(country_codes, F.col("country_cd").try_cast("double"), "country_name", "country_name")
+    return counts.join(names, counts["i94_cit"].try_cast("double") == names["__code"], "left").select(
+        "i94_cit", "country_name", "arrivals", "dated_arrivals", "overstays",
+        F.try_divide("overstays", "dated_arrivals").cast("double").alias("overstay_rate"),
+    )
+
+
+def visitors_present_by_day(records: DataFrame, as_of: str | date = "2017-01-01") -> DataFrame:
+    """Visitors present per day and state of address, from one row per record.
+
+    A visitor counts from the arrival day to the departure day, both
+    included, or on until the day before ``as_of`` without a departure.
+    Arrivals and departures are summed per day first; the running totals and
+    the days between two changes are made from those few rows.
+    """
+    arrived, left, end = F.to_date("arr_date"), F.to_date("dep_date"), F.lit(str(as_of)).cast("date")
+    stays = records.where(arrived.isNotNull() & F.coalesce(left >= arrived, F.lit(True)))
+    open_stay = left.isNull().cast("int")
+    changes = F.array(
+        F.struct(arrived.alias("day"), F.lit(1).alias("present"), open_stay.alias("no_departure")),
+        F.struct(F.date_add(left, 1).alias("day"), F.lit(-1).alias("present"), F.lit(0).alias("no_departure")),
+    )
+    daily = stays.select("i94_state_cd", F.inline(changes)).where(F.col("day") < end).groupBy("i94_state_cd", "day").agg(
+        F.sum("present").alias("present"), F.sum("no_departure").alias("no_departure"))
+    in_order = Window.partitionBy("i94_state_cd").orderBy("day")
+    totals = daily.select(
+        "i94_state_cd", "day", F.coalesce(F.lead("day").over(in_order), end).alias("next"),
+        F.sum("present").over(in_order).alias("present"), F.sum("no_departure").over(in_order).alias("no_departure"),
+    )
+    days = F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day")
+    return totals.where("present > 0").select(days, "i94_state_cd", "present", "no_departure")
+
+
 def airline_monthly_ranking(fact: DataFrame) -> DataFrame:
     """Carriers ranked by fact rows within each month; ties share a rank."""
     counts = fact.where(F.col("airline").isNotNull()).groupBy("i94_month", "airline").agg(arrivals_count())

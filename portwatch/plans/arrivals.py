@@ -85,6 +85,13 @@ def overstay_candidates(spark: SparkSession, root: str, as_of: str = "2017-01-01
     return A.overstay_candidates(fact_rows(spark, root, fact), as_of)
 
 
+def overstay_rate_by_citizenship(
+    spark: SparkSession, root: str, as_of: str = "2017-01-01", *, fact: DataFrame | None = None
+) -> DataFrame:
+    """Share of the arrivals of each citizenship that overstayed their admitted-until date."""
+    return A.overstay_rate_by_citizenship(fact_rows(spark, root, fact), read_input(spark, root, "country_codes"), as_of)
+
+
 def airline_monthly_ranking(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Carriers ranked by arrivals within each month."""
     return A.airline_monthly_ranking(fact_rows(spark, root, fact))

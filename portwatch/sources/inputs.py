@@ -34,8 +34,8 @@ def read_inputs(
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a CSV export with a header row, every column as text.
 
-    Quotes are honoured, a byte-order mark is dropped, padding is kept and
-    empty fields are NULL.  No schema is inferred, which would need an extra
+    Quotes (doubled inside a field) and line breaks within them are honoured,
+    a byte-order mark is dropped, padding is kept and empty fields are NULL.  No schema is inferred, which would need an extra
     pass over the data.
     """
     return (
@@ -43,6 +43,8 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
         .option("sep", sep)
         .option("inferSchema", False)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

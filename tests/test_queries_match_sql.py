@@ -51,6 +51,7 @@ CASES = {
     "stay_distribution": (arrivals.stay_length_distribution, "stay_length_distribution"),
     "stay_by_citizenship": (arrivals.stay_length_by_citizenship, "stay_length_by_citizenship"),
     "overstays": (arrivals.overstay_candidates, "overstay_candidates"),
+    "overstay_rate": (arrivals.overstay_rate_by_citizenship, "overstay_rate_by_citizenship"),
     "airline_ranking": (arrivals.airline_monthly_ranking, "airline_monthly_ranking"),
     "top_ports": (arrivals.top_ports_per_month, "top_ports_per_month"),
     "top_origins": (arrivals.top_origin_countries_per_port, "top_origin_countries_per_port"),

@@ -119,6 +119,31 @@ def test_stopped_merge_resumes_and_compaction_replaces_deltas(spark, monkeypatch
     assert ports(records.merge_monthly_batches(spark, rows, store)) == {1.0: "JUN", 2.0: "MAY", 3.0: "MAY"}
 
 
+def test_change_feed_and_daily_presence_of_made_up_records(spark):
+    rows = delivered(spark, (1.0, 5.0, "20160502", "OLD"), (2.0, 5.0, "20160502", "OLD"), (1.0, 5.0, "20161205", "NEW"),
+                     (3.0, 12.0, "20161205", "NEW"))
+    root = fresh()
+    rows.withColumns({"arrdate": F.lit(20789.0), "depdate": F.when(F.col("cicid") == 2, 20790.0)}).write.parquet(f"{root}/arrivals.parquet")
+    feed = {(r["change"], r["cic_id"], r["i94_city_cd"]) for r in records.warehouse_change_feed(spark, root).collect()}
+    assert feed == {("update", 1.0, "NEW"), ("insert", 3.0, "NEW")}
+    present = records.visitors_present_by_day(spark, root, as_of="2016-12-05").orderBy("day").collect()
+    assert [(str(r["day"]), r["present"], r["no_departure"]) for r in present] == [
+        ("2016-12-01", 3, 2), ("2016-12-02", 3, 2), ("2016-12-03", 2, 2), ("2016-12-04", 2, 2)]
+
+
+def test_monthly_update_adds_up_and_repeats_change_nothing(spark, odd):
+    out = fresh()
+    report = records.run_monthly_update(spark, odd, out).orderBy("i94_month").collect()
+    target = before = 0
+    for r in report:
+        assert r["target_rows"] == before + r["inserted"]
+        before = target = r["target_rows"]
+    assert sum(r["input_rows"] for r in report) == spark.read.parquet(f"{odd}/arrivals.parquet").count()
+    assert records.run_monthly_update(spark, odd, out).orderBy("i94_month").collect() == report
+    schema = records.latest_fact_records(spark.read.parquet(f"{odd}/arrivals.parquet")).schema
+    assert records.read_target(spark, f"{out}/merged_fact", schema).count() == target
+
+
 def test_reloading_a_month_without_rows_empties_it(spark):
     target = f"{fresh()}/monthly.parquet"
     rows = delivered(spark, (1.0, 5.0, "20160502", "MAY"), (2.0, 6.0, "20160602", "JUN"))
