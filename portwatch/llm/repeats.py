@@ -17,16 +17,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from portwatch.llm.texts import byte_sums, chunks, joined, mix
 from portwatch.sources.storage import new_work_dir
 
 # Text whose anchors are compared in one task, and surroundings indexed together.
-_ANCHORED_BYTES, _INDEXED_BYTES = 16 << 20, 3 << 19
+_ANCHORED_BYTES, _INDEXED_BYTES = 16 << 20, 1 << 20
+
+# Text whose anchors are found at a time; each byte takes some hundred bytes of memory meanwhile.
+_CHUNK_BYTES = 1 << 19
 
 # Anchors that a task gathers before it hands them on.
-_HELD = 500_000
+_HELD = 200_000
 
 _SEPARATOR = b"\xff"  # in no UTF-8 text
 _PACKED = 21  # bits of a place or rank when three values share one 64-bit number
@@ -93,7 +95,7 @@ def _gather(length: int, parts: int):
     def run(batches):
         held, size = [], 0
         for batch in batches:
-            for piece in chunks(batch, "text"):
+            for piece in chunks(batch, "text", _CHUNK_BYTES):
                 text, anchor, around, first, last = _find_anchors(piece.column("text"), length)
                 ids = piece.column("id").to_numpy()
                 held.append(dict(zip(_COLUMNS, (anchor, around, ids[text], first.astype(np.int32), last.astype(np.int32), np.zeros(len(text), bool)))))

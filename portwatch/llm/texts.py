@@ -62,7 +62,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the rolling hash's odd base and of its inverse, for at least ``n`` positions."""
-    return _powers(1 << max(22, int(n).bit_length()))
+    return _powers(1 << max(20, int(n).bit_length()))
 
 
 def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
