@@ -38,8 +38,10 @@ NOTICES = [
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Template("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     Template("mit", "under the MIT License"),
-    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+             "documentation files"),
+    Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+             "the following conditions are met"),
     Template("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     Template("cc-by-nc", "licensed under CC BY-NC"),
@@ -78,7 +80,7 @@ def _runs(sizes: list[int], known: np.ndarray):
     return run
 
 
-def license_spans(docs: DataFrame, templates: list[Template], share: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+def license_spans(docs: DataFrame, templates: list[Template], share: float = 0.6, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_words`` and ``licenses`` (label, exact, word, score) of every text.
 
     Each entry of ``licenses`` is a place where at least ``share`` of a
@@ -100,7 +102,8 @@ def license_spans(docs: DataFrame, templates: list[Template], share: float = 0.8
     hit = T.ArrayType(T.StructType([T.StructField("run", T.LongType()), T.StructField("word", T.LongType())]))
     path = new_work_dir(spark, "license-runs")
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    per_text(docs, "text", lambda: _runs(sizes, known), [T.StructField("n_words", T.LongType()), T.StructField("hits", hit)], ["id"]).write.parquet(path)
+    fields = [T.StructField("n_words", T.LongType()), T.StructField("hits", hit)]
+    per_text(docs, "text", lambda: _runs(sizes, known), fields, ["id"]).write.parquet(path)
     read = spark.read.parquet(path)
 
     votes = read.select("id", F.inline("hits")).join(F.broadcast(places), "run").withColumn("diagonal", F.col("word") - F.col("place"))

@@ -98,7 +98,8 @@ def _gather(length: int, parts: int):
             for piece in chunks(batch, "text", _CHUNK_BYTES):
                 text, anchor, around, first, last = _find_anchors(piece.column("text"), length)
                 ids = piece.column("id").to_numpy()
-                held.append(dict(zip(_COLUMNS, (anchor, around, ids[text], first.astype(np.int32), last.astype(np.int32), np.zeros(len(text), bool)))))
+                columns = (anchor, around, ids[text], first, last, np.zeros(len(text), bool))
+                held.append({name: c.astype(kind) for (name, kind), c in zip(_COLUMNS.items(), columns)})
                 size += len(text)
                 if size > _HELD:
                     yield pack(held)
@@ -229,6 +230,9 @@ def _cut_out(batches):
         )
 
 
+_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+
+
 def _remove(batches):
     for batch in batches:
         spans, kept = [], []
@@ -244,7 +248,7 @@ def _remove(batches):
             spans.append([{"first": a, "last": b} for a, b in zip(begin, end)])
             kept.append(b"".join(text[a:b] for a, b in zip([0, *end], [*begin, len(text)])))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), pa.array(kept, pa.binary())],
+            [batch.column("id"), pa.array(spans, _SPANS), pa.array(kept, pa.binary())],
             names=["id", "removed", "kept"],
         )
 

@@ -21,6 +21,8 @@ from portwatch.sources.storage import new_work_dir
 
 TILE_BYTES = 2 << 20
 
+MOST_TASKS = 100_000
+
 # Rows of a tile compared at a time, and pairs finished at a time.
 _STRIP, _PAIRS = 256, 1 << 15
 
@@ -103,17 +105,20 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_i
     rows = rows.withColumns({"hash_a": F.xxhash64("vector"), "hash_b": F.xxhash64(F.lit(1), "vector"), "length": F.size("vector")})
     id_type = rows.schema["id"].dataType.simpleString()
     same = ["hash_a", "hash_b"]
-    rows.where("vector is not null").groupBy(*same).agg(F.min("id").alias("first"), F.count("id").alias("copies")).write.parquet(f"{folder}/different")
+    folded = rows.where("vector is not null").groupBy(*same).agg(F.min("id").alias("first"), F.count("id").alias("copies"))
+    folded.write.parquet(f"{folder}/different")
     different = spark.read.parquet(f"{folder}/different")
 
     laid_out = rows.join(different.select(F.col("first").alias("id"), "copies"), "id").select("id", "vector", "length", "copies")
     sizes = laid_out.groupBy("length").agg(F.ceil(F.count("id") * F.col("length") * 8 / TILE_BYTES).alias("tiles"))
+    # Two tiles are few bytes but much work, so their number sets the number of tasks, not their size.
+    meetings = sizes.agg(F.sum(F.col("tiles") * (F.col("tiles") + 1) / 2)).first()[0] or 1
     every = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)
     tiled = laid_out.join(sizes, "length").withColumn("own", F.pmod(F.xxhash64("id"), "tiles")).select(
         "id", "vector", "length", "copies", "own", F.explode(F.transform(every, lambda t: F.struct(
             F.least("own", t).alias("tile_a"), F.greatest("own", t).alias("tile_b")))).alias("met"),
     ).select("id", "vector", "length", "copies", "own", "met.*")
-    tiled.groupBy("length", "tile_a", "tile_b").applyInArrow(
+    tiled.repartition(min(int(meetings), MOST_TASKS), "length", "tile_a", "tile_b").groupBy("length", "tile_a", "tile_b").applyInArrow(
         _comparer(threshold), f"id {id_type}, links long, root {id_type}"
     ).write.parquet(f"{folder}/links")
     found = spark.read.parquet(f"{folder}/links")
