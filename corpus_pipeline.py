@@ -42,7 +42,8 @@ def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     tokens = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     checked = byte_pairs.decode(byte_pairs.encode(docs, tokens), tokens)
     exact = F.coalesce("text", F.lit("")).cast("binary") == F.col("decoded")
-    return checked.withColumn("tokens", F.when(exact, F.col("tokens")).otherwise(F.raise_error(F.lit("decoded text differs")).cast("binary"))).select(
+    failure = F.raise_error(F.lit("decoded text differs")).cast("binary")
+    return checked.withColumn("tokens", F.when(exact, F.col("tokens")).otherwise(failure)).select(
         *docs.columns, "tokens", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"))
 
 

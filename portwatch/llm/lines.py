@@ -23,7 +23,9 @@ def _agreeing(line: str, other: str) -> Column:
     return F.size(same) / F.size(tokens)
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 3, leading: int = 3, alike: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
+def recurring_lines(
+    docs: DataFrame, min_docs: int = 3, leading: int = 3, alike: float = 0.5, key: str = "doc_id", text: str = "text",
+) -> DataFrame:
     """``key`` and ``lines`` (numbers from 0) of the lines that repeat another document's template.
 
     A template recurs if it stands in at least ``min_docs`` documents.  The
@@ -42,10 +44,11 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, leading: int = 3, alike:
     shared = spark.read.parquet(path)
 
     founders = shared.where("id = founder.id and line = founder.line").select("leaf", F.col("masked").alias("template"))
-    placed = shared.join(founders, "leaf").select(
-        "id", "line", F.when(_agreeing("masked", "template") >= alike, F.xxhash64("template")).otherwise(F.xxhash64("masked")).alias("template"))
+    template = F.when(_agreeing("masked", "template") >= alike, F.xxhash64("template")).otherwise(F.xxhash64("masked"))
+    placed = shared.join(founders, "leaf").select("id", "line", template.alias("template"))
     per_document = placed.groupBy("template", "id").agg(F.collect_list("line").alias("lines"))
-    recurring = placed.select("template", "id").distinct().groupBy("template").agg(F.count("id").alias("documents"), F.min("id").alias("first"))
+    recurring = placed.select("template", "id").distinct().groupBy("template").agg(
+        F.count("id").alias("documents"), F.min("id").alias("first"))
     dropped = per_document.join(recurring.where(F.col("documents") >= min_docs), "template").where("id > first")
     return dropped.groupBy(F.col("id").alias(key)).agg(F.flatten(F.collect_list("lines")).alias("lines"))
 
