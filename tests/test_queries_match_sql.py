@@ -120,3 +120,26 @@ def test_columns_and_types_of_flagship(spark, sf_small):
         ("ins_num", "string"), ("male_pop", "string"), ("female_pop", "string"), ("total_pop", "string"),
         ("avg_temperature", "double"), ("median_age", "string"), ("avg_hh_size", "string"),
     ]
+
+
+def test_busiest_month_comes_first(spark, duck_for, odd):
+    rows = [tuple(r) for r in arrivals.arrivals_by_month(spark, odd).collect()]
+    assert rows == sorted(rows, key=lambda r: (-r[1], r[0] is not None, r[0]))
+
+
+# Columns and types that readers of these jobs rely on.
+COLUMNS = {
+    records.run_monthly_update: "i94_year double, i94_month double, input_rows bigint, quarantined_rows bigint, "
+                                "inserted bigint, replaced bigint, target_rows bigint",
+    records.visitors_present_by_day: "day date, i94_state_cd string, present bigint, no_departure bigint",
+    arrivals.overstay_rate_by_citizenship: "i94_cit double, country_name string, arrivals bigint, dated_arrivals bigint, "
+                                           "overstays bigint, overstay_rate double",
+    records.latest_record_per_cicid: "cicid double, dtadfile string, arrdate double, depdate double, i94addr string, i94port string",
+    reports.column_value_profile: "table_name string, column_name string, non_null bigint, distinct_values bigint",
+    streams.streaming_arrivals_by_month: "i94yr double, i94mon double, rows bigint, distinct_records bigint",
+}
+
+
+@pytest.mark.parametrize("job", COLUMNS, ids=lambda job: job.__name__)
+def test_columns_and_types(spark, sf_small, job):
+    assert ", ".join(f"{name} {kind}" for name, kind in job(spark, sf_small).dtypes) == COLUMNS[job]
