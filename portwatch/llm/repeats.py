@@ -13,6 +13,8 @@ position, and matches of the wanted length are marked.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,9 @@ _ANCHORED_BYTES, _INDEXED_BYTES = 16 << 20, 1 << 20
 # Text whose anchors are found at a time; each byte takes some hundred bytes of memory meanwhile.
 _CHUNK_BYTES = 1 << 19
 
+# Different surroundings that one anchor may have before they are gathered by longer pieces.
+_CROWD = 2000
+
 # Anchors that a task gathers before it hands them on.
 _HELD = 200_000
 
@@ -43,7 +48,7 @@ def _slide(values: np.ndarray, n: int, best) -> np.ndarray:
 
 
 def _find_anchors(texts: pa.Array, length: int):
-    """Text number, anchor hash, hash of the surroundings and their first and last byte for each anchor."""
+    """Text number, hash, hash of the surroundings, first byte and last byte of the surroundings for each anchor."""
     data, starts = joined(texts)
     gram, windows = length // 2, length - length // 2 + 1
     if len(data) <= 2 * length:
@@ -62,10 +67,11 @@ def _find_anchors(texts: pa.Array, length: int):
     first = np.maximum(starts[text], at - (length - gram))
     last = np.minimum(starts[text + 1] - 1, at + length)
     around = mix(of(first, last) + (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return text, hashes[at], around, first - starts[text], last - starts[text]
+    # The chosen hashes are the small ones; scrambled again they spread evenly over the tasks.
+    return text, mix(hashes[at]), around, at - starts[text], last - starts[text]
 
 
-_COLUMNS = {"anchor": np.uint64, "around": np.uint64, "id": np.int64, "first": np.int32, "last": np.int32, "again": np.bool_}
+_COLUMNS = {"anchor": np.uint64, "around": np.uint64, "id": np.int64, "at": np.int32, "last": np.int32, "again": np.bool_}
 
 
 def _fold(rows: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -86,9 +92,9 @@ def _gather(length: int, parts: int):
         # Of rows left out only the place goes on, as one that repeats.
         rows["around"][~new] = 0
         cuts = [0, *np.flatnonzero(np.diff(part)) + 1, len(part)]
-        packed = [[v[a:b].tobytes() for a, b in zip(cuts, cuts[1:]) if b > a] for v in (*rows.values(), new)]
+        packed = [[v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])] for v in (*rows.values(), new)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(part[cuts[:-1]].astype(np.int64) if len(part) else [], pa.int64()), *(pa.array(p, pa.binary()) for p in packed)],
+            [pa.array(part[cuts[:-1]].astype(np.int64)), *(pa.array(p, pa.binary()) for p in packed)],
             names=["part", *_COLUMNS, "new"],
         )
 
@@ -96,9 +102,9 @@ def _gather(length: int, parts: int):
         held, size = [], 0
         for batch in batches:
             for piece in chunks(batch, "text", _CHUNK_BYTES):
-                text, anchor, around, first, last = _find_anchors(piece.column("text"), length)
+                text, anchor, around, at, last = _find_anchors(piece.column("text"), length)
                 ids = piece.column("id").to_numpy()
-                columns = (anchor, around, ids[text], first, last, np.zeros(len(text), bool))
+                columns = (anchor, around, ids[text], at, last, np.zeros(len(text), bool))
                 held.append({name: c.astype(kind) for (name, kind), c in zip(_COLUMNS.items(), columns)})
                 size += len(text)
                 if size > _HELD:
@@ -110,18 +116,23 @@ def _gather(length: int, parts: int):
     return run
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Places known to repeat, and those whose surroundings must be looked at with others of their anchor."""
-    rows = {k: np.frombuffer(b"".join(table.column(k).to_pylist()), t).copy() for k, t in (*_COLUMNS.items(), ("new", np.bool_))}
-    new = rows.pop("new")
-    left_out = {k: v[~new] for k, v in rows.items()}
-    rows, kept = _fold({k: v[new] for k, v in rows.items()})
-    different = np.bincount(np.cumsum(np.append(True, np.diff(rows["anchor"]) != 0)[: len(kept)]) - 1, kept) if len(kept) else np.zeros(0)
-    varied = np.repeat(different, np.bincount(np.cumsum(np.append(True, np.diff(rows["anchor"]) != 0)[: len(kept)]) - 1)) > 1
-    whole, asked = ~kept | rows["again"], kept & varied
-    out = {c: np.concatenate([left_out[c], rows[c][whole], rows[c][asked]]) for c in ("anchor", "id", "first", "last")}
-    known = np.arange(len(out["id"])) < len(left_out["id"]) + whole.sum()
-    return pa.table({"id": out["id"], "first": out["first"], "last": out["last"], "anchor": pa.array(out["anchor"].view(np.int64), mask=known)})
+def _comparer(crowd: int):
+    def compare(table: pa.Table) -> pa.Table:
+        """Anchors whose surroundings are known to repeat (``anchor`` is null), and those to be looked at with others."""
+        rows = {k: np.frombuffer(b"".join(table.column(k).to_pylist()), t).copy() for k, t in (*_COLUMNS.items(), ("new", np.bool_))}
+        new = rows.pop("new")
+        left_out = {k: v[~new] for k, v in rows.items()}
+        rows, kept = _fold({k: v[new] for k, v in rows.items()})
+        anchor = np.cumsum(np.diff(rows["anchor"], prepend=rows["anchor"][:1]) != 0)
+        different = np.bincount(anchor, kept)[anchor]
+        whole, asked = ~kept | rows["again"], kept & (different > 1)
+        out = {c: np.concatenate([left_out[c], rows[c][whole], rows[c][asked]]) for c in ("anchor", "id", "at", "last")}
+        known = np.arange(len(out["id"])) < len(left_out["id"]) + whole.sum()
+        crowded = np.append(np.zeros(known.sum(), bool), different[asked] > crowd)
+        anchors = pa.array(out["anchor"].view(np.int64), mask=known)
+        return pa.table({"id": out["id"], "at": out["at"], "last": out["last"], "anchor": anchors, "crowded": crowded})
+
+    return compare
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -203,6 +214,15 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
 
 def _index(length: int):
     def run(table: pa.Table) -> pa.Table:
+        # Pieces of one anchor stay together; a task indexes about _INDEXED_BYTES of them at a time.
+        table = table.sort_by("anchor")
+        anchor = table.column("anchor").to_numpy()
+        size = np.cumsum([len(p) for p in table.column("piece").to_pylist()])
+        part = (size // _INDEXED_BYTES)[np.searchsorted(anchor, anchor)]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        return pa.concat_tables([search(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])])
+
+    def search(table: pa.Table) -> pa.Table:
         ids, first, pieces = _merged(table)
         size = np.array([len(p) + 1 for p in pieces], np.int64)
         starts = np.cumsum(size) - size
@@ -212,17 +232,40 @@ def _index(length: int):
         begin, end = edges[::2], edges[1::2] - 1 + length
         own = np.searchsorted(starts, begin, side="right") - 1
         shift = first[own] - starts[own]
-        return pa.table({"id": ids[own], "first": (begin + shift).astype(np.int32), "last": (end + shift).astype(np.int32)})
+        first, last = (begin + shift).astype(np.int32), (end + shift).astype(np.int32)
+        return pa.table({"id": ids[own], "first": first, "last": last})
 
     return run
 
 
-def _cut_out(batches):
+def _pieces(text: bytes, asked: dict, length: int):
+    """First byte, gathering key and text of an anchor's surroundings.
+
+    Those of a crowded anchor, such as a very common line, are cut up: every
+    string of ``length`` bytes around the anchor holds one of a few longer
+    pieces in full, at fixed distances from it, and these gather far fewer
+    documents than the anchor.
+    """
+    at, half = asked["at"], length - length // 2
+    if not asked["crowded"]:
+        first = max(0, at - half)
+        yield first, asked["anchor"], text[first : asked["last"]]
+        return
+    step = max(1, length // 8)
+    for start in sorted({*range(at, at - half, -step), at - half}):
+        if start >= 0 and start + length - step <= len(text):
+            key = hashlib.blake2b(text[start : start + length - step], digest_size=8).digest()
+            first = max(0, start - step + 1)
+            yield first, int.from_bytes(key, "little", signed=True), text[first : start + length]
+
+
+def _cut_out(batches, length: int):
     """The surroundings asked for, out of their documents."""
     for batch in batches:
         rows = []
-        for i, text, asked in zip(batch.column("id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("asked").to_pylist()):
-            rows += [(i, a["first"], a["anchor"], text[a["first"] : a["last"]]) for a in asked]
+        texts = batch.column("text").cast(pa.binary()).to_pylist()
+        for i, text, asked in zip(batch.column("id").to_pylist(), texts, batch.column("asked").to_pylist()):
+            rows += [(i, *piece) for a in asked for piece in _pieces(text, a, length)]
         ids, first, anchor, piece = zip(*rows) if rows else ([], [], [], [])
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(first, pa.int32()), pa.array(anchor, pa.int64()), pa.array(piece, pa.binary())],
@@ -268,16 +311,18 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     path = new_work_dir(spark, "repeats")
     columns = ", ".join(f"{c} binary" for c in (*_COLUMNS, "new"))
     packed = docs.mapInArrow(_gather(length, size // _ANCHORED_BYTES + 1), f"part long, {columns}")
-    packed.groupBy("part").applyInArrow(_compare, "id long, first int, last int, anchor long").write.parquet(path)
+    packed.groupBy("part").applyInArrow(_comparer(_CROWD), "id long, at int, last int, anchor long, crowded boolean").write.parquet(path)
     found = spark.read.parquet(path)
 
     asked = found.where("anchor is not null")
-    blocks = asked.count() * 3 * length // 2 // _INDEXED_BYTES + 1
-    by_document = asked.groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("asked"))
-    pieces = docs.join(by_document, "id").mapInArrow(_cut_out, "id long, first int, anchor long, piece binary")
+    pieces = asked.agg(F.sum(F.when(F.col("crowded"), 5).otherwise(1))).first()[0] or 0
+    blocks = pieces * 3 * length // 2 // _INDEXED_BYTES + 1
+    by_document = asked.groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "last", "crowded")).alias("asked"))
+    pieces = docs.join(by_document, "id").mapInArrow(lambda batches: _cut_out(batches, length), "id long, first int, anchor long, piece binary")
     ends = pieces.groupBy(F.pmod("anchor", F.lit(blocks))).applyInArrow(_index(length), "id long, first int, last int")
 
-    marks = found.where("anchor is null").select("id", "first", "last").union(ends).groupBy("id").agg(
+    first = F.greatest(F.lit(0), F.col("at") - (length - length // 2)).alias("first")
+    marks = found.where("anchor is null").select("id", first, "last").union(ends).groupBy("id").agg(
         F.collect_set(F.struct("first", "last")).alias("marks"))
     none = F.array().cast("array<struct<first:int,last:int>>")
     marked = docs.join(marks, "id", "left").select("id", "text", F.coalesce("marks", none).alias("marks"))

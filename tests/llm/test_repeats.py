@@ -3,9 +3,11 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from portwatch.llm import repeats
 from portwatch.llm.repeats import remove_repeats, repeated_starts, suffix_array
 from tests.llm.made_up import documents, texts
 
@@ -20,8 +22,11 @@ def test_index_finds_every_repeated_string(text, length):
     assert repeated_starts(data, np.full(n, n), length).tolist() == expected
 
 
-def test_removed_bytes_equal_brute_force(spark):
-    rows = texts()
+@pytest.mark.parametrize("crowd", [2000, 2])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "_CROWD", crowd)
+    line = "a line that very many of the documents have in common, but nothing else"
+    rows = [*texts(), *(f"{'xyzuvw'[i] * (30 * i)} {line} {'qrstop'[i] * 50}" for i in range(6))]
     raw = [(t or "").encode() for t in rows]
     for length in (40, 200):
         counts = Counter(b[i : i + length] for b in raw for i in range(len(b) - length + 1))
