@@ -125,7 +125,8 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_i
 
     counted = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = connected_components(found, "id", "root")
-    firsts = different.join(counted, F.col("first") == F.col("id"), "left").drop("id").join(linked, F.col("first") == F.col("node"), "left").select(
+    firsts = different.join(counted, F.col("first") == F.col("id"), "left").drop("id")
+    firsts = firsts.join(linked, F.col("first") == F.col("node"), "left").select(
         *same, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first").alias("component"),
     )
     usable_rows = rows.select("id", *(F.when(F.col("vector").isNotNull(), F.col(c)).alias(c) for c in same))
