@@ -3,7 +3,8 @@
 The filter is cut into segments, and a key's segment into blocks of 512 bits,
 one cache line each; all bits of a key lie in one block.  Spark gathers the
 keys of a segment and sets its bits in one task; only the finished bit arrays
-pass through the driver.
+pass through the driver.  A filter too large for one machine is built in
+slices: each holds some of the segments.
 """
 
 from __future__ import annotations
@@ -31,15 +32,26 @@ def _bits(keys: np.ndarray, segments: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class BloomFilter:
+    """The bits of the segments from ``first`` on, out of ``segments``."""
+
     words: np.ndarray
     segments: int
+    first: int = 0
 
     def __contains__(self, key: int) -> bool:
         return bool(self.has(np.array([key]).astype(np.uint64))[0])
 
+    def covers(self, route: np.ndarray) -> np.ndarray:
+        """Whether the segment that each value chooses is in this slice."""
+        segment = route.view(np.int64) % self.segments - self.first
+        return (segment >= 0) & (segment < len(self.words) // (SEGMENT_BYTES // 8))
+
     def has(self, keys: np.ndarray, route: np.ndarray | None = None) -> np.ndarray:
-        """Whether each key may have been added; ``route`` is what chose its segment, by default the key itself."""
-        segment = (keys if route is None else route).view(np.int64) % self.segments
+        """Whether each key may have been added; ``route`` is what chose its segment, by default the key itself.
+
+        The slice must cover all of them.
+        """
+        segment = (keys if route is None else route).view(np.int64) % self.segments - self.first
         first, places = _bits(keys, segment)
         found = np.ones(len(keys), bool)
         for _ in range(PROBES):
@@ -60,16 +72,22 @@ def segment_bits(keys: np.ndarray) -> bytes:
     return words.tobytes()
 
 
-def segments_for(keys: int, bits_per_key: float, max_bytes: int) -> int:
-    """How many segments give each key ``bits_per_key`` bits, within ``max_bytes`` altogether."""
-    return max(1, min(int(keys * bits_per_key / 8 / SEGMENT_BYTES) + 1, max_bytes // SEGMENT_BYTES))
+def segments_for(keys: int, bits_per_key: float, max_bytes: int | None = None) -> int:
+    """How many segments give each key ``bits_per_key`` bits, within ``max_bytes`` altogether if given."""
+    wanted = int(keys * bits_per_key / 8 / SEGMENT_BYTES) + 1
+    return wanted if max_bytes is None else max(1, min(wanted, max_bytes // SEGMENT_BYTES))
 
 
 def build_filter(
     rows: DataFrame, key: str, segments: int,
     keys_of: Callable[[pa.Table], np.ndarray] = lambda t: t.column(0).to_numpy().view(np.uint64),
+    part: range | None = None,
 ) -> BloomFilter:
-    """A filter of the rows' keys; ``keys_of`` turns a segment's rows (``key`` first) into the keys to add."""
+    """A filter of the rows' keys; ``keys_of`` turns a segment's rows (``key`` first) into the keys to add.
+
+    With ``part``, only the slice of these segments is built.
+    """
+    part = range(segments) if part is None else part
 
     def build(table: pa.Table) -> pa.Table:
         segment = int(table.column("segment")[0].as_py())
@@ -77,8 +95,10 @@ def build_filter(
 
     others = [c for c in rows.columns if c != key]
     grouped = rows.where(F.col(key).isNotNull()).select(key, *others, F.pmod(key, F.lit(segments)).alias("segment"))
+    if len(part) < segments:
+        grouped = grouped.where(F.col("segment").between(part.start, part.stop - 1))
     built = grouped.groupBy("segment").applyInArrow(build, "segment long, bits binary")
-    words = np.zeros((segments, SEGMENT_BYTES // 8), np.uint64)
+    words = np.zeros((len(part), SEGMENT_BYTES // 8), np.uint64)
     for row in built.toLocalIterator():
-        words[row.segment] = np.frombuffer(row.bits, np.uint64)
-    return BloomFilter(words.ravel(), segments)
+        words[row.segment - part.start] = np.frombuffer(row.bits, np.uint64)
+    return BloomFilter(words.ravel(), segments, part.start)

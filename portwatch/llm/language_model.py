@@ -6,8 +6,10 @@ times is added once for each power of two up to ``c``.  Workers get the filter
 by broadcast and read a count by asking for one power after the other until
 one is missing.  Pair counts are smoothed with the single word's probability.
 
-The filter has a size limit.  If not all n-grams fit, those counted most often
-are kept.  Exact single-word counts serve the plain word score: the most
+The filter grows with the number of n-grams.  Workers get it in slices of
+bounded size, one after the other.  If there are several, each pass over the
+texts notes what its slice knows, and the notes on a text are put together to
+score it.  Exact single-word counts serve the plain word score: the most
 frequent words are broadcast, all others are joined.
 """
 
@@ -21,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portwatch.llm.bloom import BloomFilter, build_filter, segments_for
+from portwatch.llm.bloom import SEGMENT_BYTES, BloomFilter, build_filter, segments_for
 from portwatch.llm.texts import SPACED_WORDS, chunks, lists, mix, per_text, words
 from portwatch.sources.storage import new_work_dir
 
-FILTER_BYTES = 64 << 20
+SLICE_BYTES = 64 << 20
 BITS_PER_KEY = 8
 FREQUENT_WORDS = 200_000
 
@@ -125,61 +127,72 @@ def _keys_of_counts(table: pa.Table) -> np.ndarray:
     return np.concatenate([_level_keys(grams[levels >= k], k) for k in range(1, levels.max() + 1)])
 
 
+def _levels_in(known: BloomFilter, grams: np.ndarray) -> np.ndarray:
+    """For each n-gram the number of powers of two that the filter has without a gap; 0 outside its slice."""
+    level, left = np.zeros(len(grams), np.uint8), np.flatnonzero(known.covers(grams))
+    k = 1
+    while len(left := left[known.has(_level_keys(grams[left], k), grams[left])]):
+        level[left] = k
+        k += 1
+    return level
+
+
+def _token_levels(known: BloomFilter, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Levels of each token and of its pair with the one before it."""
+    different, place = np.unique(tokens, return_inverse=True)
+    return _levels_in(known, different)[place], _levels_in(known, _pairs(tokens))
+
+
+def _typical_counts(levels: np.ndarray) -> np.ndarray:
+    """The middle of each level's power of two."""
+    return np.where(levels > 1, 1.5 * 2.0 ** (levels.astype(float) - 1), levels)
+
+
 @dataclass
 class Model:
-    """Everything a worker needs to score texts."""
+    """What a worker needs to score texts, besides the filter."""
 
-    filter: BloomFilter
     tokens: int
     different: int
+    segments: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
-    def count(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate counts: the middle of the largest power of two that the filter has without a gap."""
-        level, left = np.zeros(len(grams)), np.arange(len(grams))
-        k = 1
-        while len(left := left[self.filter.has(_level_keys(grams[left], k), grams[left])]):
-            level[left] = k
-            k += 1
-        return np.where(level > 1, 1.5 * 2.0 ** (level - 1), level)
-
     def chance(self, counts: np.ndarray) -> np.ndarray:
         return (counts + ADDED) / (self.tokens + ADDED * (self.different + 1))
 
-    def log_chances(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        different, place = np.unique(tokens, return_inverse=True)
-        single = self.count(different)
-        alone, before = self.chance(single)[place], np.roll(single[place], 1)
-        pair = np.minimum(self.count(_pairs(tokens)), before)
-        return np.log10((pair + SMOOTHING * alone) / (before + SMOOTHING))
+    def log_chances(self, single: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the one before it, from the levels of both."""
+        single = _typical_counts(single)
+        before = np.roll(single, 1)
+        return np.log10((np.minimum(_typical_counts(pair), before) + SMOOTHING * self.chance(single)) / (before + SMOOTHING))
+
+    def slices(self) -> list[range]:
+        """The filter's segments, as many at a time as a worker gets."""
+        step = max(1, SLICE_BYTES // SEGMENT_BYTES)
+        return [range(k, min(k + step, self.segments)) for k in range(0, self.segments, step)]
 
 
 def learn(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
-    """The model of all texts in ``docs``, and the exact count ``n`` of every word (``gram``, its hash)."""
+    """The model of all texts in ``docs``, and the counts that :func:`count_ngrams` finds."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "ngrams")
     count_ngrams(docs, text).write.parquet(path)
     counts = spark.read.parquet(path)
     single = counts.where("`order` = 1").select("gram", "n")
     total, different = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-
-    level = (F.floor(F.log2("n")) + 1).cast("int")
-    sizes = {r.level: r["count"] * r.level for r in counts.groupBy(level.alias("level")).count().collect()}
-    room = FILTER_BYTES * 8 // BITS_PER_KEY
-    kept = [k for k in sizes if sum(v for j, v in sizes.items() if j >= k) <= room]
-    segments = segments_for(sum(sizes[k] for k in kept), BITS_PER_KEY, FILTER_BYTES)
-    known = build_filter(counts.where(level >= min(kept, default=1)).select("gram", "n"), "gram", segments, _keys_of_counts)
+    keys = counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
 
     top = single.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).toArrow()
     frequent, n = top.column("gram").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(frequent)
-    return Model(known, total, different, frequent[order], n[order]), single
+    return Model(total, different, segments_for(keys, BITS_PER_KEY), frequent[order], n[order]), counts
 
 
-def _scorer(model: Model):
-    def score(texts: pa.Array) -> list[pa.Array]:
+def _scorer(model: Model, known: BloomFilter | None):
+    """Scores by words, and by pairs if the whole filter is at hand."""
+
+    def scores(texts: pa.Array) -> list[pa.Array]:
         tokens, sizes = _tokens(texts)
         starts = np.cumsum(sizes) - sizes
         frequent = np.zeros(len(tokens), np.int64)
@@ -188,13 +201,65 @@ def _scorer(model: Model):
             frequent = np.where(model.frequent[at] == tokens, model.frequent_counts[at], 0)
         plain = np.where(frequent > 0, np.log10(model.chance(frequent)), 0.0)
         other = frequent == 0
+        if known is None:
+            score = pa.nulls(len(sizes), pa.float64())
+        else:
+            score = pa.array(np.add.reduceat(model.log_chances(*_token_levels(known, tokens)), starts))
         return [
-            pa.array(sizes), pa.array(np.add.reduceat((~other).astype(np.int64), starts)), pa.array(np.add.reduceat(plain, starts)),
-            pa.array(np.add.reduceat(model.log_chances(tokens), starts)),
+            pa.array(sizes), pa.array(np.add.reduceat((~other).astype(np.int64), starts)), pa.array(np.add.reduceat(plain, starts)), score,
             lists(tokens[other].view(np.int64), np.add.reduceat(other.astype(np.int64), starts)),
         ]
 
-    return score
+    return scores
+
+
+def _noter(known: BloomFilter):
+    """Notes on a text: places of the n-grams that the slice knows, tokens first and then pairs, and their levels."""
+
+    def notes(texts: pa.Array) -> list[pa.Array]:
+        tokens, sizes = _tokens(texts)
+        single, pair = _token_levels(known, tokens)
+        places, levels, start = [], [], 0
+        for n in sizes.tolist():
+            both = np.concatenate([single[start : start + n], pair[start : start + n]])
+            at = np.flatnonzero(both)
+            places.append(at.astype(np.uint32).tobytes())
+            levels.append(both[at].tobytes())
+            start += n
+        return [pa.array(sizes), pa.array(places, pa.binary()), pa.array(levels, pa.binary())]
+
+    return notes
+
+
+def _score_notes(model: Model):
+    def run(batches):
+        for batch in batches:
+            scores = []
+            for n, notes in zip(batch.column("n_tokens").to_pylist(), batch.column("notes")):
+                levels = np.zeros(2 * n, np.uint8)
+                for note in notes.as_py():
+                    levels[np.frombuffer(note["places"], np.uint32)] = np.frombuffer(note["levels"], np.uint8)
+                scores.append(float(model.log_chances(levels[:n], levels[n:]).sum()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores, pa.float64())], names=["id", "score"])
+
+    return run
+
+
+def _score_by_slices(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    """``id`` and ``score`` of every text, with one pass over the texts for each slice of the filter."""
+    spark = docs.sparkSession
+    path = new_work_dir(spark, "levels")
+    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("places", T.BinaryType()), T.StructField("levels", T.BinaryType())]
+    for part in model.slices():
+        known = spark.sparkContext.broadcast(_filter(counts, model, part))
+        per_text(docs, "text", lambda known=known: _noter(known.value), fields, ["id"]).write.mode("append").parquet(path)
+        known.destroy()
+    notes = spark.read.parquet(path).groupBy("id", "n_tokens").agg(F.collect_list(F.struct("places", "levels")).alias("notes"))
+    return notes.mapInArrow(_score_notes(model), T.StructType([docs.schema["id"], T.StructField("score", T.DoubleType())]))
+
+
+def _filter(counts: DataFrame, model: Model, part: range) -> BloomFilter:
+    return build_filter(counts.select("gram", "n"), "gram", model.segments, _keys_of_counts, part)
 
 
 def score_texts(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,19 +268,25 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, key: str = "do
     Tokens are runs of anything but ASCII white space, A-Z lower-cased, and
     one end mark; a null or empty text has the end mark only.  ``word_score``
     is the log10 probability from exact single-word counts, ``score`` that of
-    the pair model.  Keys are unique and not null.
+    the pair model.  ``model`` and ``counts`` are what :func:`learn` returns.
+    Keys are unique and not null.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    slices = model.slices()
+    known = _filter(counts, model, slices[0]) if len(slices) == 1 else None
+    shared = spark.sparkContext.broadcast((model, known))
     long, real = T.LongType(), T.DoubleType()
     fields = [T.StructField(n, t) for n, t in (
         ("n_tokens", long), ("known", long), ("plain", real), ("score", real), ("others", T.ArrayType(long)))]
     path = new_work_dir(spark, "scores")
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    per_text(docs, "text", lambda: _scorer(shared.value), fields, ["id"]).write.parquet(path)
+    per_text(docs, "text", lambda: _scorer(*shared.value), fields, ["id"]).write.parquet(path)
     scored = spark.read.parquet(path)
+    if known is None:
+        scored = scored.drop("score").join(_score_by_slices(docs, model, counts), "id")
+    single = counts.where("`order` = 1").select("gram", "n")
     base = model.tokens + ADDED * (model.different + 1)
-    others = scored.select("id", F.explode("others").alias("gram")).join(counts, "gram", "left").groupBy("id").agg(
+    others = scored.select("id", F.explode("others").alias("gram")).join(single, "gram", "left").groupBy("id").agg(
         F.count("n").alias("more_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / base)).alias("more"))
     return scored.drop("others").join(others, "id", "left").select(
         F.col("id").alias(key), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

@@ -74,6 +74,19 @@ def test_word_scores_are_exact_and_held_out_pairs_score_better(spark, tmp_path,
     assert sum(r["score"] for r in patterned) > sum(r["base_score"] for r in patterned)
 
 
+def test_a_filter_in_slices_scores_as_a_whole_one(spark, monkeypatch):
+    docs = documents(spark)
+
+    def scores():
+        return {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, *language_model.learn(docs)).collect()}
+
+    monkeypatch.setattr(language_model, "BITS_PER_KEY", 1 << 11)
+    whole = scores()
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 1 << 17)
+    assert len(language_model.learn(docs)[0].slices()) > 2
+    assert scores() == pytest.approx(whole)
+
+
 def test_scores_without_any_training_text(spark):
     model, counts = language_model.learn(documents(spark).limit(0))
     scored = language_model.score_texts(documents(spark, ["a b", None]), model, counts).collect()
