@@ -3,8 +3,8 @@
 Lines are parsed like log messages, by a tree of fixed depth: the first level
 is the number of tokens, the next ones are the leading tokens, with all
 numbers alike.  The first line that reaches a leaf founds its template; later
-lines of the leaf belong to it if most tokens agree place by place, so fields
-that vary don't matter.  A line unlike the founder is a template of its own.
+lines of the leaf belong to it if enough of the tokens after the leading ones
+agree place by place, so fields that vary don't matter.  A line unlike the founder is a template of its own.
 Everything is built from SQL functions and joins.
 """
 
@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from portwatch.sources.storage import new_work_dir
 
 
-def _agreeing(line: str, other: str) -> Column:
-    """The share of the tokens of ``line`` that ``other`` has at the same place."""
+# Tokens after the leading ones that a template fixes at least; shorter lines must be equal apart from numbers.
+_FIXED = 3
+
+
+def _fits(line: str, other: str, leading: int, alike: float) -> Column:
+    """Whether ``other`` has enough of the tokens of ``line`` after the ``leading`` ones at the same place."""
     tokens = F.split(line, " ")
     same = F.filter(F.zip_with(tokens, F.split(other, " "), lambda a, b: F.coalesce(a == b, F.lit(False))), lambda x: x)
-    return F.size(same) / F.size(tokens)
+    enough = F.greatest(F.lit(_FIXED), alike * (F.size(tokens) - leading))
+    return (F.col(line) == F.col(other)) | (F.size(same) - leading >= enough)
 
 
 def recurring_lines(
@@ -44,7 +49,7 @@ def recurring_lines(
     shared = spark.read.parquet(path)
 
     founders = shared.where("id = founder.id and line = founder.line").select("leaf", F.col("masked").alias("template"))
-    template = F.when(_agreeing("masked", "template") >= alike, F.xxhash64("template")).otherwise(F.xxhash64("masked"))
+    template = F.when(_fits("masked", "template", leading, alike), F.xxhash64("template")).otherwise(F.xxhash64("masked"))
     placed = shared.join(founders, "leaf").select("id", "line", template.alias("template"))
     per_document = placed.groupBy("template", "id").agg(F.collect_list("line").alias("lines"))
     recurring = placed.select("template", "id").distinct().groupBy("template").agg(

@@ -24,6 +24,13 @@ def test_recurring_templates_go_but_stay_once(spark):
     assert [got[i][1] for i in range(11)] == [0, 1, 1, 1, 1, 1, 0, 0, 0, 1, 0]
 
 
+def test_short_lines_that_only_open_alike_stay(spark):
+    rows = [f"{c} alone\nThe old man {w}.\nThe old man was {w}.\nThe old man was very {w}." for c, w in zip("abcd", ["sad", "ill", "late", "here"])]
+    rows += [f"{c} alone\nClick here to read more about {w}" for c, w in zip("efgh", ["cats", "dogs", "cars", "trees"])]
+    got = {r["doc_id"]: r["n_dropped"] for r in lines.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert [got[i] for i in range(8)] == [0, 0, 0, 0, 0, 1, 1, 1]
+
+
 def test_line_job_uses_no_python_and_takes_empty_tables(spark):
     docs = documents(spark).withColumns({"line": F.lit(1), "n_dropped": F.lit(5), "template": F.lit("x")})
     found = lines.drop_recurring_lines(docs)
