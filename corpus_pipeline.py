@@ -16,9 +16,16 @@ from portwatch.sources.storage import new_work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the labelled documents teach; texts without a letter and null texts go."""
+    """Documents in a language that the labelled documents teach; all of them if there is none to learn.
+
+    Texts without a letter, null texts and those far less like their language than its labelled documents go.
+    """
     prototypes = languages.learn_prototypes(docs)
-    return languages.identify(docs, prototypes).where(F.col("lang_pred") != languages.UNKNOWN).select(*docs.columns)
+    if not prototypes:
+        return docs
+    found = languages.identify(docs, prototypes)
+    known = (F.col("lang_pred") != languages.UNKNOWN) & languages.is_usual(languages.least_scores(found))
+    return found.where(known).select(*docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,9 @@ from portwatch.llm.texts import chunks, per_text
 DIMENSIONS = 2048
 UNKNOWN = "und"
 
+# Labelled texts of a language and variety that are enough to tell which scores are usual.
+ENOUGH = 50
+
 # Triples whose vectors are laid out at a time.
 _BLOCK = 8192
 
@@ -119,23 +122,61 @@ def _classifier(prototypes: dict[str, np.ndarray]):
         for block, vectors in triples.vectors():
             products[block] = vectors @ units.T
         # Different triples' vectors are all but orthogonal, which gives the length of a text's vector.
-        length = np.sqrt(DIMENSIONS * np.bincount(triples.text, triples.count.astype(float) ** 2, len(texts)))
+        squares = np.bincount(triples.text, triples.count.astype(float) ** 2, len(texts))
+        length = np.sqrt(DIMENSIONS * squares)
+        variety = np.bincount(triples.text, triples.count, len(texts)) ** 2 / np.maximum(squares, 1)
         dots = [np.bincount(triples.text, triples.count * p[triples.triple], len(texts)) for p in products.T]
         cosine = np.array([*dots, np.zeros(len(texts))]) / np.maximum(length, 1)
         best = cosine[:-1].argmax(axis=0) if len(units) else np.full(len(texts), -1)
         best = np.where(triples.letters > 0, best, len(units))
         score = np.clip(cosine[best, np.arange(len(texts))], 0, 1)
-        return [pa.array(names[best], pa.string()), pa.array(score)]
+        return [pa.array(names[best], pa.string()), pa.array(score), pa.array(variety)]
 
     return classify
 
 
 def identify(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (cosine, 0 to 1) to the columns of ``docs``, or to those in ``keep``.
+    """Add ``lang_pred``, ``lang_score`` (cosine, 0 to 1) and ``lang_variety`` to the columns of ``docs``, or to those in ``keep``.
+
+    The variety is the number of equally frequent letter triples that would
+    make a vector as long as the text's; it is small for short texts and for
+    those that repeat a few words.
 
     Texts that are null or have no letter are ``und`` with score 0, and so is
     every text if no language was learnt.
     """
     shared = docs.sparkSession.sparkContext.broadcast(prototypes)
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())]
+    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType()),
+              T.StructField("lang_variety", T.DoubleType())]
     return per_text(docs, text, lambda: _classifier(shared.value), fields, docs.columns if keep is None else keep)
+
+
+def _variety_class() -> Column:
+    return F.floor(2 * F.log2(F.greatest("lang_variety", F.lit(1.0)))).cast("int")
+
+
+def least_scores(identified: DataFrame, lang: str = "lang") -> dict[str, list[float]]:
+    """For each language the least usual score of texts by variety, in two steps for each power of two.
+
+    It is learnt from all labelled texts that :func:`identify` gave their own
+    label, and lies three times as far below their median as the lowest
+    twentieth does.  Scores rise with the variety, so a step with too few texts
+    takes the bound of the next lower one that has enough.  Texts below those
+    steps, and languages with few texts, have no bound (0).
+    """
+    own = identified.where(F.col(lang) == F.col("lang_pred")).groupBy("lang_pred", _variety_class().alias("step")).agg(
+        F.count("*").alias("n"), F.percentile_approx("lang_score", [0.05, 0.5], 1000).alias("usual"))
+    least: dict[str, list[float]] = {}
+    for row in own.where(F.col("n") >= ENOUGH).orderBy("step").collect():
+        low, middle = row.usual
+        bounds = least.setdefault(row.lang_pred, [0.0] * 64)
+        bounds[row.step :] = [max(0.0, middle - 3 * (middle - low))] * (64 - row.step)
+    return least
+
+
+def is_usual(least: dict[str, list[float]]) -> Column:
+    """Whether a text that :func:`identify` judged scores like the labelled texts of its language."""
+    if not least:
+        return F.lit(True)
+    bounds = F.create_map(*(x for name, bounds in least.items() for x in (F.lit(name), F.array(*map(F.lit, bounds)))))
+    return F.col("lang_score") >= F.coalesce(bounds[F.col("lang_pred")][_variety_class()], F.lit(0.0))

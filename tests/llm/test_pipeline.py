@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -22,6 +24,25 @@ def test_stages_keep_clean_documents_and_take_odd_rows(spark, tmp_path):
         assert len(np.frombuffer(r["tokens"], "<u4")) == r["n_tokens"] and r["n_chars"] == len(r["text"])
 
 
+def test_texts_unlike_every_labelled_language_go(spark, tmp_path):
+    # Made-up languages; the third has no label, and the noise is random letters.
+    rng = random.Random(5)
+    syllables = {"xa": "ka lo mi tu re sa no pi".split(), "xb": "en ch ur be st ag id om".split(), None: "gw dd ff ll nh ys wy rh".split()}
+
+    def text(parts, n):
+        return " ".join("".join(rng.choices(parts, k=3)) for _ in range(n))
+
+    rows = [(i, text(syllables[lang], 30), lang) for i, lang in enumerate(["xa", "xb"] * 150)]
+    rows += [(1000 + i, text(syllables[None], 90), None) for i in range(20)]
+    rows += [(2000 + i, text("abcdefghijklmnopqrstuvwxyz", 60), None) for i in range(20)]
+    rows += [(3000 + i, text(syllables["xa"], 2), None) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_languages(spark, docs, "").collect()}
+    assert kept == {i for i, *_ in rows if i < 1000 or i >= 3000}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(rows)
+
+
 def test_stages_take_an_empty_table(spark, tmp_path):
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
     root = root_of(spark, tmp_path, benchmark=benchmark)
