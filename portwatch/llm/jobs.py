@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portwatch.llm import benchmarks, byte_pairs, language_model, languages, licenses, lines, url_rules
+from portwatch.llm import benchmarks, byte_pairs, chunked_bpe, language_model, languages, licenses, lines, url_rules
 from portwatch.llm.near_copies import near_copy_groups
 from portwatch.llm.repeats import remove_repeats
 from portwatch.llm.vectors import vector_groups
@@ -46,6 +46,19 @@ def token_round_trip(spark: SparkSession, root: str, ranks: str | None = None) -
     )
 
 
+def chunked_token_round_trip(spark: SparkSession, root: str, file: str | None = None) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of the text they decode to."""
+    file = file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    encoded = chunked_bpe.encode(docs, file).select("doc_id", "ids")
+    return chunked_bpe.decode(encoded, file).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 # Rules of the crawl: host and path, and whether what fits them is wanted.
 URL_RULES = [
     ("com", "/", "allow"),
