@@ -15,10 +15,12 @@ one.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -29,10 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, pre_tokenizers
 
-from portwatch.llm.texts import byte_sums, chunks, joined, lists, per_text
+from portwatch.llm.texts import chunks, joined, lists, per_text
 
-# The words that byte-level tokenizers merge within.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The words that byte-level tokenizers merge within, by the characters that are letters, numbers and white space.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
+_split_any = regex.compile(WORDS.format(r"\p{L}", r"\p{N}", r"\s")).findall
+# The same for Latin text, in which these characters are few; it takes half the time.
+_is_latin = re.compile("[\0-\u024f]*").fullmatch
+_split_latin = re.compile(WORDS.format("A-Za-zªµºÀ-ÖØ-öø-\u024f", "0-9²³¹¼½¾", "\t-\r \x85\xa0")).findall
 
 # Where a word ends depends on three characters after its start at most, or one after its end.
 # So all words of a text but the last three stay as they are, whatever follows the text.
@@ -42,19 +48,30 @@ WINDOW_WORDS = 8
 
 # Bytes that decide on a cut, the mean length of a chunk as a power of two, and its least length.
 HASHED_BYTES, MEAN_BITS, LEAST = 16, 9, 64
+_GEAR = np.random.default_rng(13).integers(0, 2**32, 256, dtype=np.uint32)
 
 # Chunks that are encoded before all others, and the longest of them in bytes.
-SHARED_CHUNKS, LONGEST_SHARED = 20_000, 4096
+SHARED_CHUNKS, LONGEST_SHARED = 10_000, 4096
 
-# Chunks and words remembered by a task.
-REMEMBERED_CHUNKS, REMEMBERED_WORDS = 20_000, 300_000
+# Texts decoded at a time.
+DECODED_ROWS = 500
+
+# Chunks and words remembered by a worker.
+REMEMBERED_CHUNKS, REMEMBERED_WORDS = 10_000, 200_000
+
+# Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_CHARACTERS = {b: b for b in _PRINTABLE} | {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
 def cut_places(data: np.ndarray, starts: np.ndarray) -> list[list[int]]:
     """Where to cut each text of ``data``, its start and end included; ``starts`` are as :func:`joined` returns them."""
-    at = np.arange(HASHED_BYTES, len(data))
-    cut = byte_sums(data)(at - HASHED_BYTES, at) >> np.uint64(64 - MEAN_BITS) == 0
-    places = at[cut & (data[HASHED_BYTES:] & 0xC0 != 0x80)]
+    sums = _GEAR[data]
+    for n in (1, 2, 4, 8):
+        # Each place's sum now covers twice as many bytes, shifted by their distance.
+        sums[n:] += sums[:-n] << np.uint32(n)
+    places = np.flatnonzero(sums[:-1] >> np.uint32(32 - MEAN_BITS) == 0) + 1
+    places = places[data[places] & 0xC0 != 0x80]
     out = []
     for a, b in zip(starts.tolist(), (starts[1:] - 1).tolist()):
         row = [a]
@@ -71,17 +88,21 @@ def _chunked(texts: pa.Array) -> list[list[bytes]]:
     return [[raw[a:b] for a, b in zip(row, row[1:])] for row in cut_places(data, starts)]
 
 
-@dataclass
+def split_words(text: str) -> list[str]:
+    return (_split_latin if _is_latin(text) else _split_any)(text)
+
+
+@dataclass(slots=True)
 class Chunk:
-    """An encoded chunk: packed token ids, its first and last words, and where these start in text and ids."""
+    """An encoded chunk: packed token ids, the number of words, and the lengths of the first and last ones in characters and ids."""
 
-    text: str
+    text: bytes
     ids: bytes
     words: int
-    head: list[str]
-    head_at: list[tuple[int, int]]
-    tail: str
-    tail_at: int
+    head: tuple[int, ...]
+    head_ids: tuple[int, ...]
+    tail: int
+    tail_ids: int
 
 
 class Encoder:
@@ -93,7 +114,6 @@ class Encoder:
         self.tokenizer.no_padding()
         if self.tokenizer.normalizer is not None or not isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel):
             raise ValueError("not a byte-level tokenizer")
-        self.split = regex.compile(WORDS).findall
         self.special = {t.content: _packed([i]) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
         self.shared = shared or {}
@@ -103,26 +123,26 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-        new = [w for w in words if w not in self.words]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = _packed(found.ids)
-
-    def _chunk(self, text: str, words: list[str]) -> Chunk:
-        ids = [self.words[w] for w in words]
-        last, head = max(len(words) - OPEN_WORDS, 0), words[:WINDOW_WORDS]
-        starts = zip(accumulate(map(len, head), initial=0), accumulate(map(len, ids[:WINDOW_WORDS]), initial=0))
-        return Chunk(text, b"".join(ids), len(words), head, list(starts), "".join(words[last:]), sum(map(len, ids[:last])))
-
-    def encode_chunks(self, texts: list[str]) -> list[Chunk]:
-        words = [self.split(t) for t in texts]
-        self._learn(set().union(*words))
-        return [self._chunk(t, w) for t, w in zip(texts, words)]
+        merge = self.tokenizer.model.tokenize
+        for word in words:
+            if word not in self.words:
+                self.words[word] = _packed([t.id for t in merge(word.encode().decode("latin-1").translate(_CHARACTERS))])
+
+    def encode_chunks(self, texts: list[bytes]) -> list[Chunk]:
+        rows, out = [split_words(t.decode()) for t in texts], []
+        self._learn(set().union(*rows))
+        for text, words in zip(texts, rows):
+            ids = [self.words[w] for w in words]
+            tail, tail_ids = (sum(map(len, x[-OPEN_WORDS:])) for x in (words, ids))
+            head, head_ids = (tuple(map(len, x[:WINDOW_WORDS])) for x in (words, ids))
+            out.append(Chunk(text, b"".join(ids), len(words), head, head_ids, tail, tail_ids))
+        return out
 
     def _border(self, left: Chunk, right: Chunk) -> tuple[bytes, int] | None:
         """The right ids from the left chunk's last words on, up to a word of the right chunk, and which word that is."""
-        words = self.split(left.tail + "".join(right.head))
-        borders = {len(left.tail) + at: k for k, (at, _) in enumerate(right.head_at)}
-        for k, at in enumerate(accumulate(map(len, words[: -OPEN_WORDS]), initial=0)):
+        words = split_words(left.text.decode()[-left.tail :] + right.text.decode()[: sum(right.head)])
+        borders = {at: k for k, at in enumerate(accumulate(right.head, initial=left.tail))}
+        for k, at in enumerate(accumulate(map(len, words[:-OPEN_WORDS]), initial=0)):
             if at in borders:
                 if any(w not in self.words for w in words[:k]):
                     self._learn(set(words[:k]))
@@ -133,22 +153,23 @@ class Encoder:
         """The ids of a text from its chunks."""
         out, left, skip, at, more = [], row[0], 0, 1, 1
         while at < len(row):
-            # Words of the left chunk before ``skip`` are done; those from its tail on are still open.
+            # Words of the left chunk before ``skip`` are done; its last ones are still open.
             border = self._border(left, row[at]) if skip <= left.words - OPEN_WORDS else None
             if border:
-                out += left.ids[left.head_at[skip][1] : left.tail_at], border[0]
+                out += left.ids[sum(left.head_ids[:skip]) : len(left.ids) - left.tail_ids], border[0]
                 left, skip, at, more = row[at], border[1], at + 1, 1
             else:
-                text = left.text[left.head_at[skip][0] :] + "".join(c.text for c in row[at : at + more])
-                left, skip, at, more = self.encode_chunks([text])[0], 0, at + more, 2 * more
-        return b"".join([*out, left.ids[left.head_at[skip][1] :]])
+                rest = left.text.decode()[sum(left.head[:skip]) :].encode()
+                left = self.encode_chunks([rest + b"".join(c.text for c in row[at : at + more])])[0]
+                skip, at, more = 0, at + more, 2 * more
+        return b"".join([*out, left.ids[sum(left.head_ids[:skip]) :]])
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
         rows = _chunked(pa.array(texts, pa.string()))
         if len(self.chunks) > REMEMBERED_CHUNKS:
             self.chunks = {}
         new = [c for c in set().union(*rows) if c not in self.chunks and c not in self.shared]
-        met = dict(zip(new, self.encode_chunks([c.decode() for c in new])))
+        met = dict(zip(new, self.encode_chunks(new)))
         self.chunks |= met
         return [self._join([self.shared.get(c) or self.chunks[c] for c in row]) if row else b"" for row in rows]
 
@@ -182,7 +203,19 @@ def shared_chunks(docs: DataFrame, tokenizer: str, text: str = "text") -> dict[b
     repeats = docs.select(F.col(text).alias("text")).mapInArrow(_repeated, "chunk binary, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
     most = repeats.orderBy(F.desc(F.col("n") * F.octet_length("chunk")), "chunk").limit(SHARED_CHUNKS).collect()
     texts = [bytes(r["chunk"]) for r in most]
-    return dict(zip(texts, Encoder(tokenizer).encode_chunks([t.decode() for t in texts])))
+    return dict(zip(texts, Encoder(tokenizer).encode_chunks(texts)))
+
+
+@dataclass
+class Setup:
+    """What tasks share; all tasks of a worker process use one encoder and find in it what earlier ones remembered."""
+
+    tokenizer: str
+    shared: dict[bytes, Chunk]
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.tokenizer, self.shared)
 
 
 def encode(docs: DataFrame, file: str, text: str = "text", to: str = "ids") -> DataFrame:
@@ -194,20 +227,40 @@ def encode(docs: DataFrame, file: str, text: str = "text", to: str = "ids") -> D
     """
     with open(file, encoding="utf-8") as source:
         tokenizer = source.read()
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, shared_chunks(docs, tokenizer, text)))
-    return per_text(docs, text, lambda: Encoder(*shared.value), [T.StructField(to, T.ArrayType(T.IntegerType()))], docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(Setup(tokenizer, shared_chunks(docs, tokenizer, text)))
+    return per_text(docs, text, lambda: shared.value.encoder, [T.StructField(to, T.ArrayType(T.IntegerType()))], docs.columns)
+
+
+def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """What each token id stands for."""
+    byte_of = {c: b for b, c in _CHARACTERS.items()}
+    special = {i: t.content.encode() for i, t in tokenizer.get_added_tokens_decoder().items()}
+    names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=False).items() if i not in special}
+    found = special | {i: bytes(byte_of[ord(c)] for c in name) for i, name in names.items()}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
 
 
 def decode(docs: DataFrame, file: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
-    """Add the text that the token ids of column ``ids`` stand for, special tokens included; it is empty for null."""
-    with open(file, encoding="utf-8") as source:
-        shared = docs.sparkSession.sparkContext.broadcast(source.read())
+    """Add the text that the token ids of column ``ids`` stand for, special tokens included; it is empty for null.
+
+    Bytes that are not valid UTF-8, as in a part of a text, become replacement
+    characters.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(token_bytes(Tokenizer.from_file(file)))
     columns = [c for c in docs.columns if c != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
+        tokens = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            texts = tokenizer.decode_batch([i or [] for i in batch.column(ids).to_pylist()], skip_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), pa.array(texts, pa.string())], names=[*columns, to])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                rows = part.column(ids).fill_null([])
+                ends = np.append(0, np.cumsum(rows.value_lengths().to_numpy()))
+                # The bytes of all tokens in a row are those of the texts in a row.
+                found = tokens.take(rows.flatten())
+                byte = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)[ends] if len(found) else ends
+                data = found.buffers()[2].to_pybytes() if len(found) else b""
+                texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(byte.tolist(), byte[1:].tolist())]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(texts, pa.string())], names=[*columns, to])
 
     return docs.mapInArrow(run, T.StructType([*(docs.schema[c] for c in columns), T.StructField(to, T.StringType())]))

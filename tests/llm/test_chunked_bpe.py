@@ -15,6 +15,7 @@ from tests.llm.made_up import documents, root_of, texts
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PARTS = ["'", "l", "'ll", "don't", " ", "  ", "\n", "a", "é", "中", "1", " 9", "<|endoftext|>", "<|end", "😀", "\t", "　", "x" * 300, ".", "…", " the"]
+ANY = st.one_of(st.sampled_from(PARTS), st.text(max_size=3))
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def encoder():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(PARTS), max_size=700).map("".join))
+@given(st.lists(ANY, max_size=500).map("".join))
 def test_ids_equal_those_of_the_whole_text(encoder, tokenizer, text):
     assert encoder(pa.array([text]))[0][0].as_py() == tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -69,6 +70,12 @@ def test_shared_chunks_repeat_and_empty_tables_have_none(spark):
         tokenizer = file.read()
     found = chunked_bpe.shared_chunks(documents(spark), tokenizer)
     whole = "\n".join(t for t in texts() if t).encode()
-    assert found and all(whole.count(c) > 1 and c.decode() == e.text for c, e in found.items())
+    assert found and all(whole.count(c) > 1 and c == e.text for c, e in found.items())
     assert chunked_bpe.shared_chunks(documents(spark).limit(0), tokenizer) == {}
     assert chunked_bpe.encode(documents(spark).limit(0), FILE).count() == 0
+
+
+def test_parts_of_characters_decode_as_the_tokenizer_does(spark, tokenizer):
+    rows = [tokenizer.encode("a中😀é", add_special_tokens=False).ids[:n] for n in range(6)] + [[50256, 64], None]
+    got = chunked_bpe.decode(spark.createDataFrame(list(enumerate(rows)), "doc_id long, ids array<int>"), FILE).collect()
+    assert {r["doc_id"]: r["decoded"] for r in got} == dict(enumerate(tokenizer.decode_batch([r or [] for r in rows], skip_special_tokens=False)))
