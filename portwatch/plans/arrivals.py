@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import analytics as A
 from portwatch.operators import joins
+from portwatch.operators.travellers import travel_parties as parties
 from portwatch.plans.common import dimension, fact_rows
 from portwatch.sources.inputs import read_input
 
@@ -220,3 +221,8 @@ def port_stay_by_visa_category(spark: SparkSession, root: str, *, fact: DataFram
 def carrier_route_share(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Which carriers bring travellers of each citizenship to each port, as shares of the route."""
     return A.carrier_route_share(fact_rows(spark, root, fact))
+
+
+def travel_parties(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
+    """Arrivals on one flight with neighbouring admission numbers as parties, to count families and groups."""
+    return parties(fact_rows(spark, root, fact))

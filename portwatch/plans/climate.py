@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import climate as K
-from portwatch.operators import tables
+from portwatch.operators import stations, tables
 from portwatch.sources.inputs import read_input
 from portwatch.sources.sinks import read_checked, write_checked
 from portwatch.sources.storage import new_work_dir
@@ -58,3 +58,13 @@ def quarantine_bad_temperature_readings(
     path = f"{out}/temperatures_checked.parquet"
     write_checked(marked, path)
     return read_checked(spark, path, marked.schema, valid=False).select("dt", "City", "Country", "AverageTemperature", "reason")
+
+
+def temperature_series_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months at which a city's temperature record jumps, which could pass for warming or cooling."""
+    return stations.series_breaks(_temps(spark, root))
+
+
+def temperature_neighbour_check(spark: SparkSession, root: str) -> DataFrame:
+    """How each city's temperatures differ from those of cities within 500 km, to find series that are wrong."""
+    return stations.neighbour_check(_temps(spark, root))

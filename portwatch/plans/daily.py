@@ -1,13 +1,17 @@
-"""Jobs on arrivals as they are delivered day by day: the dashboard summary and the history of each record."""
+"""Jobs on arrivals day by day: the dashboard summary, the history of each record and summaries per port and day."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from portwatch.operators import records as R
+from portwatch.operators.port_days import port_day_summaries, range_summary
+from portwatch.plans.common import fact_rows
 from portwatch.plans.records import VERSION_COLUMNS, version_order, versions
 from portwatch.sources.inputs import read_input
 from portwatch.sources.sinks import write_table
@@ -115,3 +119,21 @@ def records_as_of(history: DataFrame, day: str) -> DataFrame:
 def arrival_record_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Every version of each arrival record with the days on which it held."""
     return take_days(spark, read_input(spark, root, "arrivals"), out_root or new_work_dir(spark, "record_history"))
+
+
+# --- Summaries per port and day ---
+
+# The year, a summer season and Christmas Day.
+RANGES = (("2016-01-01", "2016-12-31"), ("2016-06-15", "2016-09-03"), ("2016-12-25", "2016-12-25"))
+
+
+def write_port_days(fact: DataFrame, path: str) -> DataFrame:
+    """Write the summaries sorted by day, so that a range of days reads few of their files; return them as written."""
+    write_table(port_day_summaries(fact).repartitionByRange("day").sortWithinPartitions("day"), path)
+    return fact.sparkSession.read.parquet(path)
+
+
+def port_date_range_summary(spark: SparkSession, root: str, ranges: Sequence[tuple[str, str]] = RANGES, out_root: str | None = None) -> DataFrame:
+    """Admissions and typical stay per port in any ranges of days, answered from stored daily summaries."""
+    path = f"{out_root or new_work_dir(spark, 'port_days')}/port_days.parquet"
+    return range_summary(write_port_days(fact_rows(spark, root), path), ranges)

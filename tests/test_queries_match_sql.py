@@ -83,6 +83,9 @@ CASES = {
     "port_weekday": (arrivals.port_weekday_profile, "port_weekday_profile"),
     "compacted_upsert": (records.compact_merged_fact, "merged_fact_rows"),
     "port_stay": (arrivals.port_stay_by_visa_category, "port_stay_by_visa_category"),
+    "parties": (arrivals.travel_parties, "travel_parties"),
+    "series_breaks": (climate.temperature_series_breaks, "temperature_series_breaks"),
+    "neighbours": (climate.temperature_neighbour_check, "temperature_neighbour_check"),
     "carrier_routes": (arrivals.carrier_route_share, "carrier_route_share"),
     "stream_by_month": (streams.streaming_arrivals_by_month, "arrival_rows_by_file_month"),
     "stream_port_day": (streams.streaming_port_day_counts, "arrival_rows_by_port_day"),
