@@ -135,3 +135,19 @@ def decode(docs: DataFrame, tokens: list[bytes], packed: str = "tokens", to: str
     """Add the bytes that the packed ids of column ``packed`` stand for; none for null."""
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
     return per_text(docs, packed, lambda: Decoder(shared.value), [T.StructField(to, T.BinaryType())], docs.columns)
+
+
+def round_trip(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN, text: str = "text", to: str = "tokens", back: str = "decoded") -> DataFrame:
+    """What :func:`encode` and then :func:`decode` add, in one pass and one worker per task."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+
+    def both():
+        encoder, decoder = Encoder(shared.value, pattern), Decoder(shared.value)
+
+        def run(texts: pa.Array) -> list[pa.Array]:
+            packed = encoder(texts)
+            return [*packed, *decoder(packed[0])]
+
+        return run
+
+    return per_text(docs, text, both, [T.StructField(to, T.BinaryType()), T.StructField(back, T.BinaryType())], docs.columns)

@@ -28,6 +28,9 @@ from portwatch.sources.storage import new_work_dir
 # once in a million times, with 80 % twice in ten thousand times.
 ROWS, BANDS = 7, 36
 
+# Bytes of text whose shingles are hashed at a time.
+TEXT_BYTES = 900_000
+
 # Shingles of a group that one task compares with those of another block.
 BLOCK_SHINGLES = 1_000_000
 
@@ -149,7 +152,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     id_type = docs.schema["id"].dataType.simpleString()
     long, longs = T.LongType(), T.ArrayType(T.LongType())
     fields = [T.StructField(n, t) for n, t in (("n", long), ("set_a", long), ("set_b", long), ("bands", longs))]
-    per_text(docs, "text", lambda: _signatures(size), fields, ["id"]).write.parquet(f"{folder}/signatures")
+    per_text(docs, "text", lambda: _signatures(size), fields, ["id"], TEXT_BYTES).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
 
     # One document stands for all with the same set.
@@ -171,7 +174,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     ).select("id", F.xxhash64("group").alias("group"), "met.*", "n")
     tasks = (met.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
     texts = docs.join(groups.select("id"), "id", "left_semi")
-    packed = per_text(texts, "text", lambda: _packed_sets(size), [T.StructField("shingles", T.BinaryType())], ["id"])
+    packed = per_text(texts, "text", lambda: _packed_sets(size), [T.StructField("shingles", T.BinaryType())], ["id"], TEXT_BYTES)
     links = packed.join(met.drop("n"), "id").groupBy(
         F.pmod(F.xxhash64("group", "block_a", "block_b"), F.lit(tasks))
     ).applyInArrow(_solver(percent), f"a {id_type}, b {id_type}")

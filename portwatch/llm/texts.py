@@ -139,8 +139,9 @@ def per_text(
     make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
     fields: list[T.StructField],
     keep: list[str],
+    limit: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add columns computed from the texts of one chunk at a time, without a shuffle.
+    """Add columns computed from the texts of one chunk of ``limit`` bytes at a time, without a shuffle.
 
     ``make`` runs once per task and returns the function from a chunk's texts
     to the arrays of ``fields``.  The result has the columns of ``keep``
@@ -154,7 +155,7 @@ def per_text(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for part in chunks(batch, text):
+            for part in chunks(batch, text, limit):
                 out = function(part.column(text))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *out], names=names)
 

@@ -48,3 +48,13 @@ def test_stages_take_an_empty_table(spark, tmp_path):
     root = root_of(spark, tmp_path, benchmark=benchmark)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark).limit(0), root).count() == 0
+
+
+def test_columns_named_like_those_of_a_stage_keep_their_values(spark, tmp_path):
+    names = ["lang_pred", "lang_score", "lang_variety", "n_dropped", "matches", "doc_words", "tokens", "n_tokens"]
+    docs = documents(spark).withColumns({"lang": F.lit("xx")} | {c: F.lit(f"own {c}") for c in names})
+    root = root_of(spark, tmp_path, documents=docs, benchmark=spark.createDataFrame([(1, "a b c")], "item_id long, text string"))
+    rows = corpus_pipeline.run(spark, root)
+    assert len(rows.columns) == len(set(rows.columns)) and set(rows.columns) == set(docs.columns)
+    row = rows.first()
+    assert all(row[c] == f"own {c}" for c in names[:-2]) and isinstance(row["n_tokens"], int)

@@ -45,6 +45,7 @@ def test_encoding_round_trip(spark, tokens):
     rows = texts()
     both = byte_pairs.decode(byte_pairs.encode(documents(spark, rows), tokens), tokens).collect()
     assert {r["doc_id"]: bytes(r["decoded"]) for r in both} == {i: (t or "").encode() for i, t in enumerate(rows)}
+    assert sorted(byte_pairs.round_trip(documents(spark, rows), tokens).collect(), key=lambda r: r["doc_id"]) == sorted(both, key=lambda r: r["doc_id"])
     assert byte_pairs.encode(documents(spark).limit(0), tokens).count() == 0
 
 
