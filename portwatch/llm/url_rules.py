@@ -33,10 +33,9 @@ def canonical_url(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m|blog)\.", ""), F.regexp_replace(path, r"(\.html|/)$", ""))
 
 
-def _prefixes(host: str, path: str, lengths: list[int]) -> Column:
-    """The host and each domain above it, followed by each beginning of the path of a length that rules have."""
-    labels = F.split(host, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def _prefixes(host: str, path: str, labels: int, lengths: list[int]) -> Column:
+    """Each domain that the host is in, of up to so many labels, followed by each beginning of the path of a length that rules have."""
+    domains = F.array_distinct(F.array(*(F.substring_index(host, ".", -i) for i in range(1, labels + 1))))
     starts = F.array(*(F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths))
     starts = F.filter(starts, lambda s: s.isNotNull())
     return F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat(F.lit("rule "), d, F.lit(" "), s))))
@@ -55,7 +54,9 @@ def judge_urls(
     without ``://`` have an empty host and path and get the default.
     """
     spark = pages.sparkSession
-    lengths = [r.n for r in rules.select(F.length("path").alias("n")).distinct().collect() if r.n is not None]
+    sizes = rules.select(F.length("path").alias("path"), F.size(F.split("host", r"\.")).alias("labels")).distinct().collect()
+    lengths = sorted({r.path for r in sizes if r.path is not None})
+    labels = max((r.labels or 1 for r in sizes), default=1)
     entries = rules.select(
         F.concat(F.lit("rule "), "host", F.lit(" "), "path").alias("entry"),
         F.struct(F.length(F.concat("host", "path")).alias("size"), F.length("host").alias("host_size"),
@@ -76,7 +77,7 @@ def judge_urls(
 
     judged = pages.select(key, url_host(url).alias("host"), url_path(url).alias("path"))
     address = judged.select("host", "path").distinct()
-    asked = F.concat(_prefixes("host", "path", lengths), F.array(F.concat(F.lit("page "), canonical_url(F.col("host"), F.col("path")))))
+    asked = F.concat(_prefixes("host", "path", labels, lengths), F.array(F.concat(F.lit("page "), canonical_url(F.col("host"), F.col("path")))))
     possible = address.select("host", "path", F.explode(asked).alias("entry")).where(may_be_listed(F.xxhash64("entry")))
     best = possible.join(entries, "entry").groupBy("host", "path").agg(F.max("found").alias("found"))
     return judged.join(best, ["host", "path"], "left").select(

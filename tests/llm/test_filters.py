@@ -42,7 +42,7 @@ def test_line_job_uses_no_python_and_takes_empty_tables(spark):
 def test_longest_url_rule_wins_and_lists_decide_on_the_rest(spark, tmp_path):
     urls = ["https://WWW.Example.com/en/1?x=://", "http://example.com/en/", "http://a.example.com/en/x", "ftp://notexample.com/en/", "http://com",
             "http://com/", "x.net/es/1", "http://x.net/es/1#a", "http://x.net/fr", "http://www.spam-farm.org/a.html?q", "http://m.spam-farm.org/a/",
-            "http://fine.org/a", None, "", "://", "http:///p", "http://x.net:80/es/"]
+            "http://fine.org/a", None, "", "://", "http:///p", "http://x.net:80/es/", f"http://{'a.' * 60_000}net/es/", "http://.net/fr/", "http://net./fr/"]
     pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
     got = {r["page_id"]: tuple(r)[1:] for r in jobs.judged_pages(spark, root_of(spark, tmp_path, pages=pages)).collect()}
     for i, url in enumerate(urls):
