@@ -2,15 +2,17 @@
 
 Counts of single words and word pairs are gathered from all training texts.
 The filter holds each count's order of magnitude: an n-gram counted ``c``
-times is added once for each power of two up to ``c``.  Workers get the filter
-by broadcast and read a count by asking for one power after the other until
-one is missing.  Pair counts are smoothed with the single word's probability.
-
-The filter grows with the number of n-grams.  Workers get it in slices of
-bounded size, one after the other.  If there are several, each pass over the
-texts notes what its slice knows, and the notes on a text are put together to
-score it.  Exact single-word counts serve the plain word score: the most
-frequent words are broadcast, all others are joined.
+times is added once for each power of two up to ``c``.  Workers read a count
+by asking for one power after the other until one is missing.  Pair counts are
+smoothed with the single word's probability.
+
+The filter is cut into segments.  The task that sums up the counts of a
+segment's n-grams also sets its bits, so pair counts are never written.  A
+filter of bounded size is broadcast.  A larger one stays where Spark put it:
+each text's questions are dealt to the segments in one shuffle, and the
+answers are put together to score the text.  Exact single-word counts serve
+the plain word score: the most frequent words are broadcast, all others are
+joined.
 """
 
 from __future__ import annotations
@@ -23,15 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portwatch.llm.bloom import SEGMENT_BYTES, BloomFilter, build_filter, segments_for
+from portwatch.llm.bloom import BLOCK_BYTES, has_keys, segment_bits
 from portwatch.llm.texts import SPACED_WORDS, chunks, lists, mix, per_text, words
 from portwatch.sources.storage import new_work_dir
 
-SLICE_BYTES = 64 << 20
+# Largest filter that is broadcast.
+FILTER_BYTES = 128 << 20
 BITS_PER_KEY = 8
 FREQUENT_WORDS = 200_000
 
-# Weight of the single word's probability against the pair's counts.
+# Weight of the single word's probability against the pair's counts; held-out prose scores best near this value.
 SMOOTHING = 1000.0
 # Added to every single word's count.
 ADDED = 0.1
@@ -65,12 +68,17 @@ def _counted(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.
     return values[first], np.diff(ends) if weights is None else np.add.reduceat(weights, first)
 
 
+def _part(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each hash lies in."""
+    return (((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
 def _counter(parts: int):
     def packed(tokens: list[np.ndarray]):
         stream = np.concatenate(tokens)
         for order, grams in ((1, stream), (2, np.concatenate([_pairs(t) for t in tokens]))):
             values, n = _counted(grams)
-            part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            part = _part(values, parts)
             cuts = np.flatnonzero(np.diff(part, prepend=part[0])).tolist()
             for a, b in zip([0, *cuts], [*cuts, len(values)]):
                 yield order, int(part[a]), values[a:b].tobytes(), n[a:b].astype(np.uint32).tobytes()
@@ -97,50 +105,70 @@ def _counter(parts: int):
     return run
 
 
-def _sum_counts(table: pa.Table) -> pa.Table:
-    order = table.column("order")[0].as_py()
-    values = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
-    n = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).astype(np.int64)
-    values, n = _counted(values, n)
-    kept = n >= order  # a pair seen once tells nothing that smoothing doesn't
-    return pa.table({"order": np.full(kept.sum(), order, np.int32), "gram": values[kept].view(np.int64), "n": n[kept]})
+def _summer(bits_per_key: int):
+    def sum_counts(table: pa.Table) -> pa.Table:
+        """The filter's segment of these n-grams and, for single words, a row for each with its count."""
+        order, part = table.column("order")[0].as_py(), table.column("part")[0].as_py()
+        values = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint32).astype(np.int64)
+        values, n = _counted(values, n)
+        levels = np.log2(n).astype(np.int64) + 1
+        keys = np.concatenate([_level_keys(values[levels >= k], k) for k in range(1, levels.max() + 1)])
+        bits = segment_bits(keys, -(-len(keys) * bits_per_key // (8 * BLOCK_BYTES)))
+        words = len(values) if order == 1 else 0
+        none = pa.nulls(1, pa.int64())
+        return pa.table({
+            "order": np.full(words + 1, order, np.int32), "part": np.full(words + 1, part),
+            "gram": pa.concat_arrays([none, pa.array(values[:words].view(np.int64))]), "n": pa.concat_arrays([none, pa.array(n[:words])]),
+            "bits": pa.concat_arrays([pa.array([bits], pa.binary()), pa.nulls(words, pa.binary())]),
+        })
 
+    return sum_counts
 
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``order`` (1 or 2), ``gram`` (hash) and ``n`` of all words and of the word pairs that occur again."""
-    docs = docs.select(F.col(text).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = docs.mapInArrow(_counter(size // _SUMMED_BYTES + 1), "order int, part long, grams binary, counts binary")
-    return packed.groupBy("order", "part").applyInArrow(_sum_counts, "order int, gram long, n long")
 
-
-def _levels(counts: np.ndarray) -> np.ndarray:
-    return np.log2(np.maximum(counts, 1)).astype(np.int64) + 1
+def count_ngrams(docs: DataFrame, parts: int, text: str = "text", bits_per_key: int = BITS_PER_KEY) -> DataFrame:
+    """``gram`` (hash) and ``n`` of all words, and in rows of their own the ``bits`` of each segment (``order``, ``part``) of the filter."""
+    packed = docs.select(F.col(text).alias("text")).mapInArrow(_counter(parts), "order int, part long, grams binary, counts binary")
+    return packed.groupBy("order", "part").applyInArrow(_summer(bits_per_key), "order int, part long, gram long, n long, bits binary")
 
 
 def _level_keys(grams: np.ndarray, level: int) -> np.ndarray:
     return mix(grams + np.uint64(level * 0xA0761D6478BD642F % 2**64))
 
 
-def _keys_of_counts(table: pa.Table) -> np.ndarray:
-    grams, levels = table.column("gram").to_numpy().view(np.uint64), _levels(table.column("n").to_numpy())
-    return np.concatenate([_level_keys(grams[levels >= k], k) for k in range(1, levels.max() + 1)])
-
-
-def _levels_in(known: BloomFilter, grams: np.ndarray) -> np.ndarray:
-    """For each n-gram the number of powers of two that the filter has without a gap; 0 outside its slice."""
-    level, left = np.zeros(len(grams), np.uint8), np.flatnonzero(known.covers(grams))
+def _levels_in(words: np.ndarray, grams: np.ndarray, first: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """For each n-gram the number of powers of two that its segment has without a gap."""
+    level, left = np.zeros(len(grams), np.uint8), np.flatnonzero(blocks)
     k = 1
-    while len(left := left[known.has(_level_keys(grams[left], k), grams[left])]):
+    while len(left := left[has_keys(words, _level_keys(grams[left], k), first[left], blocks[left])]):
         level[left] = k
         k += 1
     return level
 
 
-def _token_levels(known: BloomFilter, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Levels of each token and of its pair with the one before it."""
-    different, place = np.unique(tokens, return_inverse=True)
-    return _levels_in(known, different)[place], _levels_in(known, _pairs(tokens))
+@dataclass
+class CountFilter:
+    """The whole filter: each segment has ``blocks`` blocks of ``words`` from ``first`` on, those of single words before those of pairs."""
+
+    words: np.ndarray
+    first: np.ndarray
+    blocks: np.ndarray
+
+    def levels(self, grams: np.ndarray, order: int) -> np.ndarray:
+        parts = len(self.first) // 2
+        segment = _part(grams, parts) + (order - 1) * parts
+        return _levels_in(self.words, grams, self.first[segment], self.blocks[segment])
+
+
+def _whole_filter(counts: DataFrame, parts: int) -> CountFilter:
+    """Gather the segments; their size was checked before."""
+    pieces, first, blocks, at = [np.zeros(0, np.uint64)], np.zeros(2 * parts, np.int64), np.zeros(2 * parts, np.int64), 0
+    for row in counts.where("bits is not null").select("order", "part", "bits").toLocalIterator():
+        segment = (row.order - 1) * parts + row.part
+        pieces.append(np.frombuffer(row.bits, np.uint64))
+        first[segment], blocks[segment] = at, len(row.bits) // BLOCK_BYTES
+        at += blocks[segment]
+    return CountFilter(np.concatenate(pieces), first, blocks)
 
 
 def _typical_counts(levels: np.ndarray) -> np.ndarray:
@@ -154,7 +182,8 @@ class Model:
 
     tokens: int
     different: int
-    segments: int
+    parts: int
+    filter_bytes: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
 
@@ -167,29 +196,25 @@ class Model:
         before = np.roll(single, 1)
         return np.log10((np.minimum(_typical_counts(pair), before) + SMOOTHING * self.chance(single)) / (before + SMOOTHING))
 
-    def slices(self) -> list[range]:
-        """The filter's segments, as many at a time as a worker gets."""
-        step = max(1, SLICE_BYTES // SEGMENT_BYTES)
-        return [range(k, min(k + step, self.segments)) for k in range(0, self.segments, step)]
 
-
-def learn(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
-    """The model of all texts in ``docs``, and the counts that :func:`count_ngrams` finds."""
+def learn(docs: DataFrame, text: str = "text", bits_per_key: int = BITS_PER_KEY) -> tuple[Model, DataFrame]:
+    """The model of all texts in ``docs``, and what :func:`count_ngrams` finds."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "ngrams")
-    count_ngrams(docs, text).write.parquet(path)
+    parts = (docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // _SUMMED_BYTES + 1
+    count_ngrams(docs, parts, text, bits_per_key).write.parquet(path)
     counts = spark.read.parquet(path)
-    single = counts.where("`order` = 1").select("gram", "n")
+    single = counts.where("gram is not null").select("gram", "n")
     total, different = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    keys = counts.agg(F.sum(F.floor(F.log2("n")) + 1)).first()[0] or 0
+    size = counts.agg(F.sum(F.octet_length("bits"))).first()[0] or 0
 
     top = single.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).toArrow()
     frequent, n = top.column("gram").to_numpy().view(np.uint64), top.column("n").to_numpy()
     order = np.argsort(frequent)
-    return Model(total, different, segments_for(keys, BITS_PER_KEY), frequent[order], n[order]), counts
+    return Model(total, different, parts, size, frequent[order], n[order]), counts
 
 
-def _scorer(model: Model, known: BloomFilter | None):
+def _scorer(model: Model, known: CountFilter | None):
     """Scores by words, and by pairs if the whole filter is at hand."""
 
     def scores(texts: pa.Array) -> list[pa.Array]:
@@ -204,7 +229,9 @@ def _scorer(model: Model, known: BloomFilter | None):
         if known is None:
             score = pa.nulls(len(sizes), pa.float64())
         else:
-            score = pa.array(np.add.reduceat(model.log_chances(*_token_levels(known, tokens)), starts))
+            different, place = np.unique(tokens, return_inverse=True)
+            single, pair = known.levels(different, 1)[place], known.levels(_pairs(tokens), 2)
+            score = pa.array(np.add.reduceat(model.log_chances(single, pair), starts))
         return [
             pa.array(sizes), pa.array(np.add.reduceat((~other).astype(np.int64), starts)), pa.array(np.add.reduceat(plain, starts)), score,
             lists(tokens[other].view(np.int64), np.add.reduceat(other.astype(np.int64), starts)),
@@ -213,22 +240,53 @@ def _scorer(model: Model, known: BloomFilter | None):
     return scores
 
 
-def _noter(known: BloomFilter):
-    """Notes on a text: places of the n-grams that the slice knows, tokens first and then pairs, and their levels."""
+def _binaries(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Binary values that hold the numbers from each ``first`` to the next."""
+    offsets = (np.append(first, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def notes(texts: pa.Array) -> list[pa.Array]:
-        tokens, sizes = _tokens(texts)
-        single, pair = _token_levels(known, tokens)
-        places, levels, start = [], [], 0
-        for n in sizes.tolist():
-            both = np.concatenate([single[start : start + n], pair[start : start + n]])
-            at = np.flatnonzero(both)
-            places.append(at.astype(np.uint32).tobytes())
-            levels.append(both[at].tobytes())
-            start += n
-        return [pa.array(sizes), pa.array(places, pa.binary()), pa.array(levels, pa.binary())]
 
-    return notes
+def _questions(parts: int):
+    """Each text's n-grams by segment, with their places: those of its tokens first, then those of its pairs."""
+    def ask(texts: pa.Array) -> list[pa.Array]:
+        tokens, sizes = _tokens(texts)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        pairs = _pairs(tokens)
+        grams, place, text = np.append(tokens, pairs), np.append(place, place + sizes[text]), np.append(text, text)
+        segment = np.append(_part(tokens, parts), _part(pairs, parts) + parts)
+        order = np.lexsort((segment, text))
+        grams, place, text, segment = grams[order], place[order].astype(np.uint32), text[order], segment[order]
+        first = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(segment) != 0)))
+        asked = pa.StructArray.from_arrays(
+            [pa.array(segment[first]), _binaries(place, first), _binaries(grams, first)], names=["segment", "places", "grams"])
+        return [pa.array(sizes), lists(asked, np.bincount(text[first], minlength=len(sizes)))]
+
+    return ask
+
+
+def _answer(batches):
+    """Levels of the n-grams asked for; a segment's bits come before its questions."""
+    held, words = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        segment = batch.column("segment").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(segment)) + 1).tolist(), len(segment)]
+        for a, b in zip(cuts, cuts[1:]):
+            rows = batch.slice(a, b - a)
+            if len(rows) and held != segment[a]:
+                bits = rows.column("bits")[0].as_py()
+                held, words = segment[a], np.frombuffer(bits or b"", np.uint64)
+                rows = rows.slice(0 if bits is None else 1)
+            if not len(rows):
+                continue
+            asked = rows.column("grams").to_pylist()
+            grams = np.frombuffer(b"".join(asked), np.uint64)
+            blocks = np.full(len(grams), len(words) * 8 // BLOCK_BYTES)
+            levels = _levels_in(words, grams, np.zeros(len(grams), np.int64), blocks)
+            sizes = np.array([len(g) // 8 for g in asked])
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("id"), rows.column("n_tokens"), rows.column("places"), _binaries(levels, np.cumsum(sizes) - sizes)],
+                names=["id", "n_tokens", "places", "levels"])
 
 
 def _score_notes(model: Model):
@@ -245,21 +303,18 @@ def _score_notes(model: Model):
     return run
 
 
-def _score_by_slices(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """``id`` and ``score`` of every text, with one pass over the texts for each slice of the filter."""
-    spark = docs.sparkSession
-    path = new_work_dir(spark, "levels")
-    fields = [T.StructField("n_tokens", T.LongType()), T.StructField("places", T.BinaryType()), T.StructField("levels", T.BinaryType())]
-    for part in model.slices():
-        known = spark.sparkContext.broadcast(_filter(counts, model, part))
-        per_text(docs, "text", lambda known=known: _noter(known.value), fields, ["id"]).write.mode("append").parquet(path)
-        known.destroy()
-    notes = spark.read.parquet(path).groupBy("id", "n_tokens").agg(F.collect_list(F.struct("places", "levels")).alias("notes"))
-    return notes.mapInArrow(_score_notes(model), T.StructType([docs.schema["id"], T.StructField("score", T.DoubleType())]))
-
-
-def _filter(counts: DataFrame, model: Model, part: range) -> BloomFilter:
-    return build_filter(counts.select("gram", "n"), "gram", model.segments, _keys_of_counts, part)
+def _score_by_segments(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    """``id`` and ``score`` of every text, with the questions dealt to the filter's segments."""
+    key, parts = docs.schema["id"], model.parts
+    long, raw = T.LongType(), T.BinaryType()
+    question = T.StructType([T.StructField("segment", long), T.StructField("places", raw), T.StructField("grams", raw)])
+    fields = [T.StructField("n_tokens", long), T.StructField("asked", T.ArrayType(question))]
+    asked = per_text(docs, "text", lambda: _questions(parts), fields, ["id"]).select("id", "n_tokens", F.inline("asked"))
+    bits = counts.where("bits is not null").select(((F.col("order") - 1) * parts + F.col("part")).alias("segment"), "bits")
+    dealt = asked.unionByName(bits, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.isnull("bits"))
+    answers = dealt.mapInArrow(_answer, T.StructType([key, fields[0], T.StructField("places", raw), T.StructField("levels", raw)]))
+    notes = answers.groupBy("id", "n_tokens").agg(F.collect_list(F.struct("places", "levels")).alias("notes"))
+    return notes.mapInArrow(_score_notes(model), T.StructType([key, T.StructField("score", T.DoubleType())]))
 
 
 def score_texts(docs: DataFrame, model: Model, counts: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,8 +327,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, key: str = "do
     Keys are unique and not null.
     """
     spark = docs.sparkSession
-    slices = model.slices()
-    known = _filter(counts, model, slices[0]) if len(slices) == 1 else None
+    known = _whole_filter(counts, model.parts) if model.filter_bytes <= FILTER_BYTES else None
     shared = spark.sparkContext.broadcast((model, known))
     long, real = T.LongType(), T.DoubleType()
     fields = [T.StructField(n, t) for n, t in (
@@ -283,8 +337,8 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, key: str = "do
     per_text(docs, "text", lambda: _scorer(*shared.value), fields, ["id"]).write.parquet(path)
     scored = spark.read.parquet(path)
     if known is None:
-        scored = scored.drop("score").join(_score_by_slices(docs, model, counts), "id")
-    single = counts.where("`order` = 1").select("gram", "n")
+        scored = scored.drop("score").join(_score_by_segments(docs, model, counts), "id")
+    single = counts.where("gram is not null").select("gram", "n")
     base = model.tokens + ADDED * (model.different + 1)
     others = scored.select("id", F.explode("others").alias("gram")).join(single, "gram", "left").groupBy("id").agg(
         F.count("n").alias("more_known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + ADDED) / base)).alias("more"))

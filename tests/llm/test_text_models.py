@@ -75,19 +75,39 @@ def test_word_scores_are_exact_and_held_out_pairs_score_better(spark, tmp_path,
     assert sum(r["score"] for r in patterned) > sum(r["base_score"] for r in patterned)
 
 
-def test_a_filter_in_slices_scores_as_a_whole_one(spark, monkeypatch):
+def test_a_filter_too_large_to_broadcast_scores_as_a_whole_one(spark, monkeypatch):
     docs = documents(spark)
 
     def scores():
         return {r["doc_id"]: r["score"] for r in language_model.score_texts(docs, *language_model.learn(docs)).collect()}
 
-    monkeypatch.setattr(language_model, "BITS_PER_KEY", 1 << 11)
+    monkeypatch.setattr(language_model, "_SUMMED_BYTES", 1 << 10)
     whole = scores()
-    monkeypatch.setattr(language_model, "SLICE_BYTES", 1 << 17)
-    assert len(language_model.learn(docs)[0].slices()) > 2
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 0)
     assert scores() == pytest.approx(whole)
 
 
+def test_pair_scores_equal_a_plain_model(spark):
+    rows = texts()
+    docs = documents(spark, rows)
+    streams = {i: ["\n", *spaced_words(t), "\n"] for i, t in enumerate(rows)}
+    single = Counter(w for s in streams.values() for w in s[1:])
+    pairs = Counter(p for s in streams.values() for p in zip(s, s[1:]))
+    total, weight = sum(single.values()), language_model.SMOOTHING
+
+    def typical(n):
+        return n if n < 2 else 1.5 * 2 ** int(math.log2(n))
+
+    def chance(before, word):
+        alone = (typical(single[word]) + 0.1) / (total + 0.1 * (len(single) + 1))
+        return (min(typical(pairs[before, word]), typical(single[before])) + weight * alone) / (typical(single[before]) + weight)
+
+    expected = {i: sum(math.log10(chance(*p)) for p in zip(s, s[1:])) for i, s in streams.items()}
+    # With this many bits a key the filter makes no mistakes on so small a corpus.
+    got = language_model.score_texts(docs, *language_model.learn(docs, bits_per_key=1 << 11)).collect()
+    assert {r["doc_id"]: r["score"] for r in got} == pytest.approx(expected)
+
+
 def test_scores_without_any_training_text(spark):
     model, counts = language_model.learn(documents(spark).limit(0))
     scored = language_model.score_texts(documents(spark, ["a b", None]), model, counts).collect()
