@@ -1,11 +1,16 @@
 """Benchmark decontamination: verbatim passages of test items in training documents.
 
 The training texts are cut into shards inside Spark's tasks.  Each shard gets
-a suffix array over its words, every suffix of every test item is looked up
-in it by binary search, and neighbouring hits grow into the longest verbatim
-matches.  Words that no test item uses are one and the same separator: a
-match cannot reach across one, so suffixes that meet one too soon are left
-out of the array.  No row is shuffled.
+a suffix array over its words, every different suffix of the test items is
+looked up in it by binary search, and neighbouring hits grow into the longest
+matches.  Words that no test item uses are one and the same separator: a match
+cannot reach across one, so suffixes that meet one too soon are left out of
+the array.  No row is shuffled.
+
+A word of a text begins at most one different suffix of each length, so the
+hits never outnumber the words much, however often texts and items repeat
+themselves or each other.  Runs of hits are found once for all items that
+share the same suffixes, and only then listed for each item.
 """
 
 from __future__ import annotations
@@ -18,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portwatch.llm.texts import PLAIN_WORDS, lists, per_text, words
+from portwatch.llm.texts import PLAIN_WORDS, lists, mix, per_text, words
+from portwatch.sources.storage import new_work_dir
 
 # Test text searched for in one pass over the documents; a larger test set takes more passes.
 BLOCK_BYTES = 16 << 20
@@ -31,7 +37,11 @@ MATCH = T.StructType([
 
 
 class TestSuffixes:
-    """The suffixes of the test items, cut to one window each, as sortable keys."""
+    """The different suffixes of the test items, cut to one window each, as sortable keys.
+
+    Suffixes of one length that stand in the same items make a group; group
+    ``g`` has the items ``members[first[g]:first[g + 1]]``.
+    """
 
     def __init__(self, ids: list[str | None], texts: list[str | None], window: int):
         w = words(pa.array(texts, pa.string()), PLAIN_WORDS)
@@ -39,13 +49,38 @@ class TestSuffixes:
         self.vocabulary = np.unique(w.hashes)
         size = np.minimum(w.counts, window)
         per_item = np.where(w.counts > 0, w.counts - size + 1, 0)
-        self.item = np.repeat(np.arange(len(ids)), per_item)
-        self.word = np.arange(per_item.sum()) - np.repeat(np.cumsum(per_item) - per_item, per_item)
-        self.size = size[self.item]
-        self.shortest = int(self.size.min()) if len(self.size) else window
+        item = np.repeat(np.arange(len(ids)), per_item)
+        at = np.arange(per_item.sum()) - np.repeat(np.cumsum(per_item) - per_item, per_item) + w.first[item]
+        size = size[item]
+        self.shortest = int(size.min()) if len(size) else window
         tokens = np.searchsorted(self.vocabulary, w.hashes) + 1
-        self.low = _keys(tokens, w.first[self.item] + self.word, self.size, window)
-        self.high = _keys(tokens, w.first[self.item] + self.word, self.size, window, pad=0xFFFFFFFF)
+        self.low, one, suffix = np.unique(_keys(tokens, at, size, window), return_index=True, return_inverse=True)
+        self.high = _keys(tokens, at[one], size[one], window, pad=0xFFFFFFFF)
+        self.size = size[one]
+
+        owners = np.unique(suffix * len(ids) + item)
+        suffix, item = owners // max(1, len(ids)), owners % max(1, len(ids))
+        start = np.searchsorted(suffix, np.arange(len(self.low) + 1))
+        owned_by = np.append(np.uint64(0), np.cumsum(mix(item.astype(np.uint64) + np.uint64(1))))
+        same = mix(owned_by[start[1:]] - owned_by[start[:-1]]) + self.size.astype(np.uint64)
+        _, one, self.group = np.unique(same, return_index=True, return_inverse=True)
+        self.first = np.append(0, np.cumsum(np.diff(start)[one]))
+        self.members = item[_ranges(start[one], np.diff(start)[one])]
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The ``n`` numbers from each ``first`` on, one range after the other."""
+    return np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
+def _runs(owner: np.ndarray, text: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Join ranges of one owner and text that follow each other without a gap."""
+    order = np.lexsort((first, owner))
+    owner, text, first, last = owner[order], text[order], first[order], last[order]
+    new = np.ones(len(first), bool)
+    new[1:] = (np.diff(owner) != 0) | (np.diff(text) != 0) | (first[1:] != last[:-1] + 1)
+    begin = np.flatnonzero(new)
+    return owner[begin], text[begin], first[begin], last[np.append(begin[1:], len(first))[: len(begin)] - 1]
 
 
 def _keys(tokens: np.ndarray, at: np.ndarray, size: np.ndarray, depth: int, pad: int = 0) -> np.ndarray:
@@ -70,19 +105,19 @@ def _search(texts: pa.Array, test: TestSuffixes) -> list[pa.Array]:
     order = np.argsort(keys)
     array, keys = suffixes[order], keys[order]
     lo, hi = np.searchsorted(keys, test.low), np.searchsorted(keys, test.high, side="right")
-    n = hi - lo
-    query = np.repeat(np.arange(len(n)), n)
-    at = array[np.repeat(lo - (np.cumsum(n) - n), n) + np.arange(n.sum())]
-    # Hits of one item on one diagonal that follow each other make one longer match.
-    item, diagonal = test.item[query], at - test.word[query]
-    order = np.lexsort((at, diagonal, item))
-    item, diagonal, at, size = item[order], diagonal[order], at[order], test.size[query][order]
+    hit = np.repeat(np.arange(len(lo)), hi - lo)
+    at = array[_ranges(lo, hi - lo)]
     text = np.searchsorted(w.first, at, side="right") - 1
-    new = np.ones(len(at), bool)
-    new[1:] = (np.diff(item) != 0) | (np.diff(diagonal) != 0) | (np.diff(at) != 1) | (np.diff(text) != 0)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at))[: len(first)] - 1
-    text, item, begin, end = text[first], item[first], at[first], at[last] + size[last]
+    group, text, begin, last = _runs(test.group[hit], text, at, at)
+    shared = np.diff(test.first)[group]
+    size = np.zeros(len(test.first) - 1, int)
+    size[test.group] = test.size
+    # All suffixes of an item have one length, so its matches end that many words after the last hit begins.
+    of_item = np.zeros(len(test.ids), int)
+    of_item[test.members] = np.repeat(size, np.diff(test.first))
+    item, text, begin, last = _runs(
+        test.members[_ranges(test.first[group], shared)], *(np.repeat(x, shared) for x in (text, begin, last)))
+    end = last + of_item[item]
     order = np.lexsort((item, begin, text))
     text, item, begin, end = text[order], item[order], begin[order], end[order]
     found = pa.StructArray.from_arrays(
@@ -102,13 +137,14 @@ def find_matches(
 ) -> DataFrame:
     """Add ``doc_words`` and ``matches`` (item_id, first word, length) to every row of ``docs``.
 
-    A match is a longest run of words shared with a test item, of at least
-    ``window`` words or the whole of a shorter item.  Words are runs of
+    A match is a longest run of words all of whose windows stand in the test
+    item; a window has ``window`` words, or is the whole of a shorter item.
+    Words are runs of
     letters, digits and non-ASCII characters, A-Z lower-cased.  Null and
     empty texts have no words and no matches, and so have all documents if
     there are no items.  Items are broadcast in blocks of ``block_bytes``;
-    a larger test set is searched for in as many passes, whose matches are
-    put together for each row.
+    a larger test set is searched for in as many passes.  Each pass but the
+    last writes its rows, so only one block is in memory at a time.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("t"))
@@ -119,17 +155,28 @@ def find_matches(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "t"), F.lit(blocks)) == block).collect()
         test = spark.sparkContext.broadcast(TestSuffixes([r.id for r in rows], [r.t for r in rows], window))
-        before = found.withColumnRenamed("matches", "earlier") if block else found
+        before = found.withColumnRenamed("matches", "__earlier") if block else found
         found = per_text(before, text, _searcher(test), fields, before.columns)
         if block:
-            found = found.withColumn("matches", F.concat("earlier", "matches")).drop("earlier")
+            found = found.withColumn("matches", F.concat("__earlier", "matches")).drop("__earlier")
+        if block < blocks - 1:
+            path = new_work_dir(spark, "matches")
+            found.write.parquet(path)
+            found = spark.read.parquet(path)
+            test.destroy()
     return found
 
 
 def hit_words(matches: str) -> F.Column:
     """How many words of the document lie in at least one match."""
-    covered = F.transform(matches, lambda m: F.sequence(m["word"], m["word"] + m["n_words"] - 1))
-    return F.size(F.array_distinct(F.flatten(covered))).cast("bigint")
+    ranges = F.array_sort(F.transform(matches, lambda m: F.struct(m["word"].alias("first"), (m["word"] + m["n_words"]).alias("end"))))
+    none = F.struct(F.lit(0).cast("bigint").alias("end"), F.lit(0).cast("bigint").alias("n"))
+
+    def add(so_far: F.Column, r: F.Column) -> F.Column:
+        end = F.greatest(so_far["end"], r["end"])
+        return F.struct(end.alias("end"), (so_far["n"] + end - F.greatest(so_far["end"], r["first"])).alias("n"))
+
+    return F.aggregate(ranges, none, add, lambda total: total["n"])
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:

@@ -46,3 +46,15 @@ def test_longest_match_and_empty_tables(spark):
     assert [tuple(m) for m in find_matches(docs, table).first()["matches"]] == [("a", 2, 18)]
     assert find_matches(docs, table.limit(0)).first()["matches"] == []
     assert find_matches(docs.limit(0), table).count() == 0
+
+
+def test_texts_and_items_of_one_word_repeated(spark):
+    # Made-up worst case: every window of the text stands at every place of the items.
+    table = spark.createDataFrame([("a", "so " * 2_000), ("b", "so " * 12), ("c", "so"), ("d", "so it")], "item_id string, text string")
+    found = find_matches(documents(spark, ["so " * 100_000, "so " * 9, "and so it goes"]), table).withColumn("hit", hit_words("matches"))
+    rows = {r["doc_id"]: (r["hit"], [tuple(m) for m in r["matches"]]) for r in found.collect()}
+    assert rows == {
+        0: (100_000, [("a", 0, 100_000), ("b", 0, 100_000), ("c", 0, 100_000)]),
+        1: (9, [("c", 0, 9)]),
+        2: (2, [("c", 1, 1), ("d", 1, 2)]),
+    }
