@@ -130,6 +130,11 @@ def demographics_race_pivot(demographics: DataFrame) -> DataFrame:
 PORT_PLACEHOLDERS = ("No PORT Code", "Collapsed")
 
 
+def real_ports(dim_city: DataFrame) -> DataFrame:
+    """The port dimension without placeholder names."""
+    return dim_city.where(~starts_with_any("city_name", PORT_PLACEHOLDERS))
+
+
 def unmatched_port_cities(
     dim_city: DataFrame, demographics: DataFrame, temperatures: DataFrame, country: str = HOME_COUNTRY
 ) -> DataFrame:
@@ -138,7 +143,7 @@ def unmatched_port_cities(
     Both sides are first reduced to the port names by a semi-join, so only
     matching names are aggregated.
     """
-    ports = dim_city.where(~starts_with_any("city_name", PORT_PLACEHOLDERS))
+    ports = real_ports(dim_city)
     names = ports.select(F.col("city_name").alias("name"))
     demo_hits = demographics.join(names, demographics["City"] == names["name"], "left_semi").select(
         F.col("City").alias("d_name")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portwatch.operators import cities as C
 from portwatch.operators import tables
+from portwatch.operators.spellings import spelling_candidates
 from portwatch.plans.common import city_demographics, dimension, fact_rows
 from portwatch.plans.profile import city_profile_rows
 from portwatch.sources.inputs import read_input
+from portwatch.specs import HOME_COUNTRY
 
 
 def _per_capita(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
@@ -60,6 +63,16 @@ def unmatched_port_cities(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def city_spelling_candidates(spark: SparkSession, root: str, letters_per_edit: int = 3) -> DataFrame:
+    """City names that ports, demographics and home temperatures seem to spell differently, which joins by name lose."""
+    home = read_input(spark, root, "temperatures").where(F.col("Country") == HOME_COUNTRY)
+    return spelling_candidates({
+        "ports": C.real_ports(dimension(spark, root, "dim_city")).select("city_name"),
+        "demographics": read_input(spark, root, "demographics").select("City"),
+        "temperatures": home.select("City"),
+    }, letters_per_edit)
+
+
 def port_state_mismatch_report(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Per port, arrivals whose address state differs from the port's state."""
     return C.port_state_mismatch_report(

@@ -60,17 +60,21 @@ def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int
     return rows.where(F.col("batch") < batch_id).select(*schema.names)
 
 
+def _of_same_months(written: DataFrame, df: DataFrame, months: tuple[str, str]) -> DataFrame:
+    """Written rows whose year and month both occur in ``df``, as a filter by value that leaves other partitions unread."""
+    found = df.agg(*(F.collect_set(m).alias(m) for m in months)).first()
+    for m in months:
+        written = written.where(F.col(m).isin(found[m]) | F.col(m).isNull())
+    return written
+
+
 def _write_new(df: DataFrame, batch_id: int, path: str, months: tuple[str, str]) -> None:
     """Write the batch's rows that no earlier batch wrote, once each, partitioned by file month and batch.
 
-    Only the months in the batch are compared.  A batch that is run again
-    after a restart replaces its own partitions.
+    Only the partitions of the batch's years and months are read again.  A
+    batch that is run again after a restart replaces its own partitions.
     """
-    spark = df.sparkSession
-    touched = df.select(*months).distinct()
-    earlier = _earlier(spark, path, df.schema, batch_id)
-    same_month = [earlier[m].eqNullSafe(touched[m]) for m in months]
-    new = df.subtract(earlier.join(F.broadcast(touched), same_month, "left_semi"))
+    new = df.subtract(_of_same_months(_earlier(df.sparkSession, path, df.schema, batch_id), df, months))
     write_table(new.withColumn("batch", F.lit(batch_id)), path, partition_by=[*months, "batch"], overwrite="dynamic")
 
 
@@ -213,3 +217,42 @@ def streaming_watermarked_port_counts(
     )
     run_until_caught_up(q)
     return spark.read.schema(counts.schema).parquet(f"{out}/port_windows.parquet")
+
+
+def record_corrections(stream: DataFrame, max_months: int = 3) -> DataFrame:
+    """Each version of an arrival record with every later one that changes its departure or address.
+
+    Both come from one stream that brings one file month after another.  A
+    later version belongs to the same file month or one of the ``max_months``
+    after it; a version that no further month can match is forgotten.  Rows
+    without ``dtadfile`` are left out, repeated rows change nothing.
+    """
+    # On this clock every month has 31 days, so a number of months is a fixed time.
+    month = F.timestamp_seconds((F.col("i94yr") * 12 + F.col("i94mon")).cast("bigint") * 31 * 86400)
+    columns = ["cicid", "i94yr", "i94mon", "dtadfile", "depdate", "i94addr"]
+
+    def versions(side: str) -> DataFrame:
+        rows = stream.where(F.col("dtadfile").isNotNull() & F.col("cicid").isNotNull())
+        rows = rows.select(*(F.col(c).alias(f"{side}_{c}") for c in columns), month.alias(f"{side}_month"))
+        return rows.withWatermark(f"{side}_month", "1 day").dropDuplicates()
+
+    changed = ~F.col("old_depdate").eqNullSafe(F.col("new_depdate")) | ~F.col("old_i94addr").eqNullSafe(F.col("new_i94addr"))
+    pairs = versions("old").join(versions("new"), (F.col("old_cicid") == F.col("new_cicid")) & changed & F.expr(
+        f"new_dtadfile > old_dtadfile AND new_month >= old_month AND new_month <= old_month + INTERVAL {31 * max_months} DAYS"))
+    return pairs.select(F.col("old_cicid").alias("cicid"), *(f"{side}_{c}" for side in ("old", "new") for c in columns[1:]))
+
+
+def streaming_record_corrections(
+    spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None, max_months: int = 3,
+) -> DataFrame:
+    """Arrival records matched with their later corrections while both flow in; returns the pairs written."""
+    out = out_root or new_work_dir(spark, "stream_corrections")
+    pairs = record_corrections(arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger), max_months)
+    q = (
+        pairs.writeStream.outputMode("append").format("parquet")
+        .option("checkpointLocation", f"{out}/checkpoint")
+        .option("path", f"{out}/corrections.parquet")
+        .trigger(availableNow=True).start()
+    )
+    run_until_caught_up(q)
+    return spark.read.schema(pairs.schema).parquet(f"{out}/corrections.parquet")

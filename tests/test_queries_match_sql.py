@@ -86,6 +86,7 @@ CASES = {
     "parties": (arrivals.travel_parties, "travel_parties"),
     "series_breaks": (climate.temperature_series_breaks, "temperature_series_breaks"),
     "neighbours": (climate.temperature_neighbour_check, "temperature_neighbour_check"),
+    "spellings": (cities.city_spelling_candidates, "city_spelling_candidates"),
     "carrier_routes": (arrivals.carrier_route_share, "carrier_route_share"),
     "stream_by_month": (streams.streaming_arrivals_by_month, "arrival_rows_by_file_month"),
     "stream_port_day": (streams.streaming_port_day_counts, "arrival_rows_by_port_day"),

@@ -97,3 +97,31 @@ def test_streams_stopped_part_way_take_up_new_files_once(spark, odd, monkeypatch
     got = streams.streaming_arrivals_by_month(spark, root, month_out, max_files_per_trigger=1)
     expected = arrivals.groupBy("i94yr", "i94mon").agg(F.count("*").alias("rows"), F.count_distinct("cicid").alias("n"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_corrections_equal_sql_month_by_month_and_after_a_stop(spark, odd, duck_for):
+    arrivals = spark.read.parquet(f"{odd}/arrivals.parquet")
+    months = sorted(tuple(r) for r in arrivals.select("i94yr", "i94mon").distinct().collect())
+    root, out = tempfile.mkdtemp(prefix="stream-months-"), tempfile.mkdtemp()
+    for k, (year, month) in enumerate(months):
+        rows = arrivals.where((F.col("i94yr") == year) & (F.col("i94mon") == month))
+        rows.repartition(2, F.rand(3)).write.mode("append").parquet(f"{root}/arrivals.parquet")
+        time.sleep(1.1)  # files are taken in order of their modification time
+        if k == len(months) // 2:
+            streams.streaming_record_corrections(spark, root, out, max_files_per_trigger=1)
+    expected = duck_for(odd).execute(load("streaming_record_corrections")).fetchall()
+    ok, why = same_rows(streams.streaming_record_corrections(spark, root, out, max_files_per_trigger=1).collect(), expected)
+    assert ok, why
+    ok, why = same_rows(streams.streaming_record_corrections(spark, odd).collect(), expected)
+    assert ok, why
+    assert expected
+
+
+def test_only_the_months_of_a_batch_are_read_again(spark, tmp_path):
+    written = spark.createDataFrame([(2016.0, float(m), m) for m in range(1, 7)], "i94yr double, i94mon double, n int")
+    written.write.partitionBy("i94yr", "i94mon").parquet(str(tmp_path / "rows"))
+    batch = written.where("n = 3")
+    again = streams._of_same_months(spark.read.parquet(str(tmp_path / "rows")), batch, ("i94yr", "i94mon"))
+    assert len(again.select("_metadata.file_path").distinct().collect()) == 1
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "i94mon" in plan.split("PartitionFilters: [")[1].split("]")[0]
