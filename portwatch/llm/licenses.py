@@ -43,6 +43,17 @@ NOTICES = [
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
              "the following conditions are met"),
     Template("gpl", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    Template("lgpl", "GNU Lesser General Public License"),
+    Template("lgpl", "GNU Library General Public License"),
+    Template("agpl", "GNU Affero General Public License"),
+    Template("epl", "terms of the Eclipse Public License"),
+    Template("bsl-1.0", "Boost Software License, Version 1.0"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    Template("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template("cc0", "has waived all copyright and related or neighboring rights to this work"),
     Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     Template("cc-by-nc", "licensed under CC BY-NC"),
     Template("cc", "licensed under a Creative Commons Attribution"),

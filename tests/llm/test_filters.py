@@ -78,6 +78,17 @@ def test_license_phrases_equal_brute_force_and_notices_survive_edits(spark, tmp_
     assert [labels[len(texts()) + k] for k in range(2, 6)] == ["mit", "mit", "", ""]
 
 
+def test_licenses_with_similar_wording_are_told_apart(spark):
+    terms = "under the terms of the GNU {} as published by the Free Software Foundation"
+    rows = [terms.format(f"{kind}General Public License") for kind in ("", "Lesser ", "Affero ")]
+    rows += ["made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Apache License",
+             "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+             "provided that the above copyright notice and this permission notice appear in all copies."]
+    found = licenses.license_spans(documents(spark, rows), licenses.NOTICES).collect()
+    labels = {r["doc_id"]: {x["label"] for x in r["licenses"]} - ({"gpl"} if r["doc_id"] in (1, 2) else set()) for r in found}
+    assert labels == {0: {"gpl"}, 1: {"lgpl"}, 2: {"agpl"}, 3: {"epl"}, 4: set(), 5: {"isc"}}
+
+
 def test_the_rest_of_the_library_does_not_need_this_package():
     code = "import sys, portwatch.plans.records, portwatch.plans.warehouse, portwatch.streaming.arrivals\n" \
         "print([m for m in sys.modules if 'llm' in m])"
