@@ -2,9 +2,11 @@
 
 Lines are parsed like log messages, by a tree of fixed depth: the first level
 is the number of tokens, the next ones are the leading tokens, with all
-numbers alike.  The first line that reaches a leaf founds its template; later
+numbers alike.  The first line that reaches a leaf founds a template; later
 lines of the leaf belong to it if enough of the tokens after the leading ones
-agree place by place, so fields that vary don't matter.  A line unlike the founder is a template of its own.
+agree place by place, so fields that vary don't matter.  The other lines of
+the leaf are told apart by the tokens that several of their documents have at
+the same place, so a leaf holds any number of templates, found in one pass.
 Everything is built from SQL functions and joins.
 """
 
@@ -28,6 +30,20 @@ def _fits(line: str, other: str, leading: int, alike: float) -> Column:
     return (F.col(line) == F.col(other)) | (F.size(same) - leading >= enough)
 
 
+def _by_common_tokens(lines: DataFrame, min_docs: int, leading: int, alike: float, path: str) -> DataFrame:
+    """``id``, ``line`` and ``template`` of lines with enough tokens that ``min_docs`` documents of the leaf have at the same place."""
+    tokens = F.split("masked", " ")
+    enough = F.greatest(F.lit(_FIXED), alike * (F.size(tokens) - leading)).alias("enough")
+    placed = lines.select("id", "line", "leaf", enough, F.posexplode(tokens).alias("place", "token")).where(F.col("place") >= leading)
+    placed = placed.select("id", "line", "enough", F.xxhash64("leaf", "place", "token").alias("token"))
+    common = placed.groupBy("token").agg(F.count_distinct("id").alias("documents")).where(F.col("documents") >= min_docs)
+    # Written before the join, so that Spark can broadcast it or split a very common token.
+    common.select("token").write.parquet(path)
+    fixed = placed.join(lines.sparkSession.read.parquet(path), "token").groupBy("id", "line").agg(
+        F.sort_array(F.collect_list("token")).alias("fixed"), F.first("enough").alias("enough"))
+    return fixed.where(F.size("fixed") >= F.col("enough")).select("id", "line", F.xxhash64("fixed").alias("template"))
+
+
 def recurring_lines(
     docs: DataFrame, min_docs: int = 3, leading: int = 3, alike: float = 0.5, key: str = "doc_id", text: str = "text",
 ) -> DataFrame:
@@ -44,20 +60,39 @@ def recurring_lines(
     spaces = F.length("masked") - F.length(F.translate("masked", " ", ""))
     lines = lines.withColumn("leaf", F.xxhash64(spaces, F.substring_index("masked", " ", leading)))
     leaves = lines.groupBy("leaf").agg(F.min(F.struct("id", "line")).alias("founder"), F.max("id").alias("last"))
-    path = new_work_dir(spark, "lines")
-    lines.join(leaves.where("founder.id < last").drop("last"), "leaf").write.parquet(path)
-    shared = spark.read.parquet(path)
-
-    founders = shared.where("id = founder.id and line = founder.line").select("leaf", F.col("masked").alias("template"))
-    template = F.when(_fits("masked", "template", leading, alike), F.xxhash64("template")).otherwise(F.xxhash64("masked"))
-    placed = shared.join(founders, "leaf").select("id", "line", template.alias("template"))
-    per_document = placed.groupBy("template", "id").agg(F.collect_list("line").alias("lines"))
-    recurring = placed.select("template", "id").distinct().groupBy("template").agg(
-        F.count("id").alias("documents"), F.min("id").alias("first"))
-    dropped = per_document.join(recurring.where(F.col("documents") >= min_docs), "template").where("id > first")
+    folder = new_work_dir(spark, "lines")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    shared = written(lines.join(written(leaves.where("founder.id < last").drop("last"), "leaves"), "leaf"), "shared")
+    founders = shared.where("id = founder.id and line = founder.line").select("leaf", F.col("masked").alias("first_form"))
+    own = F.when(_fits("masked", "first_form", leading, alike), F.xxhash64("first_form"))
+    placed = written(shared.join(founders, "leaf").select("id", "line", "leaf", "masked", own.alias("template")), "placed")
+
+    # Lines too short to vary are equal to others or templates of their own.
+    others = placed.where(F.col("template").isNull() & (F.size(F.split("masked", " ")) >= leading + _FIXED))
+    varied = _by_common_tokens(others, min_docs, leading, alike, f"{folder}/tokens").withColumnRenamed("template", "varied")
+    unplaced = placed.where("template is null").join(varied, ["id", "line"], "left")
+    placed = placed.where("template is not null").select("id", "line", "template").union(
+        unplaced.select("id", "line", F.coalesce("varied", F.xxhash64("masked"))))
+    per_document = written(placed.groupBy("template", "id").agg(F.collect_list("line").alias("lines")), "templates")
+    recurring = written(per_document.groupBy("template").agg(
+        F.count("id").alias("documents"), F.min("id").alias("first")).where(F.col("documents") >= min_docs), "recurring")
+    dropped = per_document.join(recurring, "template").where("id > first")
     return dropped.groupBy(F.col("id").alias(key)).agg(F.flatten(F.collect_list("lines")).alias("lines"))
 
 
+def _without(text: str, dropped: str) -> Column:
+    """The lines of ``text`` but for those numbered in ``dropped``, in time that grows with their number only."""
+    numbers = F.sort_array(dropped)
+    before = F.slice(F.concat(F.array(F.lit(-1)), numbers), F.lit(1), F.size(numbers))
+    runs = F.zip_with(numbers, before, lambda n, m: F.concat(F.array_repeat(F.lit(False), n - m - 1), F.array(F.lit(True))))
+    # Joining leaves out nulls.
+    return F.array_join(F.zip_with(F.split(text, "\n"), F.flatten(runs), lambda line, gone: F.when(gone, None).otherwise(line)), "\n")
+
+
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with recurring lines taken out of ``text``, and how many were (``n_dropped``).
 
@@ -66,9 +101,8 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 3, key: str = "doc_id"
     """
     dropped = recurring_lines(docs, min_docs, key=key, text=text).withColumnRenamed("lines", "__lines")
     found = docs.drop("n_dropped").join(dropped, key, "left")
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("__lines", i))
     return found.select(
-        *(F.when(F.col("__lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(c)
+        *(F.when(F.col("__lines").isNull(), F.col(text)).otherwise(_without(text, "__lines")).alias(text) if c == text else F.col(c)
           for c in docs.columns if c != "n_dropped"),
         F.when(F.col("__lines").isNull(), 0).otherwise(F.size("__lines")).alias("n_dropped"),
     )

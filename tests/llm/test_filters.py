@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 import subprocess
 import sys
@@ -31,6 +32,29 @@ def test_short_lines_that_only_open_alike_stay(spark):
     assert [got[i] for i in range(8)] == [0, 0, 0, 0, 0, 1, 1, 1]
 
 
+def test_a_leaf_holds_several_templates(spark):
+    forms = ["Click here to read more about {} today", "Click here to sign up for {} now", "Click here to buy {} from our shop"]
+    words = ["cats", "dogs", "cars", "trees", "ships"]
+    rows = ["Click here to see something that nobody else"] + [f"{w}{n}\n{form.format(w + w)}" for n, form in zip("abc", forms) for w in words]
+    rows += ["Click here to find one line of prose", "Click here to hear what other people say"]
+    got = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in lines.drop_recurring_lines(documents(spark, rows)).collect()}
+    again = {i for i in range(1, 16) if i % 5 != 1}
+    assert got == {i: (t.split("\n")[0], 1) if i in again else (t, 0) for i, t in enumerate(rows)}
+
+
+def test_dropped_lines_equal_a_plain_count_of_equal_lines(spark):
+    draw = random.Random(4)
+    # Lines of up to four tokens recur only if they are equal.
+    rows = ["\n".join(draw.choice(["", "a", "b c", "d e f", "g h i j", f"own {n}{'x' * n}"]) for _ in range(draw.randrange(9))) for n in range(12)]
+    holders = {}
+    for i, text in enumerate(rows):
+        for line in set(text.split("\n")) - {""}:
+            holders.setdefault(re.sub("[0-9]+", "0", line), []).append(i)
+    gone = {(line, i) for line, ids in holders.items() if len(ids) >= 3 for i in ids[1:]}
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if (re.sub("[0-9]+", "0", x), i) not in gone) for i, t in enumerate(rows)}
+
+
 def test_line_job_uses_no_python_and_takes_empty_tables(spark):
     docs = documents(spark).withColumns({"line": F.lit(1), "n_dropped": F.lit(5), "template": F.lit("x")})
     found = lines.drop_recurring_lines(docs)
