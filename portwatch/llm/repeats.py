@@ -9,12 +9,14 @@ transform with a sampled text position, its neighbour and their common length
 at the start of each run.  Between samples the common length falls by one with
 each byte, so one pass over the samples streams the longest match of every
 position, and matches of the wanted length are marked.
+
+An anchor with very many different surroundings, such as a common line, is not
+gathered.  The strings around it are counted by their hashes instead, which
+spreads them over all tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +31,7 @@ _ANCHORED_BYTES, _INDEXED_BYTES = 16 << 20, 1 << 20
 # Text whose anchors are found at a time; each byte takes some hundred bytes of memory meanwhile.
 _CHUNK_BYTES = 1 << 19
 
-# Different surroundings that one anchor may have before they are gathered by longer pieces.
+# Different surroundings that one anchor may have before the strings around it are counted instead of gathered.
 _CROWD = 2000
 
 # Anchors that a task gathers before it hands them on.
@@ -238,34 +240,15 @@ def _index(length: int):
     return run
 
 
-def _pieces(text: bytes, asked: dict, length: int):
-    """First byte, gathering key and text of an anchor's surroundings.
-
-    Those of a crowded anchor, such as a very common line, are cut up: every
-    string of ``length`` bytes around the anchor holds one of a few longer
-    pieces in full, at fixed distances from it, and these gather far fewer
-    documents than the anchor.
-    """
-    at, half = asked["at"], length - length // 2
-    if not asked["crowded"]:
-        first = max(0, at - half)
-        yield first, asked["anchor"], text[first : asked["last"]]
-        return
-    step = max(1, length // 8)
-    for start in sorted({*range(at, at - half, -step), at - half}):
-        if start >= 0 and start + length - step <= len(text):
-            key = hashlib.blake2b(text[start : start + length - step], digest_size=8).digest()
-            first = max(0, start - step + 1)
-            yield first, int.from_bytes(key, "little", signed=True), text[first : start + length]
-
-
 def _cut_out(batches, length: int):
     """The surroundings asked for, out of their documents."""
     for batch in batches:
         rows = []
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         for i, text, asked in zip(batch.column("id").to_pylist(), texts, batch.column("asked").to_pylist()):
-            rows += [(i, *piece) for a in asked for piece in _pieces(text, a, length)]
+            for a in asked:
+                first = max(0, a["at"] - (length - length // 2))
+                rows.append((i, first, a["anchor"], text[first : a["last"]]))
         ids, first, anchor, piece = zip(*rows) if rows else ([], [], [], [])
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(first, pa.int32()), pa.array(anchor, pa.int64()), pa.array(piece, pa.binary())],
@@ -273,6 +256,32 @@ def _cut_out(batches, length: int):
         )
 
 
+def _strings_around(batches, length: int):
+    """First byte and hash of the strings of ``length`` bytes around the anchors asked for, each once."""
+    def pack(held: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids = np.repeat(np.array([i for i, *_ in held], np.int64), [len(first) for _, first, _ in held])
+        first, hashes = (np.concatenate([h[k] for h in held]) for k in (1, 2))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids), pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["id", "first", "string"])
+
+    held, size = [], 0
+    for batch in batches:
+        texts = batch.column("text").cast(pa.binary())
+        for i, text, asked in zip(batch.column("id").to_pylist(), texts, batch.column("asked").to_pylist()):
+            data = np.frombuffer(text.as_buffer(), np.uint8)
+            first = np.unique(np.concatenate([
+                np.arange(max(0, a["at"] - (length - length // 2)), a["last"] - length + 1) for a in asked]))
+            for part in np.split(first, np.flatnonzero(np.diff(first // _CHUNK_BYTES)) + 1):
+                at = part - part[0]
+                held.append((i, part, mix(byte_sums(data[part[0] : part[-1] + length])(at, at + length))))
+                size += len(part)
+                if size > _HELD:
+                    yield pack(held)
+                    held, size = [], 0
+    if size:
+        yield pack(held)
+
+
 _SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
@@ -311,19 +320,29 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     path = new_work_dir(spark, "repeats")
     columns = ", ".join(f"{c} binary" for c in (*_COLUMNS, "new"))
     packed = docs.mapInArrow(_gather(length, size // _ANCHORED_BYTES + 1), f"part long, {columns}")
-    packed.groupBy("part").applyInArrow(_comparer(_CROWD), "id long, at int, last int, anchor long, crowded boolean").write.parquet(path)
-    found = spark.read.parquet(path)
+    packed.groupBy("part").applyInArrow(_comparer(_CROWD), "id long, at int, last int, anchor long, crowded boolean").write.parquet(f"{path}/anchors")
+    found = spark.read.parquet(f"{path}/anchors")
+
+    def with_asked(anchors: DataFrame) -> DataFrame:
+        return docs.join(anchors.groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "last")).alias("asked")), "id")
 
     asked = found.where("anchor is not null")
-    pieces = asked.agg(F.sum(F.when(F.col("crowded"), 5).otherwise(1))).first()[0] or 0
-    blocks = pieces * 3 * length // 2 // _INDEXED_BYTES + 1
-    by_document = asked.groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "last", "crowded")).alias("asked"))
-    pieces = docs.join(by_document, "id").mapInArrow(lambda batches: _cut_out(batches, length), "id long, first int, anchor long, piece binary")
+    few, many = (asked.where(F.col("crowded") == crowded) for crowded in (False, True))
+    blocks = few.count() * 3 * length // 2 // _INDEXED_BYTES + 1
+    pieces = with_asked(few).mapInArrow(lambda batches: _cut_out(batches, length), "id long, first int, anchor long, piece binary")
     ends = pieces.groupBy(F.pmod("anchor", F.lit(blocks))).applyInArrow(_index(length), "id long, first int, last int")
 
     first = F.greatest(F.lit(0), F.col("at") - (length - length // 2)).alias("first")
-    marks = found.where("anchor is null").select("id", first, "last").union(ends).groupBy("id").agg(
-        F.collect_set(F.struct("first", "last")).alias("marks"))
+    spans = found.where("anchor is null").select("id", first, "last").union(ends)
+    if not many.isEmpty():
+        with_asked(many).mapInArrow(lambda batches: _strings_around(batches, length), "id long, first int, string long").write.parquet(f"{path}/strings")
+        strings = spark.read.parquet(f"{path}/strings")
+        strings.groupBy("string").count().where("count > 1").select("string").write.parquet(f"{path}/again")
+        # Strings that begin less than their length apart overlap, so they make one span.
+        spans = spans.union(
+            strings.join(spark.read.parquet(f"{path}/again"), "string").groupBy("id", F.floor(F.col("first") / length)).agg(
+                F.min("first").alias("first"), (F.max("first") + length).alias("last")).select("id", "first", "last"))
+    marks = spans.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("marks"))
     none = F.array().cast("array<struct<first:int,last:int>>")
     marked = docs.join(marks, "id", "left").select("id", "text", F.coalesce("marks", none).alias("marks"))
     return marked.mapInArrow(_remove, "id long, removed array<struct<first:long,last:long>>, kept binary").withColumnRenamed("id", key)
