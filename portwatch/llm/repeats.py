@@ -340,7 +340,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
         strings.groupBy("string").count().where("count > 1").select("string").write.parquet(f"{path}/again")
         # Strings that begin less than their length apart overlap, so they make one span.
         spans = spans.union(
-            strings.join(spark.read.parquet(f"{path}/again"), "string").groupBy("id", F.floor(F.col("first") / length)).agg(
+            strings.join(spark.read.parquet(f"{path}/again"), "string", "left_semi").groupBy("id", F.floor(F.col("first") / length)).agg(
                 F.min("first").alias("first"), (F.max("first") + length).alias("last")).select("id", "first", "last"))
     marks = spans.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("marks"))
     none = F.array().cast("array<struct<first:int,last:int>>")
