@@ -11,20 +11,24 @@ products, so the components decide how soon a pair ends, never its outcome.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portwatch.operators.graph import connected_components
 from portwatch.sources.storage import new_work_dir
 
-TILE_BYTES = 2 << 20
+# Every vector is sent to as many tasks as there are tiles, so tiles are as large as a task can hold.
+# Fewer vectors make more, smaller ones, as long as these are worth a task, to keep all cores busy.
+TILE_BYTES, LEAST_TILE_BYTES, LEAST_TILES = 32 << 20, 2 << 20, 12
 
 MOST_TASKS = 100_000
 
-# Rows of a tile compared at a time, and pairs finished at a time.
-_STRIP, _PAIRS = 256, 1 << 15
+# Rows of a tile compared at a time with rows of the other, and pairs finished at a time.
+_STRIP, _BLOCK, _PAIRS = 256, 4096, 1 << 15
 
 # Allowance for rounding in the bound.
 _SLACK = 1e-9
@@ -42,10 +46,12 @@ def similar_pairs(x: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float)
     steps = [*range(0, x.shape[1], max(8, x.shape[1] // 4)), x.shape[1]]
     rest = np.sqrt(np.maximum(0, [(turned[:, s:] ** 2).sum(axis=1) for s in steps]))
     lead = np.column_stack([turned[:, : steps[1]], rest[1]])
-    for start in range(0, len(a), _STRIP):
-        rows = a[start : start + _STRIP]
-        i, j = np.nonzero(lead[rows] @ lead[b].T >= threshold - _SLACK)
-        i, j = rows[i], b[j]
+    for start, other in product(range(0, len(a), _STRIP), range(0, len(b), _BLOCK)):
+        rows, block = a[start : start + _STRIP], b[other : other + _BLOCK]
+        if rows[0] >= block[-1]:
+            continue
+        i, j = np.nonzero(lead[rows] @ lead[block].T >= threshold - _SLACK)
+        i, j = rows[i], block[j]
         ahead = i < j
         i, j = i[ahead], j[ahead]
         for k in range(0, len(i), _PAIRS):
@@ -60,6 +66,11 @@ def similar_pairs(x: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float)
             yield p[linked], q[linked]
 
 
+def tile_count(size: Column) -> Column:
+    """Into how many tiles vectors of ``size`` bytes in all are dealt."""
+    return F.greatest(F.ceil(size / TILE_BYTES), F.least(F.ceil(size / LEAST_TILE_BYTES), F.lit(LEAST_TILES)))
+
+
 def _comparer(threshold: float):
     def compare(table: pa.Table) -> pa.Table:
         values = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
@@ -110,7 +121,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.95, key: str = "vec_i
     different = spark.read.parquet(f"{folder}/different")
 
     laid_out = rows.join(different.select(F.col("first").alias("id"), "copies"), "id").select("id", "vector", "length", "copies")
-    sizes = laid_out.groupBy("length").agg(F.ceil(F.count("id") * F.col("length") * 8 / TILE_BYTES).alias("tiles"))
+    sizes = laid_out.groupBy("length").agg(tile_count(F.count("id") * F.col("length") * 8).alias("tiles"))
     # Two tiles are few bytes but much work, so their number sets the number of tasks, not their size.
     meetings = sizes.agg(F.sum(F.col("tiles") * (F.col("tiles") + 1) / 2)).first()[0] or 1
     every = F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)

@@ -66,3 +66,9 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
     component = groups(linked, range(len(rows)))
     n = np.bincount(np.array(linked).ravel(), minlength=len(rows))
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {i: (n[i], component[i]) for i in range(len(rows))}
+
+
+def test_vectors_are_dealt_into_few_tiles(spark):
+    # Each vector is sent to every tile, so their number sets what is shuffled.
+    sizes = spark.createDataFrame([(1 << 20,), (64 << 20,), (1 << 30,)], "size long")
+    assert [r[0] for r in sizes.select(vectors.tile_count(sizes["size"])).collect()] == [1, 12, 32]
