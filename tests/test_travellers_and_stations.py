@@ -80,3 +80,12 @@ def test_a_planted_jump_is_found_at_its_month(spark):
     table = spark.createDataFrame(rows, "dt string, AverageTemperature string, City string, Latitude string, Longitude string")
     found = stations.series_breaks(table).collect()
     assert [(r["City"], str(r["break_month"]), round(r["shift"], 1)) for r in found] == [("moved", "1927-10-01", 1.0)]
+
+
+def test_no_row_is_made_for_each_pair_of_stations_and_month(spark):
+    rows = [("1900-01-01", str(t), city, "10.00N", lon) for t, city, lon in ((1.0, "a", "20.00E"), (4.0, "b", "20.10E"), (7.0, "c", "20.20E"), (9.0, "far", "90.00E"))]
+    table = spark.createDataFrame(rows, "dt string, AverageTemperature string, City string, Latitude string, Longitude string")
+    found = stations.neighbour_check(table)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["City"], r["neighbours"], r["months"], r["mean_difference"]) for r in found.collect()) == [
+        ("a", 2, 1, -4.5), ("b", 2, 1, 0.0), ("c", 2, 1, 4.5)]
