@@ -51,13 +51,14 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """What earlier micro-batches wrote to ``path``; nothing before the first."""
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
-        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+        rows = spark.read.schema(stored).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col("batch") < batch_id).select(*schema.names)
+        rows = spark.createDataFrame([], stored)
+    return rows.where(F.col("batch") < batch_id).select(*schema.names, *keep)
 
 
 def _of_same_months(written: DataFrame, df: DataFrame, months: tuple[str, str]) -> DataFrame:
@@ -219,40 +220,52 @@ def streaming_watermarked_port_counts(
     return spark.read.schema(counts.schema).parquet(f"{out}/port_windows.parquet")
 
 
-def record_corrections(stream: DataFrame, max_months: int = 3) -> DataFrame:
-    """Each version of an arrival record with every later one that changes its departure or address.
+VERSION = ("cicid", *MONTHS, "dtadfile", "depdate", "i94addr")
+
+
+def _month(side: str = "") -> F.Column:
+    return F.col(f"{side}i94yr") * 12 + F.col(f"{side}i94mon")
 
-    Both come from one stream that brings one file month after another.  A
-    later version belongs to the same file month or one of the ``max_months``
-    after it; a version that no further month can match is forgotten.  Rows
-    without ``dtadfile`` are left out, repeated rows change nothing.
-    """
-    # On this clock every month has 31 days, so a number of months is a fixed time.
-    month = F.timestamp_seconds((F.col("i94yr") * 12 + F.col("i94mon")).cast("bigint") * 31 * 86400)
-    columns = ["cicid", "i94yr", "i94mon", "dtadfile", "depdate", "i94addr"]
 
-    def versions(side: str) -> DataFrame:
-        rows = stream.where(F.col("dtadfile").isNotNull() & F.col("cicid").isNotNull())
-        rows = rows.select(*(F.col(c).alias(f"{side}_{c}") for c in columns), month.alias(f"{side}_month"))
-        return rows.withWatermark(f"{side}_month", "1 day").dropDuplicates()
+def record_corrections(versions: DataFrame, batch_id: int, max_months: int) -> DataFrame:
+    """Each version with every later one that changes its departure or address, if one of both came in the batch.
 
+    A later version belongs to the same file month or one of the
+    ``max_months`` after it.
+    """
+    old, new = (versions.select(*(F.col(c).alias(f"{side}_{c}") for c in (*VERSION, "batch"))) for side in ("old", "new"))
     changed = ~F.col("old_depdate").eqNullSafe(F.col("new_depdate")) | ~F.col("old_i94addr").eqNullSafe(F.col("new_i94addr"))
-    pairs = versions("old").join(versions("new"), (F.col("old_cicid") == F.col("new_cicid")) & changed & F.expr(
-        f"new_dtadfile > old_dtadfile AND new_month >= old_month AND new_month <= old_month + INTERVAL {31 * max_months} DAYS"))
-    return pairs.select(F.col("old_cicid").alias("cicid"), *(f"{side}_{c}" for side in ("old", "new") for c in columns[1:]))
+    later = (F.col("new_dtadfile") > F.col("old_dtadfile")) & (_month("new_") - _month("old_")).between(0, max_months)
+    came = F.greatest("old_batch", "new_batch") == batch_id
+    pairs = old.join(new, (F.col("old_cicid") == F.col("new_cicid")) & changed & later & came)
+    return pairs.select(F.col("old_cicid").alias("cicid"), *(f"{side}_{c}" for side in ("old", "new") for c in VERSION[1:]))
 
 
 def streaming_record_corrections(
     spark: SparkSession, root: str, out_root: str | None = None, max_files_per_trigger: int | None = None, max_months: int = 3,
 ) -> DataFrame:
-    """Arrival records matched with their later corrections while both flow in; returns the pairs written."""
+    """Arrival records matched with their later corrections while both flow in; returns the pairs written.
+
+    Each micro-batch writes its new versions by file month and compares them
+    with those of the months that they can match; earlier months are not read
+    again.  Rows without ``dtadfile`` are left out, repeated rows change
+    nothing.  A batch that is run again after a restart replaces what it wrote.
+    """
     out = out_root or new_work_dir(spark, "stream_corrections")
-    pairs = record_corrections(arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger), max_months)
-    q = (
-        pairs.writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/corrections.parquet")
-        .trigger(availableNow=True).start()
-    )
+    rows = arrival_stream(spark, root, max_files_per_trigger=max_files_per_trigger).select(*VERSION).dropna(subset=["cicid", *MONTHS, "dtadfile"])
+    path = f"{out}/versions.parquet"
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        _write_new(df, batch_id, path, MONTHS)
+        first, last = df.agg(F.min(_month()), F.max(_month())).first()
+        near = _earlier(df.sparkSession, path, df.schema, batch_id + 1, keep=("batch",))
+        if first is not None:
+            near = near.where(_month().between(first - max_months, last + max_months))
+        pairs = record_corrections(near, batch_id, max_months)
+        write_table(pairs.withColumn("batch", F.lit(batch_id)), f"{out}/corrections.parquet", partition_by="batch", overwrite="dynamic")
+
+    q = rows.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write).trigger(availableNow=True).start()
     run_until_caught_up(q)
-    return spark.read.schema(pairs.schema).parquet(f"{out}/corrections.parquet")
+    kinds = {f.name: f.dataType for f in rows.schema.fields}
+    columns = [T.StructField("cicid", kinds["cicid"]), *(T.StructField(f"{side}_{c}", kinds[c]) for side in ("old", "new") for c in VERSION[1:])]
+    return spark.read.schema(T.StructType(columns)).parquet(f"{out}/corrections.parquet").drop("batch")

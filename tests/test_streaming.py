@@ -125,3 +125,8 @@ def test_only_the_months_of_a_batch_are_read_again(spark, tmp_path):
     assert len(again.select("_metadata.file_path").distinct().collect()) == 1
     plan = again._jdf.queryExecution().executedPlan().toString()
     assert "i94mon" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_corrections_keep_no_streaming_state(spark, odd, tmp_path):
+    streams.streaming_record_corrections(spark, odd, str(tmp_path))
+    assert (tmp_path / "checkpoint").exists() and not (tmp_path / "checkpoint" / "state").exists()
