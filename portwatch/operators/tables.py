@@ -2,9 +2,7 @@
 
 Each builder is a pure function from input DataFrames to a DataFrame.  Every
 output is made distinct over all of its columns after projection, with NULL
-equal to NULL; the distinct runs as a partial aggregation on each input
-split before the shuffle, so repeated rows, however many, are folded
-before they cross the network.
+equal to NULL.
 """
 
 from __future__ import annotations
@@ -52,9 +50,12 @@ def build_fact(arrivals: DataFrame) -> DataFrame:
     """The arrivals fact: 18 renamed columns, decoded dates, distinct rows.
 
     No row is filtered.  Rows that differ only in dropped columns collapse;
-    different rows sharing a record id all stay.
+    different rows sharing a record id all stay.  Few rows repeat, so rows are
+    dealt out first: a task then holds the different rows of one share, not
+    those of a whole input split, which is millions when columns compress well.
     """
-    return fact_projection(arrivals).dropDuplicates()
+    fact = fact_projection(arrivals)
+    return fact.repartition(*fact.columns).dropDuplicates()
 
 
 def home_readings(temperatures: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from portwatch.operators.tables import build_fact
 from portwatch.plans import arrivals, cities, climate, profile
+from portwatch.plans.records import latest_fact_records
 
 
 def physical(df) -> str:
@@ -78,3 +80,10 @@ def test_foreign_key_report_reads_arrivals_once(spark, sf_small):
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scans = [ln for ln in final.split("\n") if "FileScan parquet" in ln and "arrivals.parquet" in ln]
     assert len(scans) == 1
+
+
+def test_rows_are_dealt_out_before_they_are_compared(spark, odd):
+    fact = physical(build_fact(spark.read.parquet(f"{odd}/arrivals.parquet")))
+    assert fact.count("Exchange") == 1 and fact.index("Exchange") > fact.rindex("HashAggregate")
+    latest = physical(latest_fact_records(spark.read.parquet(f"{odd}/arrivals.parquet")))
+    assert latest.count("Exchange") == 1 and latest.count("Sort [") == 1
