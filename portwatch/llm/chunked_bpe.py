@@ -21,7 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,10 @@ REMEMBERED_CHUNKS, REMEMBERED_WORDS = 10_000, 200_000
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _CHARACTERS = {b: b for b in _PRINTABLE} | {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
+# Stands between words that are written as bytes together; no text can hold a lone surrogate.
+_BETWEEN = "\ud800"
+_BETWEEN_BYTES = _BETWEEN.encode("utf-8", "surrogatepass").decode("latin-1").translate(_CHARACTERS)
+
 
 def cut_places(data: np.ndarray, starts: np.ndarray) -> list[list[int]]:
     """Where to cut each text of ``data``, its start and end included; ``starts`` are as :func:`joined` returns them."""
@@ -122,11 +126,18 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
+            # Common words are met early, so the first half is worth keeping.
+            self.words = dict(islice(self.words.items(), REMEMBERED_WORDS // 2))
+        new = [w for w in words if w not in self.words]
+        if not new:
+            return
         merge = self.tokenizer.model.tokenize
-        for word in words:
-            if word not in self.words:
-                self.words[word] = _packed([t.id for t in merge(word.encode().decode("latin-1").translate(_CHARACTERS))])
+        ids, ends = [], [0]
+        for word in _BETWEEN.join(new).encode("utf-8", "surrogatepass").decode("latin-1").translate(_CHARACTERS).split(_BETWEEN_BYTES):
+            ids += [t.id for t in merge(word)]
+            ends.append(4 * len(ids))
+        packed = _packed(ids)
+        self.words.update(zip(new, [packed[a:b] for a, b in pairwise(ends)]))
 
     def encode_chunks(self, texts: list[bytes]) -> list[Chunk]:
         rows, out = [split_words(t.decode()) for t in texts], []

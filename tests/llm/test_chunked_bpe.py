@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -79,3 +80,14 @@ def test_parts_of_characters_decode_as_the_tokenizer_does(spark, tokenizer):
     rows = [tokenizer.encode("a中😀é", add_special_tokens=False).ids[:n] for n in range(6)] + [[50256, 64], None]
     got = chunked_bpe.decode(spark.createDataFrame(list(enumerate(rows)), "doc_id long, ids array<int>"), FILE).collect()
     assert {r["doc_id"]: r["decoded"] for r in got} == dict(enumerate(tokenizer.decode_batch([r or [] for r in rows], skip_special_tokens=False)))
+
+
+def test_common_words_stay_remembered(tokenizer, monkeypatch):
+    monkeypatch.setattr(chunked_bpe, "REMEMBERED_WORDS", 8)
+    fresh = chunked_bpe.Encoder(tokenizer.to_str())
+    fresh.encode_chunks([b" the of and to"])
+    common = set(fresh.words)
+    for n in range(20):
+        text = f" the word{n} é{n} 中".encode()
+        assert list(np.frombuffer(fresh.encode_chunks([text])[0].ids, np.int32)) == tokenizer.encode(text.decode()).ids
+    assert common and common <= set(fresh.words) and len(fresh.words) < 20
