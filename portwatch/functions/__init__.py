@@ -16,6 +16,7 @@ from portwatch.functions.numbers import (
     as_whole_number,
     celsius_to_fahrenheit,
 )
+from portwatch.functions.rows import row_digest
 from portwatch.functions.text import blank_to_null, starts_with_any
 
 __all__ = [
@@ -26,6 +27,7 @@ __all__ = [
     "celsius_to_fahrenheit",
     "iso_date",
     "mmddyyyy_date",
+    "row_digest",
     "sas_date",
     "sas_day",
     "starts_with_any",

@@ -9,11 +9,13 @@ before they cross the network.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portwatch.functions import as_number, celsius_to_fahrenheit, iso_date, sas_date
+from portwatch.functions import as_number, celsius_to_fahrenheit, iso_date, row_digest, sas_date
 from portwatch.specs import (
     DEMOGRAPHIC_COLUMNS,
     FACT_COLUMNS,
@@ -48,13 +50,24 @@ def fact_projection(arrivals: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return arrivals.select(*out, *extra)
 
 
-def build_fact(arrivals: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of every distinct row of ``rows``, which may repeat among themselves.
+
+    Rows are told apart by a digest of all their columns, so a task holds and
+    sends that and the kept columns only, not whole rows.
+    """
+    return rows.select(*keep, *row_digest(rows.columns)).dropDuplicates().select(*keep)
+
+
+def build_fact(arrivals: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """The arrivals fact: 18 renamed columns, decoded dates, distinct rows.
 
     No row is filtered.  Rows that differ only in dropped columns collapse;
-    different rows sharing a record id all stay.
+    different rows sharing a record id all stay.  With ``keep``, the same
+    rows have these columns only, which takes less memory.
     """
-    return fact_projection(arrivals).dropDuplicates()
+    rows = fact_projection(arrivals)
+    return distinct_rows(rows, keep) if keep else rows.dropDuplicates()
 
 
 def home_readings(temperatures: DataFrame, country: str = HOME_COUNTRY) -> DataFrame:

@@ -22,10 +22,12 @@ def travel_parties(fact: DataFrame, max_gap: float = 10) -> DataFrame:
     cell = [*FLIGHT, "cell"]
     within = Window.partitionBy(*cell).orderBy("adm_num")
     begins = F.coalesce(F.col("adm_num") - F.lag("adm_num").over(within) > max_gap, F.lit(True)).cast("int")
-    parts = numbers.withColumn("cell", F.floor(F.col("adm_num") / CELL)).withColumn("begins", begins).withColumn(
+    ends_cell = F.lead("adm_num").over(within).isNull()
+    # One sort of a cell's numbers tells where parties begin and which one is its last.
+    parts = numbers.withColumn("cell", F.floor(F.col("adm_num") / CELL)).withColumns({"begins": begins, "ends_cell": ends_cell}).withColumn(
         "party", F.sum("begins").over(within)).groupBy(*cell, "party").agg(
-        F.min("adm_num").alias("first_adm_num"), F.max("adm_num").alias("last_adm_num"), F.count("adm_num").alias("travellers"))
-    parts = parts.withColumn("edge", (F.col("party") == 1) | (F.col("party") == F.max("party").over(Window.partitionBy(*cell))))
+        F.min("adm_num").alias("first_adm_num"), F.max("adm_num").alias("last_adm_num"), F.count("adm_num").alias("travellers"),
+        ((F.col("party") == 1) | F.max("ends_cell")).alias("edge"))
     columns = [*FLIGHT, "first_adm_num", "last_adm_num", "travellers"]
 
     across = Window.partitionBy(*FLIGHT).orderBy("first_adm_num")

@@ -225,4 +225,4 @@ def carrier_route_share(spark: SparkSession, root: str, *, fact: DataFrame | Non
 
 def travel_parties(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals on one flight with neighbouring admission numbers as parties, to count families and groups."""
-    return parties(fact_rows(spark, root, fact))
+    return parties(fact_rows(spark, root, fact, ["airline", "fl_num", "arr_date", "adm_num"]))

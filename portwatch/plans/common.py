@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,12 @@ from portwatch.sources.inputs import read_input
 from portwatch.specs import DIM_CITY, DIM_COUNTRY, DIM_STATE, DIM_VISA, WAREHOUSE
 
 
-def fact_rows(spark: SparkSession, root: str, fact: DataFrame | None = None) -> DataFrame:
+def fact_rows(spark: SparkSession, root: str, fact: DataFrame | None = None, keep: Sequence[str] | None = None) -> DataFrame:
     """The fact table: ``fact`` when given (such as the written warehouse table),
-    else built from ``root``'s arrivals (distinct rows, decoded dates)."""
-    return fact if fact is not None else build_fact(read_input(spark, root, "arrivals"))
+    else built from ``root``'s arrivals (distinct rows, decoded dates).
+
+    A job that names the columns it reads in ``keep`` gets every row with these only."""
+    return fact if fact is not None else build_fact(read_input(spark, root, "arrivals"), keep)
 
 
 def dimension(spark: SparkSession, root: str, name: str) -> DataFrame:

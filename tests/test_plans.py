@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from portwatch.plans import arrivals, cities, climate, profile
+from portwatch.operators.tables import build_fact, distinct_rows
+from portwatch.plans import arrivals, cities, climate, common, profile, reports
 from portwatch.plans.records import latest_fact_records
 
 
@@ -84,3 +85,20 @@ def test_foreign_key_report_reads_arrivals_once(spark, sf_small):
 def test_latest_versions_are_shuffled_and_sorted_once(spark, sf_small):
     latest = physical(latest_fact_records(spark.read.parquet(f"{sf_small}/arrivals.parquet")))
     assert latest.count("Exchange") == 1 and latest.count("Sort [") == 1
+
+
+@pytest.mark.parametrize("job", [
+    arrivals.travel_parties,
+])
+def test_jobs_build_only_the_fact_columns_they_read(spark, sf_small, monkeypatch, job):
+    built = []
+    monkeypatch.setattr(common, "build_fact", lambda rows, keep=None: built.append(build_fact(rows, keep)) or built[-1])
+    job(spark, sf_small)
+    assert built and all(len(fact.columns) < 10 for fact in built)
+
+
+def test_digests_tell_rows_apart_as_values_do(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("ab", "c", None), ("a", "bc", None), (None, None, float("nan")), (None, None, float("nan"))]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert distinct_rows(df, ["x"]).count() == df.dropDuplicates().count() == 5
+    assert sorted(r["x"] or "" for r in distinct_rows(df, ["x"]).collect()) == ["", "", "a", "a", "ab"]
