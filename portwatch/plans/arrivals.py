@@ -215,7 +215,7 @@ def port_weekday_profile(spark: SparkSession, root: str, *, fact: DataFrame | No
 
 def port_stay_by_visa_category(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """How long travellers entering through each port stay, per visa category."""
-    return A.port_stay_by_visa_category(fact_rows(spark, root, fact))
+    return A.port_stay_by_visa_category(fact_rows(spark, root, fact, ["i94_city_cd", "i94_visa_cd", "arr_date", "dep_date"]))
 
 
 def carrier_route_share(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
