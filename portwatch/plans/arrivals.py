@@ -78,7 +78,7 @@ def stay_length_distribution(spark: SparkSession, root: str, *, fact: DataFrame
 
 def stay_length_by_citizenship(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Mean, median and longest stay per country of citizenship."""
-    return A.stay_length_by_citizenship(fact_rows(spark, root, fact))
+    return A.stay_length_by_citizenship(fact_rows(spark, root, fact, ["i94_cit", "arr_date", "dep_date"]))
 
 
 def overstay_candidates(spark: SparkSession, root: str, as_of: str = "2017-01-01", *, fact: DataFrame | None = None) -> DataFrame:
