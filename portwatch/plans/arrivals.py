@@ -188,7 +188,7 @@ def approx_distinct_admissions_by_port(spark: SparkSession, root: str) -> DataFr
 
 def approx_age_quantiles_by_visa(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Approximate median and 90th-percentile age per visa category."""
-    return A.approx_age_quantiles_by_visa(fact_rows(spark, root, fact))
+    return A.approx_age_quantiles_by_visa(fact_rows(spark, root, fact, ["i94_visa_cd", "i94_resp_age"]))
 
 
 def approx_top_airlines(spark: SparkSession, root: str) -> DataFrame:

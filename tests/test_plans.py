@@ -91,6 +91,7 @@ def test_latest_versions_are_shuffled_and_sorted_once(spark, sf_small):
     arrivals.travel_parties,
     arrivals.port_stay_by_visa_category,
     arrivals.stay_length_by_citizenship,
+    arrivals.approx_age_quantiles_by_visa,
 ])
 def test_jobs_build_only_the_fact_columns_they_read(spark, sf_small, monkeypatch, job):
     built = []
