@@ -136,4 +136,4 @@ def write_port_days(fact: DataFrame, path: str) -> DataFrame:
 def port_date_range_summary(spark: SparkSession, root: str, ranges: Sequence[tuple[str, str]] = RANGES, out_root: str | None = None) -> DataFrame:
     """Admissions and typical stay per port in any ranges of days, answered from stored daily summaries."""
     path = f"{out_root or new_work_dir(spark, 'port_days')}/port_days.parquet"
-    return range_summary(write_port_days(fact_rows(spark, root), path), ranges)
+    return range_summary(write_port_days(fact_rows(spark, root, keep=["i94_city_cd", "arr_date", "dep_date", "adm_num"]), path), ranges)
