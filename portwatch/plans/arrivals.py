@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import analytics as A
 from portwatch.operators import joins
+from portwatch.operators.tables import fact_projection
 from portwatch.operators.travellers import travel_parties as parties
 from portwatch.plans.common import dimension, fact_rows
 from portwatch.sources.inputs import read_input
@@ -164,8 +165,13 @@ def conflicting_record_report(spark: SparkSession, root: str, *, fact: DataFrame
 
 
 def preview_fact_rows(spark: SparkSession, root: str, n: int = 5, *, fact: DataFrame | None = None) -> DataFrame:
-    """The first ``n`` fact rows ordered by all columns, NULLs first."""
-    return A.preview_rows(fact_rows(spark, root, fact), n)
+    """The first ``n`` fact rows ordered by all columns, NULLs first.
+
+    They have the ``n`` smallest record ids at most, so only the rows of these are made distinct.
+    """
+    rows = fact if fact is not None else fact_projection(read_input(spark, root, "arrivals"))
+    first = A.preview_rows(rows.select("cic_id").distinct(), n)
+    return A.preview_rows(rows.join(first, rows["cic_id"].eqNullSafe(first["cic_id"]), "left_semi").dropDuplicates(), n)
 
 
 def decode_arrival_labels(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:

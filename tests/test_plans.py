@@ -106,3 +106,7 @@ def test_digests_tell_rows_apart_as_values_do(spark):
     df = spark.createDataFrame(rows, "x string, y string, z double")
     assert distinct_rows(df, ["x"]).count() == df.dropDuplicates().count() == 5
     assert sorted(r["x"] or "" for r in distinct_rows(df, ["x"]).collect()) == ["", "", "a", "a", "ab"]
+
+
+def test_preview_makes_only_the_first_records_distinct(spark, sf_small):
+    assert "LeftSemi" in physical(arrivals.preview_fact_rows(spark, sf_small))
