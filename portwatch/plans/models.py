@@ -12,7 +12,7 @@ from portwatch.plans.profile import city_profile_rows
 
 def visa_category_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Held-out accuracy of a visa-category classifier trained on the fact."""
-    return M.visa_category_classifier(fact_rows(spark, root))
+    return M.visa_category_classifier(fact_rows(spark, root, keep=["cic_id", "i94_visa_cd", "i94_resp_age", "gender", "i94_cit", "i94_city_cd", "i94_month", "arr_date", "dep_date"]))
 
 
 def monthly_arrivals_forecast(spark: SparkSession, root: str) -> DataFrame:

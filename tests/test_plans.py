@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from portwatch.operators.tables import build_fact, distinct_rows
-from portwatch.plans import arrivals, cities, climate, common, daily, profile, reports
+from portwatch.plans import arrivals, cities, climate, common, daily, models, profile, reports
 from portwatch.plans.records import latest_fact_records
 
 
@@ -93,6 +93,7 @@ def test_latest_versions_are_shuffled_and_sorted_once(spark, sf_small):
     arrivals.stay_length_by_citizenship,
     arrivals.approx_age_quantiles_by_visa,
     daily.port_date_range_summary,
+    models.visa_category_classifier,
 ])
 def test_jobs_build_only_the_fact_columns_they_read(spark, sf_small, monkeypatch, job):
     built = []
