@@ -76,5 +76,5 @@ def city_spelling_candidates(spark: SparkSession, root: str, letters_per_edit: i
 def port_state_mismatch_report(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Per port, arrivals whose address state differs from the port's state."""
     return C.port_state_mismatch_report(
-        fact_rows(spark, root, fact), read_input(spark, root, "port_codes")
+        fact_rows(spark, root, fact, ["i94_city_cd", "i94_state_cd"]), read_input(spark, root, "port_codes")
     )

@@ -17,7 +17,7 @@ def visa_category_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_arrivals_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's arrivals per port from its monthly trend."""
-    return M.monthly_arrivals_forecast(fact_rows(spark, root))
+    return M.monthly_arrivals_forecast(fact_rows(spark, root, keep=["i94_city_cd", "i94_year", "i94_month"]))
 
 
 def city_profile_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
