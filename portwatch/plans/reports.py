@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portwatch.operators import quality as Q
+from portwatch.operators.tables import build_fact
 from portwatch.plans.common import warehouse_tables
 from portwatch.sources.inputs import read_inputs
-from portwatch.specs import INPUT_TABLES, REQUIRED_INPUT_COLUMNS, WAREHOUSE_TABLES
+from portwatch.specs import FACT_IMMIGRATION, INPUT_TABLES, REQUIRED_INPUT_COLUMNS, WAREHOUSE_TABLES
 
 
 def check_declared_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -22,7 +23,10 @@ def check_declared_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose non-NULL code has no row in its dimension, per declared link."""
-    tables = warehouse_tables(read_inputs(spark, root))
+    inputs = read_inputs(spark, root)
+    tables = warehouse_tables(inputs)
+    # Every fact row counts, but only its codes are looked up.
+    tables[FACT_IMMIGRATION.name] = build_fact(inputs["arrivals"], [link[0] for link in FACT_IMMIGRATION.links])
     frames = []
     for spec in WAREHOUSE_TABLES:
         if not spec.links:

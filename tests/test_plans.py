@@ -110,5 +110,12 @@ def test_digests_tell_rows_apart_as_values_do(spark):
     assert sorted(r["x"] or "" for r in distinct_rows(df, ["x"]).collect()) == ["", "", "a", "a", "ab"]
 
 
+@pytest.mark.parametrize("job", [
+    reports.check_foreign_keys,
+])
+def test_whole_rows_are_not_shuffled_to_count_them(spark, sf_small, job):
+    assert "xxhash64" in physical(job(spark, sf_small))
+
+
 def test_preview_makes_only_the_first_records_distinct(spark, sf_small):
     assert "LeftSemi" in physical(arrivals.preview_fact_rows(spark, sf_small))
