@@ -111,7 +111,7 @@ def top_origin_countries_per_port(spark: SparkSession, root: str, *, fact: DataF
 
 def daily_arrivals_rolling_week(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:
     """Arrivals per calendar day with a trailing seven-day total and mean."""
-    return A.daily_arrivals_rolling_week(fact_rows(spark, root, fact))
+    return A.daily_arrivals_rolling_week(fact_rows(spark, root, fact, ["arr_date"]))
 
 
 def port_month_over_month_change(spark: SparkSession, root: str, *, fact: DataFrame | None = None) -> DataFrame:

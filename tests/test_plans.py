@@ -95,6 +95,7 @@ def test_latest_versions_are_shuffled_and_sorted_once(spark, sf_small):
     daily.port_date_range_summary,
     models.visa_category_classifier,
     arrivals.arrivals_day_of_week,
+    arrivals.daily_arrivals_rolling_week,
 ])
 def test_jobs_build_only_the_fact_columns_they_read(spark, sf_small, monkeypatch, job):
     built = []
