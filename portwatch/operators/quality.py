@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from portwatch.functions import row_digest
 from portwatch.specs import TableSpec
 
 log = logging.getLogger(__name__)
@@ -25,19 +26,16 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _all_columns_struct(df: DataFrame) -> Column:
-    return F.struct(*[F.col(f"`{c}`") for c in df.columns])
-
-
 def table_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row: ``table_name, row_count, distinct_row_count, not_empty, rows_unique``.
 
     Distinct rows compare all columns with NULL equal to NULL (rows holding
-    a NULL are counted, which a plain multi-column distinct count skips).
+    a NULL are counted, which a plain multi-column distinct count skips), by
+    their digests, so that no whole rows are held or sent.
     """
     counted = df.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(_all_columns_struct(df)).alias("distinct_row_count"),
+        F.count_distinct(*row_digest(df.columns)).alias("distinct_row_count"),
     )
     return counted.select(
         F.lit(table_name).alias("table_name"),
