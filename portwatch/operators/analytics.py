@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portwatch.functions import mmddyyyy_date
+from portwatch.operators.tables import distinct_rows
 from portwatch.sources.storage import shared_dir
 
 def arrivals_count() -> Column:
@@ -93,14 +94,9 @@ def arrivals_by_destination_state(fact: DataFrame, state_codes: DataFrame) -> Da
     )
 
 
-def distinct_raw(arrivals: DataFrame) -> DataFrame:
-    """Arrival rows made distinct over all their columns."""
-    return arrivals.dropDuplicates()
-
-
 def arrivals_by_visa_class(arrivals: DataFrame) -> DataFrame:
     """Distinct raw rows per visa category and visa class."""
-    return distinct_raw(arrivals).groupBy("i94visa", "visatype").agg(arrivals_count())
+    return distinct_rows(arrivals, ["i94visa", "visatype"]).groupBy("i94visa", "visatype").agg(arrivals_count())
 
 
 # Travel mode codes of arrival records and their names.
@@ -113,7 +109,7 @@ def arrivals_by_travel_mode(arrivals: DataFrame) -> DataFrame:
     named = F.lit("unknown")
     for code, label in reversed(TRAVEL_MODES.items()):
         named = F.when(mode == code, label).otherwise(named)
-    return distinct_raw(arrivals).groupBy(named.alias("mode")).agg(arrivals_count())
+    return distinct_rows(arrivals, ["i94mode"]).groupBy(named.alias("mode")).agg(arrivals_count())
 
 
 def arrivals_by_gender_age_band(fact: DataFrame) -> DataFrame:
