@@ -115,6 +115,7 @@ def test_digests_tell_rows_apart_as_values_do(spark):
     reports.check_foreign_keys,
     reports.duplicate_rows_report,
     arrivals.arrivals_by_travel_mode,
+    arrivals.arrivals_by_visa_class,
 ])
 def test_whole_rows_are_not_shuffled_to_count_them(spark, sf_small, job):
     assert "xxhash64" in physical(job(spark, sf_small))
