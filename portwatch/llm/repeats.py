@@ -12,7 +12,8 @@ position, and matches of the wanted length are marked.
 
 An anchor with very many different surroundings, such as a common line, is not
 gathered.  The strings around it are counted by their hashes instead, which
-spreads them over all tasks.
+spreads them over all tasks.  Each task first puts equal ones together, so the
+rows do not grow with the copies of a common string.
 """
 
 from __future__ import annotations
@@ -257,12 +258,27 @@ def _cut_out(batches, length: int):
 
 
 def _strings_around(batches, length: int):
-    """First byte and hash of the strings of ``length`` bytes around the anchors asked for, each once."""
+    """The strings of ``length`` bytes around the anchors asked for, each told by its hash.
+
+    Equal strings that a task meets are put together, so a common one gives
+    one row however often it occurs.  ``again`` says whether it was met more
+    than once; the places where it stands then follow as spans, in rows
+    without a ``string``.
+    """
     def pack(held: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids = np.repeat(np.array([i for i, *_ in held], np.int64), [len(first) for _, first, _ in held])
         first, hashes = (np.concatenate([h[k] for h in held]) for k in (1, 2))
+        _, one, which, n = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+        places = np.flatnonzero(n[which] > 1)
+        # Strings that begin no more than their length apart leave no gap, so they make one span.
+        gap = (np.diff(ids[places]) != 0) | (np.diff(first[places]) > length)
+        begin, end = places[np.append(True, gap)[: len(places)]], places[np.append(gap, True)[: len(places)]]
+        rows = np.concatenate([one, begin])
+        known = np.arange(len(rows)) >= len(one)
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64))], names=["id", "first", "string"])
+            [pa.array(ids[rows]), pa.array(first[rows].astype(np.int32)), pa.array((first[np.concatenate([one, end])] + length).astype(np.int32)),
+             pa.array(hashes[rows].view(np.int64), mask=known), pa.array(np.append(n > 1, known[len(one) :]))],
+            names=["id", "first", "last", "string", "again"])
 
     held, size = [], 0
     for batch in batches:
@@ -335,12 +351,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     first = F.greatest(F.lit(0), F.col("at") - (length - length // 2)).alias("first")
     spans = found.where("anchor is null").select("id", first, "last").union(ends)
     if not many.isEmpty():
-        with_asked(many).mapInArrow(lambda batches: _strings_around(batches, length), "id long, first int, string long").write.parquet(f"{path}/strings")
+        columns = "id long, first int, last int, string long, again boolean"
+        with_asked(many).mapInArrow(lambda batches: _strings_around(batches, length), columns).write.parquet(f"{path}/strings")
         strings = spark.read.parquet(f"{path}/strings")
-        strings.groupBy("string").count().where("count > 1").select("string").write.parquet(f"{path}/again")
-        # Strings that begin less than their length apart overlap, so they make one span.
-        spans = spans.union(
-            strings.join(spark.read.parquet(f"{path}/again"), "string", "left_semi").groupBy("id", F.floor(F.col("first") / length)).agg(
+        # A string has one row for each time that a task handed on what it held; those met again there have their spans.
+        places = F.collect_list(F.when(~F.col("again"), F.struct("id", "first")))
+        elsewhere = strings.where("string is not null").groupBy("string").agg(F.count("*").alias("n"), places.alias("places")).where("n > 1")
+        spans = spans.union(strings.where("string is null").select("id", "first", "last")).union(
+            elsewhere.select(F.inline("places")).groupBy("id", F.floor(F.col("first") / length)).agg(
                 F.min("first").alias("first"), (F.max("first") + length).alias("last")).select("id", "first", "last"))
     marks = spans.groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("marks"))
     none = F.array().cast("array<struct<first:int,last:int>>")

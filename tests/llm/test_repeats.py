@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,5 +43,17 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, crowd):
             assert bytes(found[i]["kept"]) == bytes(x for x, g in zip(b, gone) if not g)
 
 
+def test_strings_of_a_common_line_are_handed_on_once():
+    def strings(copies: int) -> int:
+        text = "a line that all documents have in common, word by word"
+        asked = [{"anchor": 1, "at": 10, "last": 40}]
+        batch = pa.RecordBatch.from_pydict({"id": list(range(copies)), "text": [text] * copies, "asked": [asked] * copies})
+        rows = pa.Table.from_batches(repeats._strings_around([batch], 20)).to_pylist()
+        assert sum(r["string"] is None for r in rows) == copies * (copies > 1)
+        return sum(r["string"] is not None for r in rows)
+
+    assert strings(500) == strings(2) == strings(1)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark).limit(0)).count() == 0
