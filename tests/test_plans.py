@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from portwatch.operators.tables import build_fact, distinct_rows
-from portwatch.plans import arrivals, cities, climate, common, daily, models, profile, reports
+from portwatch.plans import arrivals, cities, climate, common, daily, models, profile, records, reports
 from portwatch.plans.records import latest_fact_records
+from portwatch.sources import sinks
 
 
 def physical(df) -> str:
@@ -123,3 +124,20 @@ def test_whole_rows_are_not_shuffled_to_count_them(spark, sf_small, job):
 
 def test_preview_makes_only_the_first_records_distinct(spark, sf_small):
     assert "LeftSemi" in physical(arrivals.preview_fact_rows(spark, sf_small))
+
+
+@pytest.mark.parametrize(("module", "job", "table"), [
+    (records, "compact_merged_fact", "deltas.parquet"),
+])
+def test_stored_versions_are_shuffled_once(spark, sf_small, monkeypatch, module, job, table):
+    shuffles = []
+
+    def write(df, path, partition_by=None, overwrite="static", gathered=False):
+        if path.endswith(table):
+            columns = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+            shuffles.append(physical(df if gathered else sinks.laid_out(df, columns)).count("Exchange hashpartitioning"))
+        sinks.write_table(df, path, partition_by, overwrite, gathered)
+
+    monkeypatch.setattr(module, "write_table", write)
+    getattr(module, job)(spark, sf_small)
+    assert set(shuffles) == {1}
