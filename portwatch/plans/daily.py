@@ -51,12 +51,13 @@ def refresh_dashboard(spark: SparkSession, arrivals: DataFrame, store: str) -> D
     nothing.  So days may come in any order and grouping, and again.
     """
     last = _last_refresh(spark, store)
-    new = R.latest_version(versions(arrivals), ["cic_id"], version_order(), VERSIONED)
+    new = versions(arrivals).select(*VERSIONED)
     schema = T.StructType([*new.schema.fields, T.StructField("refresh", T.IntegerType())])
     known = spark.createDataFrame([], schema)
     if last:
-        known = spark.read.schema(schema).parquet(f"{store}/records").where(F.col("refresh") <= last)
-    known = known.join(new.select("cic_id"), "cic_id", "left_semi").select(*VERSIONED, F.lit(0).alias("is_new"))
+        stored = spark.read.schema(schema).parquet(f"{store}/records").where(F.col("refresh") <= last)
+        known = stored.join(new.select("cic_id"), "cic_id", "left_semi")
+    known = known.select(*VERSIONED, F.lit(0).alias("is_new"))
     # Of equal versions the known one comes first.
     best = R.latest_version(known.union(new.withColumn("is_new", F.lit(1))), ["cic_id"], version_order(), [*VERSIONED, "is_new"])
     write_table(best.where("is_new = 1").drop("is_new"), f"{store}/records/refresh={last + 1}")
