@@ -86,6 +86,9 @@ def daily_dashboard_refresh(spark: SparkSession, root: str, out_root: str | None
 
 # --- Record history ---
 
+# Tasks, and so files, that one delivered day is dealt to at most.
+DAY_SHARES = 8
+
 
 def _delivered() -> F.Column:
     """The day of delivery as text that sorts rows without one first and is never empty."""
@@ -101,9 +104,11 @@ def take_days(spark: SparkSession, arrivals: DataFrame, store: str) -> DataFrame
     ``valid_from`` (NULL: before all dated deliveries) until before
     ``valid_to`` (NULL: it still holds).
     """
-    rows = versions(arrivals).withColumn("delivered", _delivered())
-    best = R.latest_version(rows, ["cic_id", "delivered"], version_order(), [*VERSIONED, "delivered"])
-    write_table(best, f"{store}/versions.parquet", partition_by="delivered", overwrite="dynamic")
+    rows = versions(arrivals).withColumns({"delivered": _delivered(), "share": F.pmod(F.hash("cic_id"), F.lit(DAY_SHARES))})
+    # Dealt by day and share of the ids, rows meet their other versions and are laid out for the write at once.
+    dealt = rows.repartition("delivered", "share")
+    best = R.latest_version(dealt, ["delivered", "share", "cic_id"], version_order(), [*VERSIONED, "delivered"])
+    write_table(best, f"{store}/versions.parquet", "delivered", overwrite="dynamic", gathered=True)
     stored = spark.read.schema(best.schema).parquet(f"{store}/versions.parquet")
     history = R.version_history(stored, "cic_id", "delivered", version_order(), FACT_NAMES)
     days = {c: F.when(F.col(c) > "0", F.substring(c, 2, 1_000)) for c in ("valid_from", "valid_to")}

@@ -129,6 +129,7 @@ def test_preview_makes_only_the_first_records_distinct(spark, sf_small):
 @pytest.mark.parametrize(("module", "job", "table"), [
     (records, "compact_merged_fact", "deltas.parquet"),
     (daily, "daily_dashboard_refresh", "refresh=1"),
+    (daily, "arrival_record_history", "versions.parquet"),
 ])
 def test_stored_versions_are_shuffled_once(spark, sf_small, monkeypatch, module, job, table):
     shuffles = []
