@@ -143,3 +143,20 @@ def test_stored_versions_are_shuffled_once(spark, sf_small, monkeypatch, module,
     monkeypatch.setattr(module, "write_table", write)
     getattr(module, job)(spark, sf_small)
     assert set(shuffles) == {1}
+
+
+def test_monthly_update_shuffles_whole_rows_once(spark, sf_small, monkeypatch):
+    shuffles, checked = {}, []
+    write_table, table_counts = sinks.write_table, records.table_counts
+
+    def write(df, path, partition_by=None, overwrite="static", gathered=False):
+        plan = physical(df if gathered else sinks.laid_out(df, partition_by))
+        shuffles[path.rsplit("/", 1)[-1]] = plan.count("REBALANCE_PARTITIONS") + plan.count("REPARTITION_BY")
+        write_table(df, path, partition_by, overwrite, gathered)
+
+    monkeypatch.setattr(sinks, "write_table", write)
+    monkeypatch.setattr(records, "write_table", write)
+    monkeypatch.setattr(records, "table_counts", lambda df, name: checked.append(df.columns) or table_counts(df, name))
+    records.run_monthly_update(spark, sf_small)
+    assert shuffles == {"arrivals_checked.parquet": 0, "deltas.parquet": 1}
+    assert checked == [["cic_id"]]
