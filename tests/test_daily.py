@@ -95,3 +95,18 @@ def test_months_delivered_one_by_one_are_reported_as_in_one_call(spark, odd):
     assert kept.where("i94mon = 1").count() == reports[0][0]["quarantined_rows"] > 0
     assert kept.where("i94mon = 2").count() == reports[1][0]["quarantined_rows"] > 0
     assert records.update_months(spark, january, *codes, store).collect() == reports[0]
+
+
+def test_months_without_valid_rows_or_month_are_reported_and_merged_as_before(spark, odd):
+    # Made-up deliveries: a month with bad rows only, rows without a month, repeated rows.
+    codes = [read_input(spark, odd, n) for n in ("port_codes", "country_codes")]
+    good = read_input(spark, odd, "arrivals").where("i94mon = 1")
+    bad = good.limit(3).withColumns({"i94mon": F.lit(2.0), "cicid": F.lit(None).cast("double")})
+    no_month = good.limit(2).withColumn("i94mon", F.lit(None).cast("double"))
+    store = fresh()
+    assert [tuple(r)[1:] for r in records.update_months(spark, bad, *codes, store).collect()] == [(2.0, 3, 3, 0, 0, 0)]
+    assert records.update_months(spark, good.limit(0), *codes, store).collect() == []
+    january = records.update_months(spark, good, *codes, fresh()).collect()
+    months = records.update_months(spark, good.union(good).union(bad).union(no_month), *codes, store).orderBy("i94_month").collect()
+    assert [r["input_rows"] for r in months] == [2 * january[0]["input_rows"], 3]
+    assert [r["target_rows"] for r in months] == [january[0]["inserted"]] * 2

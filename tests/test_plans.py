@@ -160,3 +160,17 @@ def test_monthly_update_shuffles_whole_rows_once(spark, sf_small, monkeypatch):
     records.run_monthly_update(spark, sf_small)
     assert shuffles == {"arrivals_checked.parquet": 0, "deltas.parquet": 1}
     assert checked == [["cic_id"]]
+
+
+def test_monthly_update_reads_arrivals_again_only_to_write_them(spark, sf_small, monkeypatch):
+    scans, write_table = {}, sinks.write_table
+
+    def write(df, path, *args, **kwargs):
+        scans[path.rsplit("/", 1)[-1]] = physical(df).count("arrivals.parquet")
+        write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_table", write)
+    monkeypatch.setattr(records, "write_table", write)
+    report = records.run_monthly_update(spark, sf_small)
+    assert scans == {"arrivals_checked.parquet": 1, "deltas.parquet": 0}
+    assert "arrivals" not in physical(report)
