@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from portwatch.functions import sas_day
+from portwatch.functions import row_digest, sas_day
 from portwatch.operators.tables import fact_projection
 from portwatch.sources.inputs import read_input, table_path
 from portwatch.sources.sinks import write_table
@@ -74,8 +74,15 @@ def _write_new(df: DataFrame, batch_id: int, path: str, months: tuple[str, str])
 
     Only the partitions of the batch's years and months are read again.  A
     batch that is run again after a restart replaces its own partitions.
+
+    New rows are sent once, dealt by digest, to be compared with each other and
+    with written rows, of which only the digests are sent.
     """
-    new = df.subtract(_of_same_months(_earlier(df.sparkSession, path, df.schema, batch_id), df, months))
+    digest, names = row_digest(df.columns), ["digest_forwards", "digest_backwards"]
+    written = _of_same_months(_earlier(df.sparkSession, path, df.schema, batch_id), df, months).select(*digest)
+    dealt = df.select("*", *digest).repartition(*names)
+    copy = F.row_number().over(Window.partitionBy(*names).orderBy(*names))
+    new = dealt.join(written, names, "left_anti").withColumn("copy", copy).where("copy = 1").select(*df.columns)
     write_table(new.withColumn("batch", F.lit(batch_id)), path, partition_by=[*months, "batch"], overwrite="dynamic")
 
 

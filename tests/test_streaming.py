@@ -130,3 +130,36 @@ def test_only_the_months_of_a_batch_are_read_again(spark, tmp_path):
 def test_corrections_keep_no_streaming_state(spark, odd, tmp_path):
     streams.streaming_record_corrections(spark, odd, str(tmp_path))
     assert (tmp_path / "checkpoint").exists() and not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_rows_equal_to_written_ones_are_left_out_whatever_their_values(spark, tmp_path):
+    # Made-up rows with missing months, values and numbers; the last batch is run twice, as after a restart.
+    schema, nan = "i94yr double, i94mon double, port string, n double", float("nan")
+    batches = (
+        [(2016.0, 1.0, "A", 1.0), (2016.0, 1.0, "A", 1.0), (2016.0, 1.0, None, 1.0), (2016.0, None, "A", None), (None, None, None, None)],
+        [],
+        [(2016.0, 1.0, None, 1.0), (2016.0, 1.0, "", 1.0), (2016.0, 1.0, "A", nan), (2016.0, 1.0, "A", nan), (2016.0, 2.0, "A", 1.0)],
+        [(2016.0, 1.0, "A", nan), (2016.0, None, "A", None), (None, None, None, None), (2016.0, None, "A", 2.0), (2016.0, 2.0, "B", 0.0), (2016.0, 2.0, "B", -0.0)],
+    )
+    for number, rows in (*enumerate(batches), (3, batches[3])):
+        streams._write_new(spark.createDataFrame(rows, schema), number, str(tmp_path), ("i94yr", "i94mon"))
+    written = spark.read.schema(f"{schema}, batch long").parquet(str(tmp_path)).select("i94yr", "i94mon", "port", "n", "batch")
+    whole = spark.createDataFrame([row for rows in batches for row in rows], schema)
+    assert written.count() == whole.distinct().count() == 9
+    assert whole.distinct().exceptAll(written.drop("batch")).isEmpty()
+    assert sorted(r["count"] for r in written.groupBy("batch").count().collect()) == [2, 3, 4]
+
+
+def test_whole_rows_of_a_batch_are_shuffled_once_to_be_compared(spark, sf_small, tmp_path, monkeypatch):
+    plans, write_table = [], streams.write_table
+
+    def write(df, path, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(streams, "write_table", write)
+    streams.streaming_fact_load(spark, sf_small, str(tmp_path))
+    (plan,) = plans
+    sent = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(sent) == 2  # the batch's rows and the digests of written ones
+    assert all("hashpartitioning(digest_forwards" in line for line in sent)
