daily_dashboard_refresh: find the stored versions of delivered records once

Symptom: a refresh read all stored records and the delivered rows again to find out which versions it had replaced.
Evidence: the join of stored records with delivered ids was a lazy plan used twice, and each use shuffled all stored records, 313 MB; the first load looked for replaced records too, though there are none.
Fix: each refresh writes the stored versions of the delivered records once and reads them for both steps; the first load skips the second step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 810 s, shuffle 9.96 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 2.78 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3928 -> 3312 s, shuffle 59.42 -> 39.56 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 16.64 GB, longest task 71 -> 49 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 894 -> 751 s, shuffle 9.86 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 2.77 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -26,7 +26,8 @@ SUMMARY_SCHEMA = "arr_date string, i94_city_cd string, i94_state_cd string, arri
 # --- Dashboard summary ---
 #
 # Each refresh has a number and writes what it changes under it: the records
-# whose version it replaced, and the summary after it.  It counts once the log
+# whose version it replaced, and the summary after it.  The stored versions of
+# the records delivered to it are kept there too, as they are needed twice.  It counts once the log
 # has its number, so one that stopped before is done again under the same.
 
 
@@ -52,23 +53,26 @@ def refresh_dashboard(spark: SparkSession, arrivals: DataFrame, store: str) -> D
     """
     last = _last_refresh(spark, store)
     new = versions(arrivals).select(*VERSIONED)
-    schema = T.StructType([*new.schema.fields, T.StructField("refresh", T.IntegerType())])
-    known = spark.createDataFrame([], schema)
+    known = spark.createDataFrame([], new.schema)
     if last:
+        schema = T.StructType([*new.schema.fields, T.StructField("refresh", T.IntegerType())])
         stored = spark.read.schema(schema).parquet(f"{store}/records").where(F.col("refresh") <= last)
-        known = stored.join(new.select("cic_id"), "cic_id", "left_semi")
-    known = known.select(*VERSIONED, F.lit(0).alias("is_new"))
+        path = f"{store}/known/refresh={last + 1}"
+        write_table(stored.join(new.select("cic_id"), "cic_id", "left_semi").select(*VERSIONED), path)
+        known = spark.read.schema(new.schema).parquet(path)
     # Of equal versions the known one comes first.
-    best = R.latest_version(known.union(new.withColumn("is_new", F.lit(1))), ["cic_id"], version_order(), [*VERSIONED, "is_new"])
+    best = R.latest_version(known.withColumn("is_new", F.lit(0)).union(new.withColumn("is_new", F.lit(1))), ["cic_id"], version_order(), [*VERSIONED, "is_new"])
     write_table(best.where("is_new = 1").drop("is_new"), f"{store}/records/refresh={last + 1}")
     changed = spark.read.schema(new.schema).parquet(f"{store}/records/refresh={last + 1}")
-    replaced = R.latest_version(known.join(changed.select("cic_id"), "cic_id", "left_semi"), ["cic_id"], version_order(), VERSIONED)
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
         departed = F.col("dep_date").isNotNull().cast("long")
         return rows.select(*SUMMARY_KEYS, F.lit(sign).cast("long").alias("arrivals"), (departed * sign).alias("departed"))
 
-    parts = read_summary(spark, store).union(counted(changed, 1)).union(counted(replaced, -1))
+    parts = read_summary(spark, store).union(counted(changed, 1))
+    if last:
+        again = known.join(changed.select("cic_id"), "cic_id", "left_semi")
+        parts = parts.union(counted(R.latest_version(again, ["cic_id"], version_order(), VERSIONED), -1))
     summary = parts.groupBy(*SUMMARY_KEYS).agg(F.sum("arrivals").alias("arrivals"), F.sum("departed").alias("departed"))
     write_table(summary.where("arrivals > 0"), f"{store}/summary/{last + 1}")
     spark.createDataFrame([(last + 1,)], "refresh int").coalesce(1).write.mode("append").parquet(f"{store}/log.parquet")

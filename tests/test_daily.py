@@ -110,3 +110,18 @@ def test_months_without_valid_rows_or_month_are_reported_and_merged_as_before(sp
     months = records.update_months(spark, good.union(good).union(bad).union(no_month), *codes, store).orderBy("i94_month").collect()
     assert [r["input_rows"] for r in months] == [2 * january[0]["input_rows"], 3]
     assert [r["target_rows"] for r in months] == [january[0]["inserted"]] * 2
+
+
+def test_refresh_reads_stored_records_once(spark, pieces, monkeypatch):
+    parts, arrivals = pieces
+    store, plans, write_table = fresh(), [], daily.write_table
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_table(df, path)
+
+    daily.refresh_dashboard(spark, parts[0], store)
+    monkeypatch.setattr(daily, "write_table", write)
+    daily.refresh_dashboard(spark, parts[1], store)
+    assert sum(f"{store}/records]" in plan for plan in plans) == 1
+    assert "arrivals.parquet" not in plans[-1]
